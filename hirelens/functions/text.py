@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -22,7 +23,7 @@ def strip_unicode_space(c: Column | str) -> Column:
     return F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", "")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _fold_text(s: pd.Series) -> pd.Series:
     # Spark has no Unicode normalization function, so NFC runs here, in Arrow
     # batches. Lower-casing and whitespace folding use Python's Unicode rules.

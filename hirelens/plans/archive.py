@@ -110,3 +110,166 @@ def assign_new_ids(spark, root):
     keys = ar.with_keys(_s(spark, root)).select(F.col("key").alias("job_hash")).distinct()
     new = keys.join(state.select("job_hash"), "job_hash", "left_anti")
     return assign_ids(new, max_id(state)).select("job_hash", "id")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables).
+# ---------------------------------------------------------------------------
+
+KEY_SQL = "coalesce(job_hash, md5(coalesce(job_title, 'N/A') || '_' || coalesce(company, 'N/A')))"
+SNAP_TS_SQL = "strptime(regexp_extract(snapshot_file, 'jobs_([0-9]{8}_[0-9]{6})', 1), '%Y%m%d_%H%M%S')"
+DISTINCT_ROWS_SQL = f"""
+SELECT DISTINCT snapshot_file, row_pos, job_hash, job_title, company, salary, skills,
+       {KEY_SQL} AS k, {SNAP_TS_SQL} AS ts
+FROM job_sightings
+"""
+ALL_ROWS_SQL = f"SELECT *, {KEY_SQL} AS k, {SNAP_TS_SQL} AS ts FROM job_sightings"
+
+BACKFILL_KEYS_SQL = f"""
+SELECT snapshot_file, row_pos, k AS job_hash, job_hash IS NULL AS computed FROM ({DISTINCT_ROWS_SQL})
+"""
+
+VERIFY_STORED_KEYS_SQL = f"""
+SELECT snapshot_file, row_pos, job_hash, md5(coalesce(job_title, 'N/A') || '_' || coalesce(company, 'N/A'))
+       AS computed_hash
+FROM ({DISTINCT_ROWS_SQL}) WHERE job_hash IS NOT NULL
+  AND job_hash <> md5(coalesce(job_title, 'N/A') || '_' || coalesce(company, 'N/A'))
+"""
+
+KEY_COLLISIONS_SQL = f"""
+SELECT k AS job_hash, count(DISTINCT (coalesce(job_title, 'N/A'), coalesce(company, 'N/A')))::BIGINT AS n_pairs,
+       count(*)::BIGINT AS n_rows
+FROM ({DISTINCT_ROWS_SQL}) GROUP BY k HAVING n_pairs >= 2
+"""
+
+POSTING_LIFESPANS_SQL = f"""
+SELECT k AS job_hash, min(ts) AS first_seen, max(ts) AS last_seen,
+       count(DISTINCT snapshot_file)::BIGINT AS n_snapshots, count(*)::BIGINT AS n_rows
+FROM ({DISTINCT_ROWS_SQL}) GROUP BY k
+"""
+
+NEW_POSTINGS_PER_DAY_SQL = f"""
+WITH r AS (SELECT snapshot_file, k, ts::DATE AS d FROM ({ALL_ROWS_SQL})),
+firsts AS (SELECT k, min(d) AS d FROM r GROUP BY k)
+SELECT d AS snapshot_date, count(DISTINCT snapshot_file)::BIGINT AS n_snapshots, count(DISTINCT k)::BIGINT AS active_keys,
+       (SELECT count(*) FROM firsts f WHERE f.d = r.d)::BIGINT AS new_keys
+FROM r GROUP BY d
+"""
+
+_FIRST_PER_KEY_FILE = f"""
+SELECT k, snapshot_file, ts, arg_min_null(salary, row_pos) AS salary, arg_min_null(skills, row_pos) AS skills
+FROM ({ALL_ROWS_SQL}) GROUP BY k, snapshot_file, ts
+"""
+
+SALARY_CHANGE_LOG_SQL = f"""
+SELECT job_hash, snapshot_file, previous_salary, salary FROM (
+    SELECT k AS job_hash, snapshot_file, salary,
+           lag(salary) OVER (PARTITION BY k ORDER BY snapshot_file) AS previous_salary,
+           row_number() OVER (PARTITION BY k ORDER BY snapshot_file) AS n
+    FROM ({_FIRST_PER_KEY_FILE})
+) WHERE n > 1 AND salary IS DISTINCT FROM previous_salary
+"""
+
+POSTING_VERSIONS_SQL = f"""
+WITH f AS (
+    SELECT *, lag(salary) OVER w AS ps, lag(skills) OVER w AS pk, row_number() OVER w AS n
+    FROM ({_FIRST_PER_KEY_FILE}) WINDOW w AS (PARTITION BY k ORDER BY snapshot_file)
+), s AS (
+    SELECT * FROM f WHERE n = 1 OR salary IS DISTINCT FROM ps OR skills IS DISTINCT FROM pk
+)
+SELECT k AS job_hash, (row_number() OVER w)::INTEGER AS version, ts AS valid_from, lead(ts) OVER w AS valid_to,
+       salary, skills
+FROM s WINDOW w AS (PARTITION BY k ORDER BY snapshot_file)
+"""
+
+SNAPSHOT_DUPLICATES_SQL = f"""
+SELECT snapshot_file, count(*)::BIGINT AS n_rows, count(DISTINCT k)::BIGINT AS n_keys,
+       (count(*) - count(DISTINCT k))::BIGINT AS repeated
+FROM ({DISTINCT_ROWS_SQL}) GROUP BY snapshot_file
+"""
+
+_FILES = f"SELECT snapshot_file, min(landed_at) AS landed_at, {SNAP_TS_SQL} AS snapshot_time FROM job_sightings GROUP BY snapshot_file"
+
+SNAPSHOT_ARRIVAL_LAG_SQL = f"""
+SELECT snapshot_file, snapshot_time, landed_at,
+       floor((epoch_us(landed_at) - epoch_us(snapshot_time)) / 1000000.0)::BIGINT AS lag_seconds,
+       floor((epoch_us(landed_at) - epoch_us(snapshot_time)) / 1000000.0) > 86400 AS late
+FROM ({_FILES})
+"""
+
+OUT_OF_ORDER_SNAPSHOTS_SQL = f"""
+WITH f AS ({_FILES})
+SELECT a.snapshot_file, a.landed_at, count(*)::BIGINT AS newer_landed_before
+FROM f a JOIN f b ON b.snapshot_time > a.snapshot_time AND b.landed_at < a.landed_at
+GROUP BY a.snapshot_file, a.landed_at
+"""
+
+REDELIVERED_FILES_SQL = """
+SELECT snapshot_file, max(c)::BIGINT AS copies, (sum(c) - count(*))::BIGINT AS extra_rows
+FROM (SELECT snapshot_file, row_pos, count(*) AS c FROM job_sightings GROUP BY 1, 2)
+GROUP BY snapshot_file HAVING max(c) > 1
+"""
+
+_MONTH_TAKEN = f"""
+SELECT month, k, arg_min_null(skills, row_pos) AS skills, arg_min_null(salary, row_pos) AS salary,
+       arg_min_null(job_title, row_pos) AS job_title
+FROM (
+    SELECT *, strftime(ts, '%Y-%m') AS month,
+           max(snapshot_file) OVER (PARTITION BY strftime(ts, '%Y-%m'), k) AS newest
+    FROM ({ALL_ROWS_SQL})
+) WHERE snapshot_file = newest GROUP BY month, k
+"""
+
+_SKILL_PIECES = (
+    "list_distinct(list_filter(list_transform(string_split({c}, ','), lambda x: trim(x, ' ')), lambda x: x <> ''))"
+)
+
+MONTHLY_SKILL_TREND_SQL = f"""
+SELECT month, skill_name, count(*)::BIGINT AS job_count FROM (
+    SELECT month, k, unnest({_SKILL_PIECES.format(c='skills')}) AS skill_name
+    FROM ({_MONTH_TAKEN}) WHERE skills IS NOT NULL AND skills <> 'N/A'
+) GROUP BY month, skill_name
+"""
+
+COMPANY_ACTIVITY_SQL = f"""
+SELECT company, count(DISTINCT k)::BIGINT AS n_keys, count(*)::BIGINT AS n_rows, min(ts) AS first_seen,
+       max(ts) AS last_seen
+FROM ({DISTINCT_ROWS_SQL}) GROUP BY company
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+SELECT job_hash, snapshot_file, row_pos, job_title, company, salary, skills FROM (
+    SELECT k AS job_hash, snapshot_file, row_pos, job_title, company, salary, skills,
+           row_number() OVER (PARTITION BY k ORDER BY snapshot_file, row_pos) AS rn
+    FROM ({ALL_ROWS_SQL})
+) WHERE rn = 1
+"""
+
+DEDUP_KEEP_LAST_SQL = f"""
+SELECT job_hash, snapshot_file, row_pos, job_title, company, salary, skills FROM (
+    SELECT k AS job_hash, snapshot_file, row_pos, job_title, company, salary, skills,
+           row_number() OVER (PARTITION BY k ORDER BY snapshot_file DESC, row_pos) AS rn
+    FROM ({ALL_ROWS_SQL})
+) WHERE rn = 1
+"""
+
+SALARY_BOUNDS_SQL = """
+SELECT salary, coalesce(strpos(salary, 'USD') > 0, false) AS is_usd,
+       try_cast(nullif(regexp_replace(split_part(salary, '-', 1), '[^0-9]', '', 'g'), '') AS INTEGER)
+           AS min_salary_estimate,
+       try_cast(nullif(regexp_replace(split_part(salary, '-', 2), '[^0-9]', '', 'g'), '') AS INTEGER)
+           AS max_salary_estimate,
+       count(*)::BIGINT AS n_rows
+FROM job_sightings GROUP BY salary
+"""
+
+ASSIGN_IDS_SQL = f"""
+SELECT job_hash, ((SELECT max(id) FROM raw_jobs) + row_number() OVER (ORDER BY job_hash))::BIGINT AS id
+FROM (SELECT DISTINCT k AS job_hash FROM ({ALL_ROWS_SQL})) n
+WHERE NOT EXISTS (SELECT 1 FROM raw_jobs r WHERE r.job_hash = n.job_hash)
+"""
+
+APPROX_DISTINCT_POSTINGS_MONTHLY_EXACT_SQL = f"""
+SELECT strftime(ts, '%Y-%m') AS month, count(*)::BIGINT AS n_rows, count(DISTINCT k)::DOUBLE AS approx_keys
+FROM ({ALL_ROWS_SQL}) GROUP BY 1
+"""

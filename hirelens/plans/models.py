@@ -112,3 +112,176 @@ def salary_quantiles_by_role_report(spark: SparkSession, root: str) -> DataFrame
 
 def approx_salary_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.approx_salary_quantiles(categorized(spark, root, keep_usd=True))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables). Each states what
+# its query returns independently of the Spark plan; tests compare the two.
+# ---------------------------------------------------------------------------
+
+STG_JOBS_SQL = """
+SELECT id AS job_id, job_hash, trim(job_title, ' ') AS title, trim(company, ' ') AS company_name,
+       salary AS raw_salary, coalesce(strpos(salary, 'USD') > 0, false) AS is_usd,
+       try_cast(nullif(regexp_replace(split_part(salary, '-', 1), '[^0-9]', '', 'g'), '') AS INTEGER)
+           AS min_salary_estimate,
+       try_cast(nullif(regexp_replace(split_part(salary, '-', 2), '[^0-9]', '', 'g'), '') AS INTEGER)
+           AS max_salary_estimate,
+       trim(skills, ' ') AS raw_skills, scraped_at
+FROM raw_jobs
+"""
+
+
+def title_labels_sql(titles: str) -> str:
+    """SQL for (title, job_level, job_role) over a relation ``titles(title)`` of trimmed titles."""
+    return f"""
+    SELECT t.title,
+           coalesce(lv.label, (SELECT label FROM title_rules WHERE rule_set = 'level' AND pattern IS NULL
+                               ORDER BY rule_rank LIMIT 1)) AS job_level,
+           coalesce(ro.label, (SELECT label FROM title_rules WHERE rule_set = 'role' AND pattern IS NULL
+                               ORDER BY rule_rank LIMIT 1)) AS job_role
+    FROM (SELECT DISTINCT title FROM {titles}) t
+    LEFT JOIN (
+        SELECT title, arg_min(label, rule_rank) AS label FROM (
+            SELECT DISTINCT t.title, r.label, r.rule_rank
+            FROM (SELECT DISTINCT title FROM {titles} WHERE title IS NOT NULL) t
+            JOIN title_rules r ON r.rule_set = 'level' AND r.pattern IS NOT NULL
+             AND lower(t.title) LIKE replace(replace(lower(r.pattern), '\\', '\\\\'), '_', '\\_') ESCAPE '\\'
+        ) GROUP BY title
+    ) lv ON lv.title = t.title
+    LEFT JOIN (
+        SELECT title, arg_min(label, rule_rank) AS label FROM (
+            SELECT DISTINCT t.title, r.label, r.rule_rank
+            FROM (SELECT DISTINCT title FROM {titles} WHERE title IS NOT NULL) t
+            JOIN title_rules r ON r.rule_set = 'role' AND r.pattern IS NOT NULL
+             AND lower(t.title) LIKE replace(replace(lower(r.pattern), '\\', '\\\\'), '_', '\\_') ESCAPE '\\'
+        ) GROUP BY title
+    ) ro ON ro.title = t.title
+    """
+
+
+CATEGORIZED_SQL = f"""
+WITH stg AS ({STG_JOBS_SQL}), lab AS ({title_labels_sql('stg')})
+SELECT s.job_id, s.job_hash, s.title, s.company_name, s.min_salary_estimate, s.max_salary_estimate,
+       l.job_level, l.job_role, s.is_usd, s.raw_skills
+FROM stg s JOIN lab l ON l.title IS NOT DISTINCT FROM s.title
+"""
+
+CATEGORIZED_ONLY_SQL = f"""
+SELECT job_id, job_hash, title, company_name, min_salary_estimate, max_salary_estimate, job_level, job_role
+FROM ({CATEGORIZED_SQL})
+"""
+
+EXPLODE_SKILLS_SQL = f"""
+WITH stg AS ({STG_JOBS_SQL})
+SELECT job_id, skill_name FROM (
+    SELECT job_id, trim(unnest(string_split(raw_skills, ',')), ' ') AS skill_name
+    FROM stg WHERE raw_skills IS NOT NULL AND raw_skills <> 'N/A'
+) WHERE skill_name <> ''
+"""
+
+SKILL_DEMAND_SQL = f"""
+SELECT skill_name, count(DISTINCT job_id)::BIGINT AS job_count FROM ({EXPLODE_SKILLS_SQL}) GROUP BY skill_name
+"""
+
+
+def rounded_mean_sql(x: str) -> str:
+    return f"((2 * sum({x})::HUGEINT + count({x})) // nullif(2 * count({x}), 0))::BIGINT"
+
+
+SALARY_BY_ROLE_LEVEL_SQL = f"""
+SELECT job_role, job_level, count(*)::BIGINT AS total_jobs,
+       {rounded_mean_sql('min_salary_estimate')} AS avg_min_salary_usd,
+       {rounded_mean_sql('max_salary_estimate')} AS avg_max_salary_usd,
+       max(max_salary_estimate) AS highest_salary_offered_usd
+FROM ({CATEGORIZED_SQL}) WHERE min_salary_estimate IS NOT NULL GROUP BY job_role, job_level
+"""
+
+SALARY_BY_CURRENCY_SQL = f"""
+SELECT job_role, job_level, is_usd, count(*)::BIGINT AS total_jobs,
+       {rounded_mean_sql('min_salary_estimate')} AS avg_min_salary,
+       {rounded_mean_sql('max_salary_estimate')} AS avg_max_salary,
+       max(max_salary_estimate) AS highest_salary
+FROM ({CATEGORIZED_SQL}) WHERE min_salary_estimate IS NOT NULL GROUP BY job_role, job_level, is_usd
+"""
+
+JOBS_BY_ROLE_SQL = f"SELECT job_role, count(*)::BIGINT AS job_count FROM ({CATEGORIZED_SQL}) GROUP BY job_role"
+JOBS_BY_LEVEL_SQL = f"SELECT job_level, count(*)::BIGINT AS job_count FROM ({CATEGORIZED_SQL}) GROUP BY job_level"
+ROLE_LEVEL_MATRIX_SQL = (
+    f"SELECT job_role, job_level, count(*)::BIGINT AS job_count FROM ({CATEGORIZED_SQL}) GROUP BY job_role, job_level"
+)
+
+TOP_SKILLS_SQL = f"""
+SELECT * FROM (
+    SELECT (row_number() OVER (ORDER BY job_count DESC, skill_name))::INTEGER AS rank, skill_name, job_count
+    FROM ({SKILL_DEMAND_SQL})
+) WHERE rank <= 20
+"""
+
+_SKILLS_WITH_LABELS = f"""
+SELECT c.job_id, c.job_role, c.job_level, e.skill_name
+FROM ({CATEGORIZED_SQL}) c JOIN ({EXPLODE_SKILLS_SQL}) e ON e.job_id = c.job_id
+"""
+
+SKILL_DEMAND_BY_ROLE_SQL = f"""
+SELECT job_role, skill_name, count(DISTINCT job_id)::BIGINT AS job_count FROM ({_SKILLS_WITH_LABELS})
+GROUP BY job_role, skill_name
+"""
+
+SKILL_DEMAND_BY_LEVEL_SQL = f"""
+SELECT job_level, skill_name, count(DISTINCT job_id)::BIGINT AS job_count FROM ({_SKILLS_WITH_LABELS})
+GROUP BY job_level, skill_name
+"""
+
+TOP_SKILLS_PER_ROLE_SQL = f"""
+SELECT job_role, rank, skill_name, job_count FROM (
+    SELECT job_role, (row_number() OVER (PARTITION BY job_role ORDER BY job_count DESC, skill_name))::INTEGER AS rank,
+           skill_name, job_count
+    FROM ({SKILL_DEMAND_BY_ROLE_SQL})
+) WHERE rank <= 10
+"""
+
+SALARY_PARSE_COVERAGE_SQL = f"""
+SELECT job_role, count(*)::BIGINT AS n_jobs, count(min_salary_estimate)::BIGINT AS with_min,
+       count(max_salary_estimate)::BIGINT AS with_max, count(*) FILTER (WHERE is_usd)::BIGINT AS usd_jobs
+FROM ({CATEGORIZED_SQL}) GROUP BY job_role
+"""
+
+TOP_HIRING_COMPANIES_SQL = f"""
+SELECT * FROM (
+    SELECT (row_number() OVER (ORDER BY job_count DESC, company_name ASC NULLS LAST))::INTEGER AS rank,
+           company_name, job_count
+    FROM (SELECT company_name, count(*)::BIGINT AS job_count FROM ({STG_JOBS_SQL}) GROUP BY company_name)
+) WHERE rank <= 20
+"""
+
+SKILLS_PER_JOB_HISTOGRAM_SQL = f"""
+WITH stg AS ({STG_JOBS_SQL}), e AS ({EXPLODE_SKILLS_SQL}),
+per AS (SELECT s.job_id, count(e.job_id)::INTEGER AS n_skills FROM stg s LEFT JOIN e ON e.job_id = s.job_id
+        GROUP BY s.job_id)
+SELECT n_skills, count(*)::BIGINT AS job_count FROM per GROUP BY n_skills
+"""
+
+SKILL_PAIRS_SQL = f"""
+WITH e AS (SELECT DISTINCT job_id, skill_name FROM ({EXPLODE_SKILLS_SQL}))
+SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, count(*)::BIGINT AS job_count
+FROM e a JOIN e b ON a.job_id = b.job_id AND a.skill_name < b.skill_name
+GROUP BY a.skill_name, b.skill_name
+"""
+
+SALARY_HISTOGRAM_SQL = f"""
+SELECT ((min_salary_estimate // 500) * 500)::INTEGER AS bucket_start, count(*)::BIGINT AS job_count
+FROM ({STG_JOBS_SQL}) WHERE is_usd AND min_salary_estimate IS NOT NULL GROUP BY 1
+"""
+
+SALARY_QUANTILES_BY_ROLE_SQL = f"""
+WITH v AS (
+    SELECT job_role, min_salary_estimate AS x,
+           row_number() OVER (PARTITION BY job_role ORDER BY min_salary_estimate) AS pos,
+           count(*) OVER (PARTITION BY job_role) AS n
+    FROM ({CATEGORIZED_SQL}) WHERE is_usd AND min_salary_estimate IS NOT NULL
+)
+SELECT job_role, any_value(n)::BIGINT AS n_jobs,
+       max(x) FILTER (WHERE pos = (n + 1) // 2) AS p50,
+       max(x) FILTER (WHERE pos = (9 * n + 9) // 10) AS p90
+FROM v GROUP BY job_role
+"""
