@@ -51,14 +51,29 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._version_path(n))
 
-    def commit(self, df: DataFrame, meta: dict | None = None) -> int:
-        """Write ``df`` as the next version and publish it."""
-        n = (self.latest_version() or 0) + 1
+    def _next_number(self) -> int:
+        written = [int(n[2:]) for n in fs.list_names(self.spark, self.root) if n.startswith("v=")]
+        return max(written + self.versions() + [0]) + 1
+
+    def stage(self, df: DataFrame) -> int:
+        """Write ``df`` as a new, not yet visible version; returns its number."""
+        n = self._next_number()
         df.write.mode("errorifexists").parquet(self._version_path(n))
+        return n
+
+    def read_staged(self, n: int) -> DataFrame:
+        return self.spark.read.parquet(self._version_path(n))
+
+    def publish(self, n: int, meta: dict | None = None) -> int:
+        """Make staged version ``n`` the visible one."""
         body = dict(meta or {}, version=n)
         fs.write_text(self.spark, f"{self.root}/{MANIFESTS}/{n:06d}.json", json.dumps(body, sort_keys=True))
         return n
 
+    def commit(self, df: DataFrame, meta: dict | None = None) -> int:
+        """Write ``df`` as the next version and publish it."""
+        return self.publish(self.stage(df), meta)
+
     def applied(self, field: str) -> set:
         """Union of a manifest list field over all versions (what was already applied)."""
         done: set = set()
