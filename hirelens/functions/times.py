@@ -38,3 +38,19 @@ def month_of(ts: Column) -> Column:
 def snapshot_name(run_ts: Column, folder: str = "raw") -> Column:
     """``raw/jobs_YYYYMMDD_HHMMSS.csv`` for a run time."""
     return F.concat(F.lit(folder + "/jobs_"), F.date_format(run_ts, NAME_TIME_FORMAT), F.lit(".csv"))
+
+
+def as_instant(ntz: Column) -> Column:
+    """A zone-less time as the TIMESTAMP with the same wall-clock value in UTC.
+
+    Event-time watermarks and windows need TIMESTAMP; counting microseconds
+    from the epoch keeps the conversion independent of the session time zone,
+    so day windows are calendar days of the original values.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz)
+    return F.timestamp_micros(micros)
+
+
+def as_wall_clock(instant: Column) -> Column:
+    """Inverse of ``as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
