@@ -31,7 +31,16 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
-CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Reading back: an unquoted empty field is NULL, a quoted empty field "" is the empty text.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+}
 
 
 def snapshot_relative_name(stamp: str, folder: str = "raw") -> str:
