@@ -104,6 +104,11 @@ def approx_distinct_postings_monthly(spark, root):
     return ar.approx_distinct_postings_monthly(_s(spark, root))
 
 
+def skill_counts_daily(spark, root):
+    """Distinct sightings per calendar day of the snapshot time and skill."""
+    return ar.skill_counts_daily(_s(spark, root))
+
+
 def assign_new_ids(spark, root):
     """Ids for archive keys not yet in the warehouse, after its largest id."""
     state = tables.raw_jobs(spark, root)
@@ -269,6 +274,18 @@ FROM (SELECT DISTINCT k AS job_hash FROM ({ALL_ROWS_SQL})) n
 WHERE NOT EXISTS (SELECT 1 FROM raw_jobs r WHERE r.job_hash = n.job_hash)
 """
 
+SKILL_COUNTS_DAILY_SQL = f"""
+SELECT date_trunc('day', ts) AS window_start, skill_name, count(DISTINCT (snapshot_file, row_pos))::BIGINT AS n_sightings
+FROM (
+    SELECT snapshot_file, row_pos, ts, unnest({_SKILL_PIECES.format(c='skills')}) AS skill_name
+    FROM ({ALL_ROWS_SQL}) WHERE skills IS NOT NULL AND skills <> 'N/A'
+) GROUP BY 1, 2
+"""
+
+DISTINCT_POSTINGS_DAILY_SQL = f"""
+SELECT date_trunc('day', ts) AS window_start, count(DISTINCT k)::BIGINT AS n_keys FROM ({ALL_ROWS_SQL}) GROUP BY 1
+"""
+
 APPROX_DISTINCT_POSTINGS_MONTHLY_EXACT_SQL = f"""
 SELECT strftime(ts, '%Y-%m') AS month, count(*)::BIGINT AS n_rows, count(DISTINCT k)::DOUBLE AS approx_keys
 FROM ({ALL_ROWS_SQL}) GROUP BY 1

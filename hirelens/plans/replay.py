@@ -190,3 +190,170 @@ def all_checks(state: DataFrame) -> dict[str, DataFrame]:
 
 def checks_summary(spark: SparkSession, root: str) -> DataFrame:
     return q.failing_counts(all_checks(replayed_state(spark, root)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables).
+# ---------------------------------------------------------------------------
+
+_KEY = "coalesce(job_hash, md5(coalesce(job_title, 'N/A') || '_' || coalesce(company, 'N/A')))"
+_SNAP_TS = "strptime(regexp_extract(snapshot_file, 'jobs_([0-9]{8}_[0-9]{6})', 1), '%Y%m%d_%H%M%S')"
+_RUN_TS = "TIMESTAMP '2026-07-15 00:00:00'"
+
+_REPLAY_FIRST = f"""
+SELECT k, job_title, company, salary, skills FROM (
+    SELECT {_KEY} AS k, job_title, company, salary, skills,
+           row_number() OVER (PARTITION BY {_KEY} ORDER BY snapshot_file, row_pos) AS rn
+    FROM job_sightings
+) WHERE rn = 1
+"""
+
+REPLAYED_STATE_SQL = f"""
+WITH f AS ({_REPLAY_FIRST}),
+n AS (SELECT f.*, row_number() OVER (ORDER BY k) AS r FROM f
+      WHERE NOT EXISTS (SELECT 1 FROM raw_jobs j WHERE j.job_hash = f.k))
+SELECT j.id, j.job_hash, j.job_title, j.company,
+       CASE WHEN f.k IS NULL THEN j.salary ELSE f.salary END AS salary,
+       CASE WHEN f.k IS NULL THEN j.skills ELSE f.skills END AS skills,
+       CASE WHEN f.k IS NULL THEN j.scraped_at ELSE {_RUN_TS} END AS scraped_at
+FROM raw_jobs j LEFT JOIN f ON f.k = j.job_hash
+UNION ALL
+SELECT ((SELECT coalesce(max(id), 0) FROM raw_jobs) + r)::BIGINT, k, job_title, company, salary, skills, {_RUN_TS}
+FROM n
+"""
+
+MERGE_AUDIT_SQL = f"""
+WITH f AS ({_REPLAY_FIRST})
+SELECT 'inserted' AS outcome, count(*)::BIGINT AS n_keys FROM f WHERE NOT EXISTS (SELECT 1 FROM raw_jobs j WHERE j.job_hash = f.k)
+UNION ALL
+SELECT 'changed', count(*)::BIGINT FROM raw_jobs j JOIN f ON f.k = j.job_hash
+ WHERE j.salary IS DISTINCT FROM f.salary OR j.skills IS DISTINCT FROM f.skills
+UNION ALL
+SELECT 'touched', count(*)::BIGINT FROM raw_jobs j JOIN f ON f.k = j.job_hash
+ WHERE j.salary IS NOT DISTINCT FROM f.salary AND j.skills IS NOT DISTINCT FROM f.skills
+UNION ALL
+SELECT 'untouched', count(*)::BIGINT FROM raw_jobs j WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.k = j.job_hash)
+"""
+
+
+def over_replayed(model_sql: str) -> str:
+    """A model's reference SQL evaluated on the replayed state instead of raw_jobs."""
+    return f"WITH replayed AS ({REPLAYED_STATE_SQL}) " + model_sql.replace("FROM raw_jobs", "FROM replayed")
+
+
+def _stg_sql() -> str:
+    from hirelens.plans.models import STG_JOBS_SQL
+
+    return STG_JOBS_SQL
+
+
+def _archive_sql(name: str) -> str:
+    from hirelens.plans import models
+
+    return over_replayed(getattr(models, name))
+
+
+ARCHIVE_SKILL_DEMAND_SQL = _archive_sql("SKILL_DEMAND_SQL")
+ARCHIVE_SALARY_REPORT_SQL = _archive_sql("SALARY_BY_ROLE_LEVEL_SQL")
+CHECK_UNIQUE_HASH_SQL = over_replayed(
+    f"SELECT job_hash, count(*)::BIGINT AS n_records FROM ({_stg_sql()}) WHERE job_hash IS NOT NULL "
+    "GROUP BY job_hash HAVING count(*) > 1"
+)
+
+
+def _not_null_sql() -> str:
+    from hirelens.plans.models import SKILL_DEMAND_SQL
+
+    stg = _stg_sql()
+    return (
+        f"SELECT 'stg_jobs.job_hash' AS \"check\", job_id FROM ({stg}) WHERE job_hash IS NULL "
+        f"UNION ALL SELECT 'stg_jobs.title', job_id FROM ({stg}) WHERE title IS NULL "
+        f"UNION ALL SELECT 'fct_skills.skill_name', NULL::BIGINT FROM ({SKILL_DEMAND_SQL}) WHERE skill_name IS NULL"
+    )
+
+
+CHECK_NOT_NULL_SQL = over_replayed(_not_null_sql())
+
+LONG_VALUES_SQL = """
+SELECT id, job_hash, 'job_title' AS "column", length(job_title)::INTEGER AS length FROM raw_jobs WHERE length(job_title) > 255
+UNION ALL SELECT id, job_hash, 'company', length(company)::INTEGER FROM raw_jobs WHERE length(company) > 255
+UNION ALL SELECT id, job_hash, 'salary', length(salary)::INTEGER FROM raw_jobs WHERE length(salary) > 100
+"""
+QUARANTINE_LONG_VALUES_SQL = over_replayed(LONG_VALUES_SQL)
+
+
+def _summary_sql() -> str:
+    from hirelens.plans.models import SKILL_DEMAND_SQL
+
+    stg = _stg_sql()
+    parts = [
+        ("stg_jobs.job_hash unique",
+         f"SELECT count(*) FROM (SELECT job_hash FROM ({stg}) WHERE job_hash IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
+        ("stg_jobs.job_hash not_null", f"SELECT count(*) FROM ({stg}) WHERE job_hash IS NULL"),
+        ("stg_jobs.title not_null", f"SELECT count(*) FROM ({stg}) WHERE title IS NULL"),
+        ("fct_skills.skill_name not_null", f"SELECT count(*) FROM ({SKILL_DEMAND_SQL}) WHERE skill_name IS NULL"),
+        ("raw_jobs.job_title length", "SELECT count(*) FROM raw_jobs WHERE length(job_title) > 255"),
+        ("raw_jobs.company length", "SELECT count(*) FROM raw_jobs WHERE length(company) > 255"),
+        ("raw_jobs.salary length", "SELECT count(*) FROM raw_jobs WHERE length(salary) > 100"),
+    ]
+    body = " UNION ALL ".join(f"SELECT '{n}' AS \"check\", ({q})::BIGINT AS failing" for n, q in parts)
+    return f"SELECT \"check\", failing, failing = 0 AS passed FROM ({body})"
+
+
+CHECKS_SUMMARY_SQL = over_replayed(_summary_sql())
+
+
+def fold_state_sql(file_order: str) -> str:
+    """The state after loading each snapshot file in ``file_order`` (an ORDER BY over files)."""
+    return f"""
+    WITH files AS (
+        SELECT snapshot_file, row_number() OVER (ORDER BY {file_order}) AS seq
+        FROM (SELECT snapshot_file, min(landed_at) AS landed_at FROM job_sightings GROUP BY snapshot_file)
+    ),
+    pf AS (
+        SELECT * FROM (
+            SELECT {_KEY} AS k, s.snapshot_file, f.seq, row_pos, job_title, company, salary, skills,
+                   {_SNAP_TS.replace("snapshot_file", "s.snapshot_file")} AS ts,
+                   row_number() OVER (PARTITION BY {_KEY}, s.snapshot_file ORDER BY row_pos) AS rn
+            FROM job_sightings s JOIN files f ON f.snapshot_file = s.snapshot_file
+        ) WHERE rn = 1
+    ),
+    ends AS (
+        SELECT *, row_number() OVER (PARTITION BY k ORDER BY seq) AS a, row_number() OVER (PARTITION BY k ORDER BY seq DESC) AS z
+        FROM pf
+    ),
+    first_ AS (SELECT * FROM ends WHERE a = 1),
+    last_ AS (SELECT * FROM ends WHERE z = 1),
+    new_ AS (
+        SELECT f.k, f.job_title, f.company,
+               (SELECT coalesce(max(id), 0) FROM raw_jobs) + row_number() OVER (ORDER BY f.seq, f.k) AS id
+        FROM first_ f WHERE NOT EXISTS (SELECT 1 FROM raw_jobs j WHERE j.job_hash = f.k)
+    )
+    SELECT j.id, j.job_hash, j.job_title, j.company,
+           CASE WHEN l.k IS NULL THEN j.salary ELSE l.salary END AS salary,
+           CASE WHEN l.k IS NULL THEN j.skills ELSE l.skills END AS skills,
+           CASE WHEN l.k IS NULL THEN j.scraped_at ELSE l.ts END AS scraped_at
+    FROM raw_jobs j LEFT JOIN last_ l ON l.k = j.job_hash
+    UNION ALL
+    SELECT n.id::BIGINT, n.k, n.job_title, n.company, l.salary, l.skills, l.ts
+    FROM new_ n JOIN last_ l ON l.k = n.k
+    """
+
+
+def _gated_salary_sql() -> str:
+    from hirelens.plans.models import SALARY_BY_ROLE_LEVEL_SQL, SKILL_DEMAND_SQL
+
+    stg = _stg_sql()
+    failing = (
+        f"(SELECT count(*) FROM (SELECT job_hash FROM ({stg}) WHERE job_hash IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"
+        f" + (SELECT count(*) FROM ({stg}) WHERE job_hash IS NULL OR title IS NULL)"
+        f" + (SELECT count(*) FROM ({SKILL_DEMAND_SQL}) WHERE skill_name IS NULL)"
+    )
+    return f"SELECT * FROM ({SALARY_BY_ROLE_LEVEL_SQL}) WHERE {failing} = 0"
+
+
+# The nightly transform returns the salary facts only when all four checks pass.
+TRANSFORM_AND_CHECK_SQL = _gated_salary_sql()
+
+SNAPSHOT_FOLD_SQL = fold_state_sql("snapshot_file")
+STREAM_INGEST_STATE_SQL = fold_state_sql("landed_at, snapshot_file")
