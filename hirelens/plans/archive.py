@@ -9,6 +9,7 @@ from hirelens.functions.rules import ROLE, rule_sets
 from hirelens.operators import archive as ar
 from hirelens.operators.ids import assign_ids
 from hirelens.operators.merge import max_id
+from hirelens.plans.models import rounded_mean_sql, title_labels_sql
 from hirelens.sources import tables
 
 
@@ -290,3 +291,52 @@ APPROX_DISTINCT_POSTINGS_MONTHLY_EXACT_SQL = f"""
 SELECT strftime(ts, '%Y-%m') AS month, count(*)::BIGINT AS n_rows, count(DISTINCT k)::DOUBLE AS approx_keys
 FROM ({ALL_ROWS_SQL}) GROUP BY 1
 """
+
+CLASSIFY_TITLES_SQL = f"""
+WITH t AS (SELECT trim(job_title, ' ') AS title FROM job_sightings),
+lab AS ({title_labels_sql('t')})
+SELECT l.title, l.job_level, l.job_role, (SELECT count(*) FROM t WHERE t.title IS NOT DISTINCT FROM l.title)::BIGINT AS n_rows
+FROM lab l
+"""
+
+MONTHLY_SALARY_TREND_SQL = f"""
+WITH taken AS ({_MONTH_TAKEN}),
+usd AS (
+    SELECT month, k, trim(job_title, ' ') AS title,
+           try_cast(nullif(regexp_replace(split_part(salary, '-', 1), '[^0-9]', '', 'g'), '') AS INTEGER) AS m
+    FROM taken WHERE strpos(salary, 'USD') > 0
+),
+lab AS ({title_labels_sql('usd')})
+SELECT u.month, l.job_role, count(*)::BIGINT AS n_jobs, {rounded_mean_sql('u.m')} AS avg_min_salary
+FROM usd u JOIN lab l ON l.title IS NOT DISTINCT FROM u.title
+WHERE u.m IS NOT NULL GROUP BY u.month, l.job_role
+"""
+
+# Unicode White_Space characters, as a regular-expression class.
+_WS = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+SKILL_NAME_VARIANTS_SQL = f"""
+WITH p AS (
+    SELECT snapshot_file, row_pos, unnest({_SKILL_PIECES.format(c='skills')}) AS piece
+    FROM (SELECT DISTINCT snapshot_file, row_pos, skills FROM job_sightings)
+    WHERE skills IS NOT NULL AND skills <> 'N/A'
+),
+n AS (SELECT *, lower(regexp_replace(piece, '^{_WS}+|{_WS}+$', '', 'g')) AS normalized_name FROM p)
+SELECT normalized_name, count(DISTINCT piece)::BIGINT AS n_variants, list_sort(list_distinct(list(piece))) AS variants,
+       count(DISTINCT (snapshot_file, row_pos))::BIGINT AS n_rows
+FROM n WHERE normalized_name <> '' GROUP BY normalized_name HAVING count(DISTINCT piece) >= 2
+"""
+
+# Python's Unicode whitespace (White_Space plus the four separators U+001C..U+001F).
+_PY_WS = _WS.replace("\\r ", "\\r\\x{1C}-\\x{1F} ")
+
+
+def _fold_sql(c: str) -> str:
+    return f"trim(regexp_replace(lower(nfc_normalize(coalesce({c}, 'N/A'))), '{_PY_WS}+', ' ', 'g'), ' ')"
+
+
+TITLE_KEY_VARIANTS_SQL = f"""
+SELECT {_fold_sql('job_title')} AS norm_title, {_fold_sql('company')} AS norm_company,
+       count(DISTINCT k)::BIGINT AS n_keys, list_sort(list_distinct(list(k))) AS keys, count(*)::BIGINT AS n_rows
+FROM ({DISTINCT_ROWS_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT k) >= 2
+"""
