@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import as_col
 
 LEVEL = "level"
 ROLE = "role"
@@ -43,21 +42,27 @@ class RuleSet:
     rules: tuple[Rule, ...]
     default: str
 
-    def label_of(self, title: Column | str) -> Column:
-        """Label column for an already trimmed title column."""
-        lowered = F.lower(as_col(title))
-        expr = None
+    def label_of(self, title: str) -> Column:
+        """Label column for the already trimmed title column named ``title``.
+
+        The rules become one SQL ``CASE`` text, parsed once by the JVM, instead
+        of a chain of Column objects built call by call.
+        """
+        ref = "`" + title.replace("`", "``") + "`"
+        branches = []
         for rule in self.rules:
-            cond = None
-            for p in rule.patterns:
-                test = lowered.like(like_literal(p))
-                cond = test if cond is None else (cond | test)
-            if cond is None:
-                continue
-            expr = F.when(cond, F.lit(rule.label)) if expr is None else expr.when(cond, F.lit(rule.label))
-        if expr is None:
-            return F.lit(self.default)
-        return expr.otherwise(F.lit(self.default))
+            if rule.patterns:
+                cond = " OR ".join(f"lower({ref}) LIKE {sql_literal(like_literal(p))}" for p in rule.patterns)
+                branches.append(f"WHEN {cond} THEN {sql_literal(rule.label)}")
+        default = sql_literal(self.default)
+        if not branches:
+            return F.expr(default)
+        return F.expr(f"CASE {' '.join(branches)} ELSE {default} END")
+
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def like_literal(pattern: str) -> str:
@@ -87,9 +92,9 @@ def rule_sets(rules: DataFrame) -> dict[str, RuleSet]:
     return out
 
 
-def job_level(title: Column | str, sets: dict[str, RuleSet]) -> Column:
+def job_level(title: str, sets: dict[str, RuleSet]) -> Column:
     return sets[LEVEL].label_of(title)
 
 
-def job_role(title: Column | str, sets: dict[str, RuleSet]) -> Column:
+def job_role(title: str, sets: dict[str, RuleSet]) -> Column:
     return sets[ROLE].label_of(title)

@@ -206,7 +206,7 @@ def monthly_skill_trend(sightings: DataFrame) -> DataFrame:
 def monthly_salary_trend(sightings: DataFrame, roles: RuleSet) -> DataFrame:
     taken = monthly_last_rows(sightings, ["job_title", "salary"])
     usd = taken.withColumn("m", min_salary("salary")).where(F.col("salary").contains("USD") & F.col("m").isNotNull())
-    labeled = usd.withColumn("job_role", roles.label_of(trim_spaces("job_title")))
+    labeled = usd.withColumn("_title", trim_spaces("job_title")).withColumn("job_role", roles.label_of("_title"))
     return labeled.groupBy("month", "job_role").agg(
         F.count(F.lit(1)).alias("n_jobs"), rounded_mean("m").alias("avg_min_salary")
     )

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from hirelens.functions.cards import extract
 from hirelens.functions.keys import job_key
+from hirelens.operators.spread import spread
 from hirelens.shipping import ship_package
 
 PAGE_CARDS = T.StructType(
@@ -73,7 +74,7 @@ def page_cards(pages: DataFrame) -> DataFrame:
         (fetch_failed() if "http_status" in pages.columns else F.col("html").isNull()).alias("failed"),
         "html",
     )
-    return src.mapInPandas(_parse_pages, PAGE_CARDS)
+    return spread(src).mapInPandas(_parse_pages, PAGE_CARDS)
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.ids import assign_ids
 from hirelens.schemas import STATE_COLUMNS
+from hirelens.workspace import shared_root
 
 LOAD = "load_seq"
 
@@ -72,12 +73,29 @@ def _joined(state: DataFrame, per_key: DataFrame) -> DataFrame:
     return s.join(b, "job_hash", "full_outer")
 
 
+def cut(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once in the shared checkpoint folder and drop its lineage.
+
+    A reliable checkpoint survives lost executors, and later branches of the
+    plan read it instead of recomputing the aggregation behind it.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def merge_summary(state: DataFrame, per_key: DataFrame, base_id: int | None = None) -> DataFrame:
-    """New state from the state and a ``summarize_loads`` result."""
+    """New state from the state and a ``summarize_loads`` result.
+
+    The per-key summary and the set of new keys are each computed once
+    (checkpointed); updates are a left join of the state with the summary,
+    inserts are the new keys numbered by ``assign_ids``.
+    """
+    per_key = cut(per_key)
     base = max_id(state) if base_id is None else base_id
-    j = _joined(state, per_key)
-    hit = F.col("_in_batch").isNotNull()
-    existing = j.where(F.col("_in_state").isNotNull()).select(
+    state = state.select(*STATE_COLUMNS)
+    hits = per_key.select("job_hash", "b_salary", "b_skills", "b_run_ts", F.lit(True).alias("_hit"))
+    hit = F.col("_hit").isNotNull()
+    existing = state.join(hits, "job_hash", "left").select(
         "id",
         "job_hash",
         "job_title",
@@ -86,14 +104,16 @@ def merge_summary(state: DataFrame, per_key: DataFrame, base_id: int | None = No
         F.when(hit, F.col("b_skills")).otherwise(F.col("skills")).alias("skills"),
         F.when(hit, F.col("b_run_ts")).otherwise(F.col("scraped_at")).alias("scraped_at"),
     )
-    fresh = j.where(F.col("_in_state").isNull()).select(
-        "job_hash",
-        "first_load",
-        F.col("b_title").alias("job_title"),
-        F.col("b_company").alias("company"),
-        F.col("b_salary").alias("salary"),
-        F.col("b_skills").alias("skills"),
-        F.col("b_run_ts").alias("scraped_at"),
+    fresh = cut(
+        per_key.join(state.select("job_hash"), "job_hash", "left_anti").select(
+            "job_hash",
+            "first_load",
+            F.col("b_title").alias("job_title"),
+            F.col("b_company").alias("company"),
+            F.col("b_salary").alias("salary"),
+            F.col("b_skills").alias("skills"),
+            F.col("b_run_ts").alias("scraped_at"),
+        )
     )
     inserted = assign_ids(fresh, base, load="first_load").select(*STATE_COLUMNS)
     return existing.unionByName(inserted)

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from hirelens.functions.csv_records import POSTING_FIELDS, parse_csv
 from hirelens.functions.keys import backfilled_key
+from hirelens.operators.spread import spread
 from hirelens.shipping import ship_package
 
 PARSED = T.StructType(
@@ -105,7 +106,7 @@ def read_lake(spark: SparkSession, folder: str) -> LakeRead:
         .alias("file_name"),
         "body",
     )
-    return LakeRead(named.mapInPandas(_parse_files, PARSED))
+    return LakeRead(spread(named).mapInPandas(_parse_files, PARSED))
 
 
 def empty_lake(spark: SparkSession) -> LakeRead:
