@@ -101,8 +101,75 @@ class _TreeBuilder(HTMLParser):
         self.open[-1].children.append(data)
 
 
-def parse(html: str) -> Node:
-    b = _TreeBuilder()
+# Recovery rules for malformed markup, after the HTML "in body" insertion mode:
+# block-level start tags that close an open paragraph,
+CLOSES_P = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer header "
+    "hgroup main menu nav ol p pre listing form hr search section summary table ul h1 h2 h3 h4 h5 h6 li dd dt".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# elements that bound the scope in which an open element is searched for,
+SCOPE_LIMITS = frozenset("applet caption html table td th marquee object template".split())
+# and elements whose start closes an open one of the same family.
+SIBLING_FAMILIES = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "option": ("option",),
+    "tr": ("tr", "td", "th"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "a": ("a",),
+}
+FAMILY_LIMITS = {"li": ("ul", "ol"), "dd": ("dl",), "dt": ("dl",), "option": ("select", "datalist"),
+                 "tr": ("table", "tbody", "thead", "tfoot"), "td": ("tr", "table"), "th": ("tr", "table"), "a": ()}
+
+
+class _BrowserTreeBuilder(_TreeBuilder):
+    """Tree builder that recovers from malformed markup the way browsers do (main cases)."""
+
+    def _in_scope(self, names, extra_limits=()) -> int | None:
+        for i in range(len(self.open) - 1, 0, -1):
+            tag = self.open[i].tag
+            if tag in names:
+                return i
+            if tag in SCOPE_LIMITS or tag in extra_limits:
+                return None
+        return None
+
+    def _pop_to(self, i: int) -> None:
+        del self.open[i:]
+
+    def handle_starttag(self, tag, attrs):
+        if tag in CLOSES_P:
+            i = self._in_scope({"p"}, ("button",))
+            if i is not None:
+                self._pop_to(i)
+        if tag in HEADINGS and self.open[-1].tag in HEADINGS:
+            self.open.pop()
+        family = SIBLING_FAMILIES.get(tag)
+        if family:
+            i = self._in_scope(set(family), FAMILY_LIMITS[tag])
+            if i is not None:
+                self._pop_to(i)
+        super().handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag):
+        if tag == "br":
+            self._node("br", [])
+            return
+        if tag in HEADINGS:
+            i = self._in_scope(HEADINGS)
+            if i is not None:
+                self._pop_to(i)
+            return
+        i = self._in_scope({tag})
+        if i is not None:
+            self._pop_to(i)
+
+
+def parse(html: str, lenient: bool = False) -> Node:
+    b = _BrowserTreeBuilder() if lenient else _TreeBuilder()
     b.feed(html)
     b.close()
     return b.root
@@ -112,12 +179,14 @@ def _text_or_missing(node: Node | None) -> str:
     return MISSING if node is None else node.text().strip()
 
 
-def extract(html: str) -> list[tuple[str, str, str, str]]:
+def extract(html: str, lenient: bool = False) -> list[tuple[str, str, str, str]]:
     """(job_title, company, salary, skills) per card, in document order.
 
     A card whose fields cannot be read is skipped; the others are kept.
+    ``lenient`` builds the tree with browser-style recovery (implied end tags,
+    headings that cannot nest, scoped end tags) for malformed markup.
     """
-    root = parse(html)
+    root = parse(html, lenient)
     cards = []
     for h3 in root.find_all(TITLE_TAG, TITLE_CLASS):
         try:

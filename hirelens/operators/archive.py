@@ -19,6 +19,7 @@ from hirelens.functions.skills import distinct_skill_pieces
 from hirelens.functions.text import folded_text, strip_unicode_space, trim_spaces
 from hirelens.functions.times import month_of, snapshot_time
 from hirelens.functions.rules import RuleSet
+from hirelens.operators.dedup import PAYLOAD, first_per_key, newest_per_key
 from hirelens.operators.reports import rounded_mean
 
 SIGHTING = ["snapshot_file", "row_pos"]
@@ -226,29 +227,16 @@ def company_activity(sightings: DataFrame) -> DataFrame:
 
 
 def dedup_keep_first(sightings: DataFrame) -> DataFrame:
-    rows = with_keys(sightings)
-    best = F.min(F.struct("snapshot_file", "row_pos", "job_title", "company", "salary", "skills")).alias("r")
-    agg = rows.groupBy("key").agg(best)
-    return agg.select(F.col("key").alias("job_hash"), "r.*")
+    """One row per key: its first sighting by (snapshot_file, row_pos)."""
+    rows = with_keys(sightings).drop("job_hash").withColumnRenamed("key", "job_hash")
+    return first_per_key(rows, SIGHTING)
 
 
 def dedup_keep_last(sightings: DataFrame) -> DataFrame:
-    rows = with_keys(sightings)
-    best = F.max(
-        F.struct(
-            "snapshot_file", (-F.col("row_pos")).alias("neg_pos"), "job_title", "company", "salary", "skills"
-        )
-    ).alias("r")
-    agg = rows.groupBy("key").agg(best)
-    return agg.select(
-        F.col("key").alias("job_hash"),
-        "r.snapshot_file",
-        (-F.col("r.neg_pos")).cast("int").alias("row_pos"),
-        "r.job_title",
-        "r.company",
-        "r.salary",
-        "r.skills",
-    )
+    """One row per key: its first row within the newest snapshot file holding it."""
+    rows = with_keys(sightings).drop("job_hash").withColumnRenamed("key", "job_hash")
+    out = newest_per_key(rows, "snapshot_file", ["row_pos"])
+    return out.select("job_hash", "snapshot_file", F.col("row_pos").cast("int"), *PAYLOAD)
 
 
 def salary_bounds(sightings: DataFrame) -> DataFrame:

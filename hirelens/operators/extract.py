@@ -46,11 +46,11 @@ PAGE_CARDS = T.StructType(
 NAMES = [f.name for f in PAGE_CARDS.fields]
 
 
-def _parse_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_pages(batches: Iterator[pd.DataFrame], lenient: bool = False) -> Iterator[pd.DataFrame]:
     for pages in batches:
         out: list[tuple] = []
         for page_id, crawl_id, page_no, failed, html in pages.itertuples(index=False, name=None):
-            cards = [] if failed or html is None else extract(html)
+            cards = [] if failed or html is None else extract(html, lenient)
             head = (int(page_id), crawl_id, None if pd.isna(page_no) else int(page_no), bool(failed), len(cards))
             if not cards:
                 out.append(head + (None, None, None, None, None))
@@ -64,7 +64,11 @@ def fetch_failed() -> F.Column:
     return F.col("html").isNull() | status.isNull() | (status < 200) | (status > 299)
 
 
-def page_cards(pages: DataFrame) -> DataFrame:
+def _parse_pages_leniently(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _parse_pages(batches, lenient=True)
+
+
+def page_cards(pages: DataFrame, lenient: bool = False) -> DataFrame:
     """Cards per page, plus one placeholder row for pages without cards."""
     ship_package(pages.sparkSession)
     src = pages.select(
@@ -74,13 +78,13 @@ def page_cards(pages: DataFrame) -> DataFrame:
         (fetch_failed() if "http_status" in pages.columns else F.col("html").isNull()).alias("failed"),
         "html",
     )
-    return spread(src).mapInPandas(_parse_pages, PAGE_CARDS)
+    return spread(src).mapInPandas(_parse_pages_leniently if lenient else _parse_pages, PAGE_CARDS)
 
 
-def extract_cards(pages: DataFrame) -> DataFrame:
+def extract_cards(pages: DataFrame, lenient: bool = False) -> DataFrame:
     """One row per card of every page with HTML (``page_id``, ``card_pos``, texts)."""
     with_html = pages.where(F.col("html").isNotNull())
-    cards = page_cards(with_html.select("page_id", "html")).where(F.col("card_pos").isNotNull())
+    cards = page_cards(with_html.select("page_id", "html"), lenient).where(F.col("card_pos").isNotNull())
     return cards.select("page_id", "card_pos", "job_title", "company", "salary", "skills")
 
 

@@ -19,6 +19,11 @@ def extract_cards(spark: SparkSession, root: str) -> DataFrame:
     return ex.extract_cards(tables.listing_pages(spark, root))
 
 
+def extract_cards_any_markup(spark: SparkSession, root: str) -> DataFrame:
+    """Cards of every stored page, with browser-style recovery from malformed markup."""
+    return ex.extract_cards(tables.listing_pages(spark, root), lenient=True)
+
+
 def usable_pages(spark: SparkSession, root: str) -> DataFrame:
     return ex.usable_pages(tables.listing_pages(spark, root))
 

@@ -167,8 +167,7 @@ def quarantine_long_values(spark: SparkSession, root: str) -> DataFrame:
     long_rows = q.long_values(state)
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
     v = quarantine.commit(long_rows)
-    flagged = quarantine.read(v).select("id").distinct()
-    VersionedTable(spark, f"{folder}/raw_jobs").commit(state.join(flagged, "id", "left_anti"))
+    VersionedTable(spark, f"{folder}/raw_jobs").commit(q.within_limits(state))
     return quarantine.read(v)
 
 

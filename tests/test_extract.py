@@ -60,3 +60,28 @@ def test_usable_pages(spark):
 def test_pages_without_cards_give_no_rows(spark):
     pages = spark.createDataFrame([(1, "<p><b>unclosed"), (2, None), (3, "<script><h3 class='imt-3'>")], "page_id long, html string")
     assert ex.extract_cards(pages).count() == 0
+
+
+def test_lenient_parse_recovers_like_a_browser():
+    # Made-up malformed markup for the test.
+    html = (
+        "<div class=card><p>intro<h3 class=imt-3>Data <b>Engineer</h3>"
+        "<a class=text-rich-grey>Co<a class=itag>Go</a><div class=salary>1 - 2 USD</div>"
+        "<ul><li><a class=itag>SQL<li>x</ul></div>"
+        "<div><h3 class=imt-3>First<h3 class=imt-3>Second</h3></div>"
+    )
+    strict = extract(html)
+    lenient = extract(html, lenient=True)
+    assert lenient[0] == ("Data Engineer", "Co", "1 - 2 USD", "Go, SQL")
+    assert [c[0] for c in lenient[1:]] == ["First", "Second"]
+    assert strict != lenient
+
+
+def test_lenient_matches_strict_on_well_formed_pages(spark):
+    import duckdb
+
+    from tests.compare import data_dir
+
+    path = f"{data_dir('sf0.01')}/listing_pages.parquet"
+    pages = [r[0] for r in duckdb.connect().execute(f"SELECT html FROM '{path}' WHERE html IS NOT NULL").fetchall()]
+    assert all(extract(h) == extract(h, lenient=True) for h in pages)
