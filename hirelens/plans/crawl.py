@@ -11,7 +11,7 @@ from hirelens.operators.merge import LOAD, apply_loads
 from hirelens.schemas import STATE_COLUMNS
 from hirelens.sources import snapshots as snap
 from hirelens.sources import tables
-from hirelens.sources.warehouse import VersionedTable
+from hirelens.sources.warehouse import state_table
 from hirelens.workspace import run_folder
 
 
@@ -71,7 +71,7 @@ def load_crawls(spark: SparkSession, pages: DataFrame, base: DataFrame, folder:
     batch = written_batches(spark, pages, folder)
     snapshots = snap.write_snapshots(spark, batch, f"{folder}/lake", f"{folder}/staging")
     names = [r.crawl_id for r in snapshots.select("crawl_id").collect()]
-    table = VersionedTable(spark, f"{folder}/raw_jobs")
+    table = state_table(spark, f"{folder}/raw_jobs")
     new_state = apply_loads(base, crawl_loads(batch), ["page_no", "card_pos"], multi_load=True)
     v = table.commit(new_state, {"crawls": sorted(names)})
     return table.read(v)

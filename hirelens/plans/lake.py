@@ -18,7 +18,7 @@ from hirelens.operators.merge import LOAD, merge_summary, summarize_loads
 from hirelens.plans.replay import REPLAY_RUN_TS
 from hirelens.schemas import STATE_COLUMNS
 from hirelens.sources.lake import LakeRead, read_lake
-from hirelens.sources.warehouse import VersionedTable
+from hirelens.sources.warehouse import state_table
 
 LAKE_ORDER = ["file_name", "row_pos"]
 
@@ -40,6 +40,6 @@ def replay_lake(
     batch = lake_batch(read).withColumns({LOAD: F.lit(0), "run_ts": F.lit(run_ts).cast("timestamp_ntz")})
     if batch.isEmpty():
         return state.select(*STATE_COLUMNS)
-    table = VersionedTable(spark, f"{out_folder}/raw_jobs")
+    table = state_table(spark, f"{out_folder}/raw_jobs")
     v = table.commit(merge_summary(state, summarize_loads(batch, LAKE_ORDER, multi_load=False)))
     return table.read(v).select(*STATE_COLUMNS)

@@ -26,7 +26,7 @@ from hirelens.operators.staging import categorize_jobs, stage_jobs
 from hirelens.plans.models import rules
 from hirelens.schemas import STATE_COLUMNS
 from hirelens.sources import tables
-from hirelens.sources.warehouse import VersionedTable
+from hirelens.sources.warehouse import VersionedTable, state_table
 from hirelens.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,7 @@ def replay_into(
 
 def sightings_replay(spark: SparkSession, root: str) -> DataFrame:
     """Replay all archived sightings into raw_jobs as one load; returns the new version."""
-    table = VersionedTable(spark, run_folder(spark, "sightings_replay"))
+    table = state_table(spark, run_folder(spark, "sightings_replay"))
     res = replay_into(spark, tables.raw_jobs(spark, root), tables.job_sightings(spark, root), table)
     return res.state.select(*STATE_COLUMNS)
 
@@ -104,7 +104,7 @@ def snapshot_fold(spark: SparkSession, root: str) -> DataFrame:
     manifest lists them; files already listed by an earlier version of the
     same table are skipped, so a rerun changes nothing.
     """
-    table = VersionedTable(spark, run_folder(spark, "snapshot_fold"))
+    table = state_table(spark, run_folder(spark, "snapshot_fold"))
     return fold_files(spark, table, tables.raw_jobs(spark, root), tables.job_sightings(spark, root)).select(
         *STATE_COLUMNS
     )
@@ -167,7 +167,7 @@ def quarantine_long_values(spark: SparkSession, root: str) -> DataFrame:
     long_rows = q.long_values(state)
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
     v = quarantine.commit(long_rows)
-    VersionedTable(spark, f"{folder}/raw_jobs").commit(q.within_limits(state))
+    state_table(spark, f"{folder}/raw_jobs").commit(q.within_limits(state))
     return quarantine.read(v)
 
 

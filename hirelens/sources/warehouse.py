@@ -10,10 +10,17 @@ leaves nothing visible. One writer per table is assumed.
 
 The manifest records what the version applied (stream batch ids, file or
 crawl names) so incremental loads can skip work they have already done.
+
+A table may be bucketed by a key (the warehouse state is bucketed by
+``job_hash``): each version is then written by Spark's bucketed writer, one
+file per bucket, and read back through a catalog table declaring the same
+buckets. The next load's join on the key then reads the state already
+partitioned and sorted, and only the batch side is shuffled.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +31,11 @@ MANIFESTS = "_manifests"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_by: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucket_by = bucket_by
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _version_path(self, n: int) -> str:
         return f"{self.root}/v={n:06d}"
@@ -45,11 +54,40 @@ class VersionedTable:
             return {}
         return json.loads(fs.read_text(self.spark, f"{self.root}/{MANIFESTS}/{n:06d}.json"))
 
+    def _table_name(self, n: int) -> str:
+        return "hirelens_" + hashlib.md5(self._version_path(n).encode("utf-8")).hexdigest()[:20]
+
+    def _read_version(self, n: int) -> DataFrame:
+        path = self._version_path(n)
+        if not self.bucket_by:
+            return self.spark.read.parquet(path)
+        name = self._table_name(n)
+        if not self.spark.catalog.tableExists(name):
+            schema = self.spark.read.parquet(path).schema
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            key = f"`{self.bucket_by}`"
+            location = path.replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            )
+        return self.spark.table(name)
+
     def read(self, n: int | None = None) -> DataFrame | None:
         n = self.latest_version() if n is None else n
         if n is None:
             return None
-        return self.spark.read.parquet(self._version_path(n))
+        return self._read_version(n)
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        if not self.bucket_by:
+            df.write.mode("errorifexists").parquet(path)
+            return
+        name = "hirelens_write_" + hashlib.md5(path.encode("utf-8")).hexdigest()[:20]
+        clustered = df.repartition(self.buckets, self.bucket_by)
+        writer = clustered.write.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)
+        writer.option("path", path).mode("errorifexists").format("parquet").saveAsTable(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _next_number(self) -> int:
         written = [int(n[2:]) for n in fs.list_names(self.spark, self.root) if n.startswith("v=")]
@@ -58,11 +96,11 @@ class VersionedTable:
     def stage(self, df: DataFrame) -> int:
         """Write ``df`` as a new, not yet visible version; returns its number."""
         n = self._next_number()
-        df.write.mode("errorifexists").parquet(self._version_path(n))
+        self._write(df, self._version_path(n))
         return n
 
     def read_staged(self, n: int) -> DataFrame:
-        return self.spark.read.parquet(self._version_path(n))
+        return self._read_version(n)
 
     def publish(self, n: int, meta: dict | None = None) -> int:
         """Make staged version ``n`` the visible one."""
@@ -80,3 +118,8 @@ class VersionedTable:
         for n in self.versions():
             done.update(self.manifest(n).get(field, []))
         return done
+
+
+def state_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The warehouse state table: versions bucketed by ``job_hash``."""
+    return VersionedTable(spark, root, bucket_by="job_hash")

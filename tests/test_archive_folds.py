@@ -8,7 +8,7 @@ import duckdb
 from hirelens.plans.replay import REPLAY_RUN_TS, fold_files
 from hirelens.schemas import STATE_COLUMNS
 from hirelens.sources import tables
-from hirelens.sources.warehouse import VersionedTable
+from hirelens.sources.warehouse import state_table
 from hirelens.streaming.ingest import ingest_snapshots
 from tests.compare import data_dir
 from tests.sequential import apply_load, as_rows, key
@@ -52,7 +52,7 @@ def _rows(df):
 
 def test_snapshot_fold_equals_file_by_file(spark, folder):
     root = data_dir("sf0.01")
-    table = VersionedTable(spark, os.path.join(folder, "raw_jobs"))
+    table = state_table(spark, os.path.join(folder, "raw_jobs"))
     got = fold_files(spark, table, tables.raw_jobs(spark, root), tables.job_sightings(spark, root))
     assert _rows(got) == _reference(root, "name")
     again = fold_files(spark, table, tables.raw_jobs(spark, root), tables.job_sightings(spark, root))
@@ -73,7 +73,7 @@ def test_snapshot_stream_survives_restart(spark, folder):
     first, rest = rows.where("arrival <= 20"), rows.where("arrival > 20")
     first.repartition("arrival").write.partitionBy("arrival").parquet(src + "/part1")
     _stamp_arrivals(src + "/part1")
-    table = VersionedTable(spark, os.path.join(folder, "raw_jobs"))
+    table = state_table(spark, os.path.join(folder, "raw_jobs"))
     ck = os.path.join(folder, "ck")
     ingest_snapshots(spark, src, tables.raw_jobs(spark, root), table, ck, max_files=7)
     rest.repartition("arrival").write.partitionBy("arrival").parquet(src + "/part2")

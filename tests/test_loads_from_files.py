@@ -17,7 +17,7 @@ from hirelens.plans.replay import REPLAY_RUN_TS
 from hirelens.schemas import STATE_COLUMNS
 from hirelens.sources import tables
 from hirelens.sources.snapshots import read_snapshot
-from hirelens.sources.warehouse import VersionedTable
+from hirelens.sources.warehouse import state_table
 from hirelens.streaming.ingest import ingest_crawls, ingest_lake
 from tests.compare import data_dir
 from tests.sequential import apply_load, as_rows, key
@@ -90,7 +90,7 @@ def test_crawl_stream_equals_batch_load(spark, folder):
             t = 1_700_000_000 + int(d.split("=")[1])
             for f in os.listdir(os.path.join(src, d)):
                 os.utime(os.path.join(src, d, f), (t, t))
-    table = VersionedTable(spark, os.path.join(folder, "raw_jobs"))
+    table = state_table(spark, os.path.join(folder, "raw_jobs"))
     got = ingest_crawls(spark, src, tables.raw_jobs(spark, root), table, os.path.join(folder, "ck"), os.path.join(folder, "work"))
     assert _rows(got) == _crawl_reference(root)
 
@@ -138,7 +138,7 @@ def test_lake_stream_equals_file_by_file(spark, folder):
         if rows:
             ts = dt.datetime.strptime(name.split("jobs_")[1][:15], "%Y%m%d_%H%M%S")
             state = apply_load(state, rows, ts)
-    table = VersionedTable(spark, os.path.join(folder, "raw_jobs"))
+    table = state_table(spark, os.path.join(folder, "raw_jobs"))
     got = ingest_lake(spark, os.path.join(folder, "lake"), tables.raw_jobs(spark, root), table,
                       os.path.join(folder, "ck"), os.path.join(folder, "reports"), max_files=5)
     assert _rows(got) == as_rows(state)
