@@ -35,11 +35,6 @@ def month_of(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 
 
-def snapshot_name(run_ts: Column, folder: str = "raw") -> Column:
-    """``raw/jobs_YYYYMMDD_HHMMSS.csv`` for a run time."""
-    return F.concat(F.lit(folder + "/jobs_"), F.date_format(run_ts, NAME_TIME_FORMAT), F.lit(".csv"))
-
-
 def as_instant(ntz: Column) -> Column:
     """A zone-less time as the TIMESTAMP with the same wall-clock value in UTC.
 

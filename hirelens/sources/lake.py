@@ -108,6 +108,3 @@ def read_lake(spark: SparkSession, folder: str) -> LakeRead:
     )
     return LakeRead(spread(named).mapInPandas(_parse_files, PARSED))
 
-
-def empty_lake(spark: SparkSession) -> LakeRead:
-    return LakeRead(spark.createDataFrame([], PARSED))
