@@ -21,6 +21,7 @@ from hirelens.functions.times import month_of, snapshot_time
 from hirelens.functions.rules import RuleSet
 from hirelens.operators.dedup import PAYLOAD, first_per_key, newest_per_key
 from hirelens.operators.reports import rounded_mean
+from hirelens.shipping import ship_package
 
 SIGHTING = ["snapshot_file", "row_pos"]
 
@@ -270,6 +271,12 @@ def skill_name_variants(sightings: DataFrame) -> DataFrame:
 
 
 def title_key_variants(sightings: DataFrame) -> DataFrame:
+    """Postings split over several keys only by case, spacing or Unicode form.
+
+    Normal forms are computed once per distinct (title, company, key), in
+    Arrow batches, after the rows are reduced.
+    """
+    ship_package(sightings.sparkSession)
     rows = with_keys(distinct_sightings(sightings))
     per_text = rows.groupBy("job_title", "company", "key").agg(F.count(F.lit(1)).alias("n"))
     normed = per_text.select(
