@@ -39,3 +39,36 @@ def newest_per_key(
     out += [(-F.col("_r." + c)).alias(c) for c in then_first]
     out += [F.col("_r." + c).alias(c) for c in payload]
     return df.groupBy(key).agg(best).select(key, *out)
+
+
+def dedup(batch: DataFrame, order: list[str], keep: str = "first", key: str = "job_hash") -> DataFrame:
+    """One row per key: the first row in ``order`` (``keep="first"``), or the
+    row whose first ``order`` column is greatest, then first by the rest
+    (``keep="last"``; the remaining columns must be numeric).
+
+    Columns other than the key and ``order`` are carried whole from the kept row.
+    """
+    payload = [c for c in batch.columns if c != key and c not in order]
+    if keep == "first":
+        return first_per_key(batch, order, payload, key)
+    if keep == "last":
+        return newest_per_key(batch, order[0], order[1:], payload, key)
+    raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
+
+
+def union_snapshots(*batches: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """UNION ALL of batches by column name; a column missing from a batch is NULL.
+
+    The result keeps ``columns`` (the five posting columns by default), in that
+    order, so extra columns of some files are dropped.
+    """
+    from hirelens.schemas import BATCH_COLUMNS
+
+    cols = columns or BATCH_COLUMNS
+    if not batches:
+        raise ValueError("union_snapshots needs at least one batch")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    present = set(out.columns)
+    return out.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in cols])

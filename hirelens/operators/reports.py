@@ -214,3 +214,16 @@ def approx_salary_quantiles(categorized_usd: DataFrame, accuracy: int = 10_000)
     q = F.percentile_approx("min_salary_estimate", [0.5, 0.9], accuracy)
     agg = _usd_minima(categorized_usd).groupBy("job_role").agg(F.count(F.lit(1)).alias("n_jobs"), q.alias("q"))
     return agg.select("job_role", "n_jobs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+# Reading order of each published report: skills by count, then name (binary);
+# salaries by role, then level.
+REPORT_ORDER = {
+    "fct_skills": [("job_count", False), ("skill_name", True)],
+    "fct_salary_by_role_level": [("job_role", True), ("job_level", True)],
+}
+
+
+def ordered_report(fact: DataFrame, name: str) -> DataFrame:
+    """A fact table in its reading order (stored order is not kept by Parquet)."""
+    return fact.orderBy(*[F.asc(c) if up else F.desc(c) for c, up in REPORT_ORDER[name]])

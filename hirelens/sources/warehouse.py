@@ -123,3 +123,24 @@ class VersionedTable:
 def state_table(spark: SparkSession, root: str) -> VersionedTable:
     """The warehouse state table: versions bucketed by ``job_hash``."""
     return VersionedTable(spark, root, bucket_by="job_hash")
+
+
+def materialize(df: DataFrame, name: str, kind: str, root: str | None = None) -> DataFrame:
+    """Expose a model as a temporary view (``kind="view"``) or publish it as a
+    new version of the table ``<root>/<name>`` (``kind="table"``)."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if root is None:
+            raise ValueError("a table needs a root folder")
+        table = VersionedTable(df.sparkSession, f"{root.rstrip('/')}/{name}")
+        return table.read(table.commit(df))
+    raise ValueError(f"kind must be 'view' or 'table', not {kind!r}")
+
+
+def current_state(spark: SparkSession, table: VersionedTable, base_path: str) -> DataFrame:
+    """The newest version of a state table, or the base table at ``base_path`` before the first load."""
+    from hirelens.schemas import RAW_JOBS
+
+    return table.read() or spark.read.schema(RAW_JOBS).parquet(base_path)
