@@ -329,3 +329,25 @@ def skill_counts_daily(sightings: DataFrame) -> DataFrame:
     day = F.to_timestamp_ntz(F.date_format(F.to_date("snap_ts"), "yyyy-MM-dd"))
     return sk.groupBy(day.alias("window_start"), "skill_name").agg(F.count(F.lit(1)).alias("n_sightings"))
 
+
+
+def posting_reposts(sightings: DataFrame) -> DataFrame:
+    """Postings that drop out of the snapshots and are listed again later.
+
+    Snapshot files are ranked by name (their time order); a key's consecutive
+    appearances more than one rank apart leave a gap of ``missed_snapshots``
+    files. One row per gap, with the snapshot times around it.
+    """
+    rows = with_keys(sightings)
+    files = rows.select("snapshot_file").distinct()
+    files = files.withColumn("rank", F.row_number().over(Window.orderBy("snapshot_file")))
+    per = rows.select("key", "snapshot_file", "snap_ts").distinct().join(files, "snapshot_file")
+    w = Window.partitionBy("key").orderBy("rank")
+    per = per.withColumns({"prev_rank": F.lag("rank").over(w), "prev_ts": F.lag("snap_ts").over(w)})
+    gaps = per.where(F.col("rank") - F.col("prev_rank") > 1)
+    return gaps.select(
+        F.col("key").alias("job_hash"),
+        F.col("prev_ts").alias("last_seen"),
+        F.col("snap_ts").alias("seen_again"),
+        (F.col("rank") - F.col("prev_rank") - 1).cast("bigint").alias("missed_snapshots"),
+    )

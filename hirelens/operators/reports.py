@@ -227,3 +227,14 @@ REPORT_ORDER = {
 def ordered_report(fact: DataFrame, name: str) -> DataFrame:
     """A fact table in its reading order (stored order is not kept by Parquet)."""
     return fact.orderBy(*[F.asc(c) if up else F.desc(c) for c, up in REPORT_ORDER[name]])
+
+
+def salary_by_company(stg_jobs: DataFrame) -> DataFrame:
+    """USD pay per employer: jobs with a parsed USD minimum, rounded means, highest maximum."""
+    usd = stg_jobs.where(F.col("is_usd") & F.col("min_salary_estimate").isNotNull())
+    return usd.groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("n_jobs"),
+        rounded_mean("min_salary_estimate").alias("avg_min_salary"),
+        rounded_mean("max_salary_estimate").alias("avg_max_salary"),
+        F.max("max_salary_estimate").alias("highest_salary"),
+    )

@@ -110,6 +110,11 @@ def skill_counts_daily(spark, root):
     return ar.skill_counts_daily(_s(spark, root))
 
 
+def posting_reposts(spark, root):
+    """Gaps in which a posting was absent from the snapshots before being listed again."""
+    return ar.posting_reposts(_s(spark, root))
+
+
 def assign_new_ids(spark, root):
     """Ids for archive keys not yet in the warehouse, after its largest id."""
     state = tables.raw_jobs(spark, root)
@@ -340,3 +345,12 @@ SELECT {_fold_sql('job_title')} AS norm_title, {_fold_sql('company')} AS norm_co
        count(DISTINCT k)::BIGINT AS n_keys, list_sort(list_distinct(list(k))) AS keys, count(*)::BIGINT AS n_rows
 FROM ({DISTINCT_ROWS_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT k) >= 2
 """
+
+POSTING_REPOSTS_SQL = f"""
+WITH files AS (SELECT snapshot_file, row_number() OVER (ORDER BY snapshot_file) AS rnk
+               FROM (SELECT DISTINCT snapshot_file FROM job_sightings)),
+per AS (SELECT DISTINCT r.k, r.ts, f.rnk FROM ({ALL_ROWS_SQL}) r JOIN files f ON f.snapshot_file = r.snapshot_file),
+lagged AS (SELECT *, lag(rnk) OVER w AS prev_rnk, lag(ts) OVER w AS prev_ts FROM per WINDOW w AS (PARTITION BY k ORDER BY rnk))
+SELECT k AS job_hash, prev_ts AS last_seen, ts AS seen_again, (rnk - prev_rnk - 1)::BIGINT AS missed_snapshots
+FROM lagged WHERE rnk - prev_rnk > 1
+"""

@@ -110,6 +110,11 @@ def salary_quantiles_by_role_report(spark: SparkSession, root: str) -> DataFrame
     return rep.salary_quantiles_by_role(categorized(spark, root, keep_usd=True))
 
 
+def salary_by_company_report(spark: SparkSession, root: str) -> DataFrame:
+    """USD pay bands per company, for comparing employers."""
+    return rep.salary_by_company(staged(spark, root))
+
+
 def approx_salary_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.approx_salary_quantiles(categorized(spark, root, keep_usd=True))
 
@@ -285,3 +290,9 @@ SELECT job_role, any_value(n)::BIGINT AS n_jobs,
        max(x) FILTER (WHERE pos = (9 * n + 9) // 10) AS p90
 FROM v GROUP BY job_role
 """
+
+SALARY_BY_COMPANY_SQL = f"""
+SELECT company_name, count(*)::BIGINT AS n_jobs, {rounded_mean_sql('min_salary_estimate')} AS avg_min_salary,
+       {rounded_mean_sql('max_salary_estimate')} AS avg_max_salary, max(max_salary_estimate) AS highest_salary
+FROM ({STG_JOBS_SQL}) WHERE is_usd AND min_salary_estimate IS NOT NULL GROUP BY company_name
+"""
