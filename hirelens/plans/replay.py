@@ -112,10 +112,7 @@ def snapshot_fold(spark: SparkSession, root: str) -> DataFrame:
 
 def fold_files(spark: SparkSession, table: VersionedTable, base: DataFrame, sightings: DataFrame) -> DataFrame:
     state = table.read() or base
-    done = table.applied("files")
-    if done:
-        applied = spark.createDataFrame([(f,) for f in sorted(done)], "snapshot_file string")
-        sightings = sightings.join(applied, "snapshot_file", "left_anti")
+    sightings = table.not_applied(sightings, "files", "snapshot_file")
     files = [r[0] for r in sightings.select("snapshot_file").distinct().collect()]
     if not files:
         return state

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.sources import fs
 
 MANIFESTS = "_manifests"
+APPLIED = "_applied"
 
 
 class VersionedTable:
@@ -109,15 +110,34 @@ class VersionedTable:
         return n
 
     def commit(self, df: DataFrame, meta: dict | None = None) -> int:
-        """Write ``df`` as the next version and publish it."""
-        return self.publish(self.stage(df), meta)
-
-    def applied(self, field: str) -> set:
-        """Union of a manifest list field over all versions (what was already applied)."""
-        done: set = set()
-        for n in self.versions():
-            done.update(self.manifest(n).get(field, []))
-        return done
+        """Write ``df`` as the next version and publish it.
+
+        List-valued manifest fields (applied files, crawls) are also written
+        as a small Parquet table per version, so later runs check what was
+        already applied with one join instead of reading every manifest.
+        """
+        n = self.stage(df)
+        for field, names in (meta or {}).items():
+            if isinstance(names, list) and names and all(isinstance(x, str) for x in names):
+                rows = self.spark.createDataFrame([(x,) for x in names], "name string")
+                rows.write.mode("errorifexists").parquet(f"{self.root}/{APPLIED}/{field}/v={n}")
+        return self.publish(n, meta)
+
+    def applied_names(self, field: str) -> DataFrame | None:
+        """Names listed under ``field`` by published versions, as a one-column DataFrame."""
+        path = f"{self.root}/{APPLIED}/{field}"
+        published = self.versions()
+        if not published or not fs.exists(self.spark, path):
+            return None
+        names = self.spark.read.parquet(path)
+        return names.where(names["v"].isin(published)).select("name")
+
+    def not_applied(self, df: DataFrame, field: str, col: str) -> DataFrame:
+        """Rows of ``df`` whose ``col`` no published version has applied under ``field``."""
+        done = self.applied_names(field)
+        if done is None:
+            return df
+        return df.join(done.withColumnRenamed("name", col), col, "left_anti")
 
 
 def state_table(spark: SparkSession, root: str) -> VersionedTable:
