@@ -113,11 +113,11 @@ def snapshot_fold(spark: SparkSession, root: str) -> DataFrame:
 def fold_files(spark: SparkSession, table: VersionedTable, base: DataFrame, sightings: DataFrame) -> DataFrame:
     state = table.read() or base
     sightings = table.not_applied(sightings, "files", "snapshot_file")
-    files = [r[0] for r in sightings.select("snapshot_file").distinct().collect()]
-    if not files:
+    files = sightings.select("snapshot_file").distinct()
+    if files.isEmpty():
         return state
     new_state = apply_loads(state, file_loads(sightings), ["row_pos"], multi_load=True)
-    v = table.commit(new_state, {"files": sorted(files)})
+    v = table.commit(new_state, {"files": files})
     return table.read(v)
 
 

@@ -117,11 +117,19 @@ class VersionedTable:
         already applied with one join instead of reading every manifest.
         """
         n = self.stage(df)
+        body = {}
         for field, names in (meta or {}).items():
-            if isinstance(names, list) and names and all(isinstance(x, str) for x in names):
+            if isinstance(names, DataFrame):
+                rows = names.select(names.columns[0]).toDF("name")
+            elif isinstance(names, list) and names and all(isinstance(x, str) for x in names):
                 rows = self.spark.createDataFrame([(x,) for x in names], "name string")
-                rows.write.mode("errorifexists").parquet(f"{self.root}/{APPLIED}/{field}/v={n}")
-        return self.publish(n, meta)
+            else:
+                body[field] = names
+                continue
+            path = f"{self.root}/{APPLIED}/{field}/v={n}"
+            rows.write.mode("errorifexists").parquet(path)
+            body[field] = names if isinstance(names, list) else {"count": self.spark.read.parquet(path).count()}
+        return self.publish(n, body)
 
     def applied_names(self, field: str) -> DataFrame | None:
         """Names listed under ``field`` by published versions, as a one-column DataFrame."""
