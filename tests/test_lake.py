@@ -78,3 +78,45 @@ def test_snapshot_round_trip(spark, folder):
     with open(folder + "/lake/raw/jobs_20260101_010203.csv", encoding="utf-8") as f:
         rows2, bad = parse_csv(f.read())
     assert bad == 0 and [r[1] for r in rows2] == [r[4] for r in rows[:3]]
+
+
+def test_csv_round_trip_property():
+    import csv
+    import io
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from hirelens.functions.csv_records import NULL_TOKENS
+
+    text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\tỆ') + [" "]), min_size=1, max_size=8).filter(
+        lambda s: s not in NULL_TOKENS
+    )
+    record = st.tuples(text, text, text, text, text)
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(record, max_size=6), st.sampled_from(["\n", "\r\n"]))
+    def check(records, eol):
+        buf = io.StringIO()
+        w = csv.writer(buf, lineterminator=eol, quoting=csv.QUOTE_MINIMAL)
+        w.writerow(["job_hash", "job_title", "company", "salary", "skills"])
+        w.writerows(records)
+        rows, bad = parse_csv(buf.getvalue())
+        assert bad == 0 and rows == records
+
+    check()
+
+
+def test_snapshot_writer_round_trip_property(spark, folder):
+    import random
+
+    rng = random.Random(11)
+    alphabet = list('ab ,"\n\tỆ') + [" ", "N/A", ""]
+    rows = []
+    for i in range(60):
+        vals = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 6))) for _ in range(4)]
+        rows.append(("crawl_20260303_000000", i // 10, i % 10, f"h{i}", *vals))
+    schema = "crawl_id string, page_no int, card_pos int, job_hash string, job_title string, company string, salary string, skills string"
+    write_snapshots(spark, spark.createDataFrame(rows, schema).repartition(5), folder + "/lake", folder + "/staging")
+    back = [tuple(r) for r in read_snapshot(spark, folder + "/lake/raw/jobs_20260303_000000.csv").collect()]
+    assert back == [r[3:] for r in rows]
