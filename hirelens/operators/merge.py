@@ -43,7 +43,7 @@ def summarize_loads(batch: DataFrame, order: list[str], multi_load: bool = True)
     """
     first_cols = [LOAD, *order, "job_title", "company", "salary", "skills", "run_ts"]
     first = F.min(F.struct(*first_cols)).alias("f")
-    aggs = [first]
+    aggs = [first, F.count(F.lit(1)).alias("n_rows")]
     if multi_load:
         last_cols = [F.col(LOAD)] + [(-F.col(o)).alias(o) for o in order]
         last_cols += [F.col(c) for c in ("salary", "skills", "run_ts")]
@@ -58,6 +58,7 @@ def summarize_loads(batch: DataFrame, order: list[str], multi_load: bool = True)
         F.col(f"{last}.salary").alias("b_salary"),
         F.col(f"{last}.skills").alias("b_skills"),
         F.col(f"{last}.run_ts").alias("b_run_ts"),
+        "n_rows",
     )
 
 

@@ -69,8 +69,8 @@ def replay_into(
     """Upsert the archive into ``state`` and commit the result as a new version of ``table``."""
     summary = replay_summary(sightings, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        audit = summary.agg(F.count(F.lit(1)).alias("keys")).first()
-        before = sightings.count()
+        audit = summary.agg(F.count(F.lit(1)).alias("keys"), F.sum("n_rows").alias("rows")).first()
+        before = int(audit["rows"] or 0)
         after = int(audit["keys"])
         log.info("replay batch: %d rows before dedup, %d after", before, after)
         if before == 0:
