@@ -29,8 +29,10 @@ def assign_ids(
     """Add ``id`` to distinct new keys.
 
     ``base_id`` is the largest id already in use (0 for an empty table).
-    ``load`` names an integer column giving the load that inserts each key;
-    without it all keys belong to one load.
+    ``load`` names a column giving the load that inserts each key (any
+    orderable type: a sequence number, a file name, a crawl id); without it
+    all keys belong to one load. The running offsets across loads come from a
+    table of one row per load.
     """
     load_col = F.col(load) if load else F.lit(0)
     keyed = new_keys.withColumn("_load", load_col).withColumn("_bucket", F.substring(F.col(key), 1, prefix_chars))

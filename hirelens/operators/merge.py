@@ -37,9 +37,10 @@ def summarize_loads(batch: DataFrame, order: list[str], multi_load: bool = True)
     """Per key: inserting load, insert title/company, and latest salary/skills/run_ts.
 
     ``batch`` holds ``job_hash`` (already backfilled), ``job_title``,
-    ``company``, ``salary``, ``skills``, ``run_ts``, the integer ``load_seq``
-    and the ``order`` columns that rank rows within a load (first wins). With
-    several loads the ``order`` columns must be numeric.
+    ``company``, ``salary``, ``skills``, ``run_ts``, ``load_seq`` (any
+    orderable value; loads apply in its order) and the ``order`` columns that
+    rank rows within a load (first wins). With several loads the ``order``
+    columns must be numeric.
     """
     first_cols = [LOAD, *order, "job_title", "company", "salary", "skills", "run_ts"]
     first = F.min(F.struct(*first_cols)).alias("f")

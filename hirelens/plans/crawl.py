@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.times import crawl_time
@@ -56,10 +56,8 @@ def write_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_loads(batch: DataFrame) -> DataFrame:
-    """Crawl batches as loads: one per crawl in crawl_id order, stamped with the crawl time."""
-    crawls = batch.select("crawl_id").distinct()
-    crawls = crawls.withColumn(LOAD, F.row_number().over(Window.orderBy("crawl_id")).cast("bigint"))
-    return batch.join(crawls, "crawl_id").withColumn("run_ts", crawl_time("crawl_id"))
+    """Crawl batches as loads: one per crawl, ordered by crawl_id, stamped with the crawl time."""
+    return batch.withColumns({LOAD: F.col("crawl_id"), "run_ts": crawl_time("crawl_id")})
 
 
 def load_crawls(spark: SparkSession, pages: DataFrame, base: DataFrame, folder: str) -> DataFrame:
@@ -70,10 +68,9 @@ def load_crawls(spark: SparkSession, pages: DataFrame, base: DataFrame, folder:
     """
     batch = written_batches(spark, pages, folder)
     snapshots = snap.write_snapshots(spark, batch, f"{folder}/lake", f"{folder}/staging")
-    names = [r.crawl_id for r in snapshots.select("crawl_id").collect()]
     table = state_table(spark, f"{folder}/raw_jobs")
     new_state = apply_loads(base, crawl_loads(batch), ["page_no", "card_pos"], multi_load=True)
-    v = table.commit(new_state, {"crawls": sorted(names)})
+    v = table.commit(new_state, {"crawls": snapshots.select("crawl_id")})
     return table.read(v)
 
 

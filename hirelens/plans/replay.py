@@ -14,7 +14,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.keys import backfilled_key
@@ -90,11 +90,13 @@ def sightings_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_loads(sightings: DataFrame) -> DataFrame:
-    """Sightings as loads: one per snapshot file, ordered by file name, stamped with its time."""
-    files = sightings.select("snapshot_file").distinct()
-    files = files.withColumn(LOAD, F.row_number().over(Window.orderBy("snapshot_file")).cast("bigint"))
-    rows = sightings_batch(sightings).join(files, "snapshot_file")
-    return rows.withColumn("run_ts", snapshot_time("snapshot_file"))
+    """Sightings as loads: one per snapshot file, stamped with its time.
+
+    The file name itself orders the loads (binary order), so no global
+    numbering of files is needed.
+    """
+    rows = sightings_batch(sightings)
+    return rows.withColumns({LOAD: F.col("snapshot_file"), "run_ts": snapshot_time("snapshot_file")})
 
 
 def snapshot_fold(spark: SparkSession, root: str) -> DataFrame:
