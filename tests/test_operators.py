@@ -36,3 +36,12 @@ def test_materialize_view_and_table(spark, folder):
     assert materialize(df, "hirelens_test_view", "view").count() == 1
     out = materialize(df, "t", "table", folder)
     assert out.count() == 1 and VersionedTable(spark, f"{folder}/t").versions() == [1]
+
+
+def test_command_line_lists_and_runs(spark, folder, capsys):
+    from hirelens.__main__ import jobs, main
+    from tests.compare import data_dir
+
+    assert {"salary_by_role_level_report", "sightings_replay", "daily_refresh"} <= set(jobs())
+    assert main(["top_skills_report", data_dir("sf0.001"), "--out", folder + "/top", "--format", "json"]) == 0
+    assert spark.read.json(folder + "/top").count() == 20
