@@ -142,3 +142,25 @@ def test_lake_stream_equals_file_by_file(spark, folder):
     got = ingest_lake(spark, os.path.join(folder, "lake"), tables.raw_jobs(spark, root), table,
                       os.path.join(folder, "ck"), os.path.join(folder, "reports"), max_files=5)
     assert _rows(got) == as_rows(state)
+
+
+def test_crawl_stream_restart_mid_crawl(spark, folder):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    root = data_dir("sf0.01")
+    pages = tables.listing_pages(spark, root)
+    seq = F.row_number().over(Window.orderBy("fetched_at", "page_id"))
+    staged = pages.withColumn("arrival", F.floor((seq - 1) / 10).cast("int"))
+    src = os.path.join(folder, "pages")
+    table = state_table(spark, os.path.join(folder, "raw_jobs"))
+    ck, work = os.path.join(folder, "ck"), os.path.join(folder, "work")
+    for part, cond, last in (("a", "arrival < 9", False), ("b", "arrival >= 9", True)):
+        staged.where(cond).repartition("arrival").write.partitionBy("arrival").parquet(f"{src}/{part}")
+        for d in os.listdir(f"{src}/{part}"):
+            if d.startswith("arrival="):
+                t = 1_700_000_000 + int(d.split("=")[1])
+                for f in os.listdir(f"{src}/{part}/{d}"):
+                    os.utime(f"{src}/{part}/{d}/{f}", (t, t))
+        got = ingest_crawls(spark, src, tables.raw_jobs(spark, root), table, ck, work, end_of_input=last)
+    assert _rows(got) == _crawl_reference(root)
