@@ -21,7 +21,7 @@ from hirelens.functions.keys import backfilled_key
 from hirelens.functions.times import snapshot_time
 from hirelens.operators import quality as q
 from hirelens.operators import reports as rep
-from hirelens.operators.merge import LOAD, apply_loads, merge_outcomes, merge_summary, summarize_loads
+from hirelens.operators.merge import LOAD, apply_loads, cut, merge_outcomes, merge_summary, summarize_loads
 from hirelens.operators.staging import categorize_jobs, stage_jobs
 from hirelens.plans.models import rules
 from hirelens.schemas import STATE_COLUMNS
@@ -162,7 +162,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_long_values(spark: SparkSession, root: str) -> DataFrame:
     """Values over the warehouse limits; the state is published without those rows."""
     folder = run_folder(spark, "quarantine_long_values")
-    state = replayed_state(spark, root)
+    state = cut(replayed_state(spark, root))
     long_rows = q.long_values(state)
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
     v = quarantine.commit(long_rows)
@@ -171,7 +171,11 @@ def quarantine_long_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_checks(state: DataFrame) -> dict[str, DataFrame]:
-    """The seven named checks on a warehouse state, as failing-row frames."""
+    """The seven named checks on a warehouse state, as failing-row frames.
+
+    The state is materialized once, since every check reads it.
+    """
+    state = cut(state)
     stg = stage_jobs(state)
     fct = rep.skill_demand(stg)
     longs = q.long_values(state)
