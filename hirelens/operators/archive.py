@@ -191,12 +191,30 @@ def redelivered_files(sightings: DataFrame) -> DataFrame:
     return out.where(F.col("copies") > 1)
 
 
-def monthly_last_rows(sightings: DataFrame, payload: list[str]) -> DataFrame:
-    """Per (month, key): the row of the month's newest file holding the key, smallest row_pos."""
-    rows = with_keys(sightings).withColumn("month", month_of(F.col("snap_ts")))
+def period_last_rows(sightings: DataFrame, payload: list[str], period: str, label: Column) -> DataFrame:
+    """Per (period, key): the row of the period's newest file holding the key, smallest row_pos."""
+    rows = with_keys(sightings).withColumn(period, label)
     best = F.max(F.struct(F.col("snapshot_file"), (-F.col("row_pos")).alias("neg_pos"), *[F.col(c) for c in payload]))
-    agg = rows.groupBy("month", "key").agg(best.alias("r"))
-    return agg.select("month", "key", *[F.col("r." + c).alias(c) for c in payload])
+    agg = rows.groupBy(period, "key").agg(best.alias("r"))
+    return agg.select(period, "key", *[F.col("r." + c).alias(c) for c in payload])
+
+
+def monthly_last_rows(sightings: DataFrame, payload: list[str]) -> DataFrame:
+    return period_last_rows(sightings, payload, "month", month_of(F.col("snap_ts")))
+
+
+def iso_week(ts: Column) -> Column:
+    """``YYYY-Www`` of the ISO week (weeks start on Monday; the year is that of the week's Thursday)."""
+    monday = F.to_date(F.date_trunc("week", ts))
+    year = F.year(F.date_add(monday, 3))
+    return F.format_string("%d-W%02d", year, F.weekofyear(monday))
+
+
+def weekly_skill_trend(sightings: DataFrame) -> DataFrame:
+    """Skill demand per ISO week, each posting counted once per week as last seen that week."""
+    taken = period_last_rows(sightings, ["skills"], "week", iso_week(F.col("snap_ts")))
+    sk = taken.select("week", F.explode(distinct_skill_pieces("skills")).alias("skill_name"))
+    return sk.groupBy("week", "skill_name").agg(F.count(F.lit(1)).alias("job_count"))
 
 
 def monthly_skill_trend(sightings: DataFrame) -> DataFrame:

@@ -110,6 +110,11 @@ def skill_counts_daily(spark, root):
     return ar.skill_counts_daily(_s(spark, root))
 
 
+def weekly_skill_trend(spark, root):
+    """Skill demand per ISO week of the archive, each posting counted once per week."""
+    return ar.weekly_skill_trend(_s(spark, root))
+
+
 def posting_reposts(spark, root):
     """Gaps in which a posting was absent from the snapshots before being listed again."""
     return ar.posting_reposts(_s(spark, root))
@@ -354,3 +359,17 @@ lagged AS (SELECT *, lag(rnk) OVER w AS prev_rnk, lag(ts) OVER w AS prev_ts FROM
 SELECT k AS job_hash, prev_ts AS last_seen, ts AS seen_again, (rnk - prev_rnk - 1)::BIGINT AS missed_snapshots
 FROM lagged WHERE rnk - prev_rnk > 1
 """
+
+WEEKLY_SKILL_TREND_SQL = f"""
+WITH taken AS (
+    SELECT week, k, arg_min_null(skills, row_pos) AS skills FROM (
+        SELECT *, strftime(ts, '%G-W%V') AS week,
+               max(snapshot_file) OVER (PARTITION BY strftime(ts, '%G-W%V'), k) AS newest
+        FROM ({ALL_ROWS_SQL})
+    ) WHERE snapshot_file = newest GROUP BY week, k
+)
+SELECT week, skill_name, count(*)::BIGINT AS job_count FROM (
+    SELECT week, k, unnest({_SKILL_PIECES.format(c='skills')}) AS skill_name
+    FROM taken WHERE skills IS NOT NULL AND skills <> 'N/A'
+) GROUP BY week, skill_name
+"""
