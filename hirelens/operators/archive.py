@@ -369,3 +369,27 @@ def posting_reposts(sightings: DataFrame) -> DataFrame:
         F.col("snap_ts").alias("seen_again"),
         (F.col("rank") - F.col("prev_rank") - 1).cast("bigint").alias("missed_snapshots"),
     )
+
+
+def skill_demand_growth(sightings: DataFrame) -> DataFrame:
+    """Each skill's monthly demand against the previous calendar month.
+
+    ``previous_count`` is the skill's count in the calendar month before (NULL
+    when it had none then); ``change`` treats a missing month as 0. The
+    previous month is found by an equi-join on the shifted month label.
+    """
+    cur = monthly_skill_trend(sightings)
+    month_start = F.to_date(F.concat(F.col("month"), F.lit("-01")))
+    prev = cur.select(
+        F.date_format(F.add_months(month_start, 1), "yyyy-MM").alias("month"),
+        "skill_name",
+        F.col("job_count").alias("previous_count"),
+    )
+    out = cur.join(prev, ["month", "skill_name"], "left")
+    return out.select(
+        "month",
+        "skill_name",
+        "job_count",
+        "previous_count",
+        (F.col("job_count") - F.coalesce("previous_count", F.lit(0))).alias("change"),
+    )

@@ -115,6 +115,11 @@ def weekly_skill_trend(spark, root):
     return ar.weekly_skill_trend(_s(spark, root))
 
 
+def skill_demand_growth(spark, root):
+    """Month-over-month change of each skill's demand, for spotting rising skills."""
+    return ar.skill_demand_growth(_s(spark, root))
+
+
 def posting_reposts(spark, root):
     """Gaps in which a posting was absent from the snapshots before being listed again."""
     return ar.posting_reposts(_s(spark, root))
@@ -373,3 +378,11 @@ SELECT week, skill_name, count(*)::BIGINT AS job_count FROM (
     FROM taken WHERE skills IS NOT NULL AND skills <> 'N/A'
 ) GROUP BY week, skill_name
 """
+
+SKILL_DEMAND_GROWTH_SQL = f"""
+WITH cur AS ({MONTHLY_SKILL_TREND_SQL})
+SELECT c.month, c.skill_name, c.job_count, p.job_count AS previous_count,
+       c.job_count - coalesce(p.job_count, 0) AS change
+FROM cur c LEFT JOIN cur p ON p.skill_name = c.skill_name
+ AND p.month = strftime(strptime(c.month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m')
+"""
