@@ -16,9 +16,10 @@ same result as applying them one at a time:
 
 So a replay of thousands of snapshot files costs one aggregation, one join
 and one write instead of one full state rewrite per file. The per-key
-aggregation is combined map-side, which keeps hot keys cheap; the join of
-state and batch is a full outer join on ``job_hash`` (sort-merge, both sides
-shuffled by key).
+aggregation is combined map-side, which keeps hot keys cheap. Its result and
+the set of new keys are checkpointed once; updates are a left join of the
+state with the per-key summary on ``job_hash`` (the state, when read from a
+bucketed version, needs no shuffle), and inserts number the new keys.
 """
 
 from __future__ import annotations
