@@ -393,3 +393,50 @@ def skill_demand_growth(sightings: DataFrame) -> DataFrame:
         "previous_count",
         (F.col("job_count") - F.coalesce("previous_count", F.lit(0))).alias("change"),
     )
+
+
+def _first_and_last(sightings: DataFrame, payload: list[str]) -> DataFrame:
+    """Per key: ``first_*`` from its first row in file order, ``last_*`` from the first row of its newest file."""
+    rows = with_keys(sightings)
+    first = F.min(F.struct("snapshot_file", "row_pos", "snap_ts", *payload)).alias("a")
+    last = F.max(F.struct("snapshot_file", (-F.col("row_pos")).alias("neg_pos"), "snap_ts", *payload)).alias("z")
+    agg = rows.groupBy("key").agg(first, last)
+    cols = [F.col("key").alias("job_hash"), F.col("a.snap_ts").alias("first_ts"), F.col("z.snap_ts").alias("last_ts")]
+    cols += [F.col(f"a.{c}").alias(f"first_{c}") for c in payload] + [F.col(f"z.{c}").alias(f"last_{c}") for c in payload]
+    return agg.select(*cols)
+
+
+def company_posting_churn(sightings: DataFrame) -> DataFrame:
+    """Per company and month: postings first seen and postings last seen then.
+
+    A posting belongs to the company of its first sighting; months are those
+    of the snapshot times.
+    """
+    ends = _first_and_last(sightings, ["company"])
+    opened = ends.groupBy(F.col("first_company").alias("company"), month_of(F.col("first_ts")).alias("month")).agg(
+        F.count(F.lit(1)).alias("first_seen")
+    )
+    closed = ends.groupBy(F.col("first_company").alias("company"), month_of(F.col("last_ts")).alias("month")).agg(
+        F.count(F.lit(1)).alias("last_seen")
+    )
+    both = opened.join(closed, [opened.company.eqNullSafe(closed.company), opened.month == closed.month], "full_outer")
+    return both.select(
+        F.coalesce(opened.company, closed.company).alias("company"),
+        F.coalesce(opened.month, closed.month).alias("month"),
+        F.coalesce("first_seen", F.lit(0)).alias("first_seen"),
+        F.coalesce("last_seen", F.lit(0)).alias("last_seen"),
+    )
+
+
+def salary_drift(sightings: DataFrame) -> DataFrame:
+    """Per posting: the USD minimum at its first and at its latest sighting, and the change.
+
+    Only postings whose salary text at both ends is in USD and parses to a
+    minimum are listed.
+    """
+    ends = _first_and_last(sightings, ["salary"])
+    lo, hi = min_salary("first_salary"), min_salary("last_salary")
+    usd = F.col("first_salary").contains("USD") & F.col("last_salary").contains("USD")
+    out = ends.where(usd).select("job_hash", lo.alias("first_min"), hi.alias("last_min"))
+    out = out.where(F.col("first_min").isNotNull() & F.col("last_min").isNotNull())
+    return out.withColumn("change", (F.col("last_min") - F.col("first_min")).cast("bigint"))

@@ -120,6 +120,16 @@ def skill_demand_growth(spark, root):
     return ar.skill_demand_growth(_s(spark, root))
 
 
+def company_posting_churn(spark, root):
+    """Per company and month, postings first and last seen: hiring waves."""
+    return ar.company_posting_churn(_s(spark, root))
+
+
+def salary_drift(spark, root):
+    """Whether advertised USD pay moves while a posting stays listed."""
+    return ar.salary_drift(_s(spark, root))
+
+
 def posting_reposts(spark, root):
     """Gaps in which a posting was absent from the snapshots before being listed again."""
     return ar.posting_reposts(_s(spark, root))
@@ -386,3 +396,36 @@ SELECT c.month, c.skill_name, c.job_count, p.job_count AS previous_count,
 FROM cur c LEFT JOIN cur p ON p.skill_name = c.skill_name
  AND p.month = strftime(strptime(c.month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m')
 """
+
+_ENDS = f"""
+SELECT k,
+       arg_min_null(company, (snapshot_file, row_pos)) AS first_company,
+       arg_min_null(salary, (snapshot_file, row_pos)) AS first_salary,
+       arg_min_null(ts, (snapshot_file, row_pos)) AS first_ts
+FROM ({ALL_ROWS_SQL}) GROUP BY k
+"""
+
+_LAST = f"""
+SELECT k, arg_min_null(salary, row_pos) AS last_salary, any_value(ts) AS last_ts FROM (
+    SELECT *, max(snapshot_file) OVER (PARTITION BY k) AS newest FROM ({ALL_ROWS_SQL})
+) WHERE snapshot_file = newest GROUP BY k
+"""
+
+COMPANY_POSTING_CHURN_SQL = f"""
+WITH e AS (SELECT f.k, f.first_company, f.first_ts, l.last_ts FROM ({_ENDS}) f JOIN ({_LAST}) l ON l.k = f.k),
+o AS (SELECT first_company AS company, strftime(first_ts, '%Y-%m') AS month, count(*)::BIGINT AS first_seen FROM e GROUP BY 1, 2),
+c AS (SELECT first_company AS company, strftime(last_ts, '%Y-%m') AS month, count(*)::BIGINT AS last_seen FROM e GROUP BY 1, 2)
+SELECT coalesce(o.company, c.company) AS company, coalesce(o.month, c.month) AS month,
+       coalesce(first_seen, 0)::BIGINT AS first_seen, coalesce(last_seen, 0)::BIGINT AS last_seen
+FROM o FULL OUTER JOIN c ON o.company IS NOT DISTINCT FROM c.company AND o.month = c.month
+"""
+
+_MIN_OF = "try_cast(nullif(regexp_replace(split_part({c}, '-', 1), '[^0-9]', '', 'g'), '') AS INTEGER)"
+
+SALARY_DRIFT_SQL = f"""
+WITH e AS (SELECT f.k, f.first_salary, l.last_salary FROM ({_ENDS}) f JOIN ({_LAST}) l ON l.k = f.k),
+m AS (SELECT k, {_MIN_OF.format(c='first_salary')} AS first_min, {_MIN_OF.format(c='last_salary')} AS last_min
+      FROM e WHERE strpos(first_salary, 'USD') > 0 AND strpos(last_salary, 'USD') > 0)
+SELECT k AS job_hash, first_min, last_min, (last_min - first_min)::BIGINT AS change
+FROM m WHERE first_min IS NOT NULL AND last_min IS NOT NULL
+"""

@@ -48,6 +48,8 @@ CASES = [
     (ar.posting_reposts, ar.POSTING_REPOSTS_SQL),
     (ar.weekly_skill_trend, ar.WEEKLY_SKILL_TREND_SQL),
     (ar.skill_demand_growth, ar.SKILL_DEMAND_GROWTH_SQL),
+    (ar.company_posting_churn, ar.COMPANY_POSTING_CHURN_SQL),
+    (ar.salary_drift, ar.SALARY_DRIFT_SQL),
     (m.salary_by_company_report, m.SALARY_BY_COMPANY_SQL),
     (ar.classify_titles, ar.CLASSIFY_TITLES_SQL),
     (ar.monthly_salary_trend, ar.MONTHLY_SALARY_TREND_SQL),
