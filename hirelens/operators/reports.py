@@ -238,3 +238,20 @@ def salary_by_company(stg_jobs: DataFrame) -> DataFrame:
         rounded_mean("max_salary_estimate").alias("avg_max_salary"),
         F.max("max_salary_estimate").alias("highest_salary"),
     )
+
+
+def skill_pair_lift(stg_jobs: DataFrame) -> DataFrame:
+    """Skill pairs with their lift: jobs listing both, against what independent demand predicts.
+
+    ``lift = job_count * n_jobs / (jobs_a * jobs_b)``, with ``n_jobs`` all
+    warehouse jobs; above 1 the skills go together more often than chance.
+    The per-skill counts are one row per skill, joined to the pairs twice.
+    """
+    n_jobs = stg_jobs.agg(F.count(F.lit(1))).first()[0]
+    pairs = skill_pairs(stg_jobs)
+    demand = skill_demand(stg_jobs)
+    a = demand.select(F.col("skill_name").alias("skill_a"), F.col("job_count").alias("jobs_a"))
+    b = demand.select(F.col("skill_name").alias("skill_b"), F.col("job_count").alias("jobs_b"))
+    out = pairs.join(a, "skill_a").join(b, "skill_b")
+    lift = F.col("job_count").cast("double") * F.lit(float(n_jobs)) / (F.col("jobs_a") * F.col("jobs_b"))
+    return out.select("skill_a", "skill_b", "job_count", "jobs_a", "jobs_b", lift.alias("lift"))

@@ -110,6 +110,11 @@ def salary_quantiles_by_role_report(spark: SparkSession, root: str) -> DataFrame
     return rep.salary_quantiles_by_role(categorized(spark, root, keep_usd=True))
 
 
+def skill_pair_lift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Skill pairs listed together more (lift above 1) or less often than chance."""
+    return rep.skill_pair_lift(staged(spark, root))
+
+
 def salary_by_company_report(spark: SparkSession, root: str) -> DataFrame:
     """USD pay bands per company, for comparing employers."""
     return rep.salary_by_company(staged(spark, root))
@@ -296,3 +301,10 @@ SELECT company_name, count(*)::BIGINT AS n_jobs, {rounded_mean_sql('min_salary_e
        {rounded_mean_sql('max_salary_estimate')} AS avg_max_salary, max(max_salary_estimate) AS highest_salary
 FROM ({STG_JOBS_SQL}) WHERE is_usd AND min_salary_estimate IS NOT NULL GROUP BY company_name
 """
+
+SKILL_PAIR_LIFT_SQL = f"""
+WITH p AS ({SKILL_PAIRS_SQL}), d AS ({SKILL_DEMAND_SQL}), n AS (SELECT count(*) AS n FROM raw_jobs)
+SELECT p.skill_a, p.skill_b, p.job_count, a.job_count AS jobs_a, b.job_count AS jobs_b,
+       p.job_count::DOUBLE * (SELECT n FROM n) / (a.job_count * b.job_count) AS lift
+FROM p JOIN d a ON a.skill_name = p.skill_a JOIN d b ON b.skill_name = p.skill_b
+"""

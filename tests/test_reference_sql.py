@@ -51,6 +51,7 @@ CASES = [
     (ar.company_posting_churn, ar.COMPANY_POSTING_CHURN_SQL),
     (ar.salary_drift, ar.SALARY_DRIFT_SQL),
     (m.salary_by_company_report, m.SALARY_BY_COMPANY_SQL),
+    (m.skill_pair_lift_report, m.SKILL_PAIR_LIFT_SQL),
     (ar.classify_titles, ar.CLASSIFY_TITLES_SQL),
     (ar.monthly_salary_trend, ar.MONTHLY_SALARY_TREND_SQL),
     (ar.skill_name_variants, ar.SKILL_NAME_VARIANTS_SQL),
