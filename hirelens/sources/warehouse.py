@@ -148,9 +148,20 @@ class VersionedTable:
         return df.join(done.withColumnRenamed("name", col), col, "left_anti")
 
 
+BUCKETED_STATE_KEY = "spark.hirelens.bucketedState"
+
+
 def state_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The warehouse state table: versions bucketed by ``job_hash``."""
-    return VersionedTable(spark, root, bucket_by="job_hash")
+    """The warehouse state table: versions bucketed by ``job_hash``.
+
+    Bucketed reads go through catalog tables (external, named
+    ``hirelens_<hash>`` in the current database). Where the catalog is a
+    shared metastore and such entries are unwanted, set
+    ``spark.hirelens.bucketedState=false``: versions are then plain Parquet
+    and each load shuffles the state for its join.
+    """
+    bucketed = str(spark.conf.get(BUCKETED_STATE_KEY, "true")).lower() != "false"
+    return VersionedTable(spark, root, bucket_by="job_hash" if bucketed else None)
 
 
 def materialize(df: DataFrame, name: str, kind: str, root: str | None = None) -> DataFrame:

@@ -45,3 +45,17 @@ def test_command_line_lists_and_runs(spark, folder, capsys):
     assert {"salary_by_role_level_report", "sightings_replay", "daily_refresh"} <= set(jobs())
     assert main(["top_skills_report", data_dir("sf0.001"), "--out", folder + "/top", "--format", "json"]) == 0
     assert spark.read.json(folder + "/top").count() == 20
+
+
+def test_state_versions_without_buckets(spark, folder):
+    from hirelens.sources.warehouse import BUCKETED_STATE_KEY, state_table
+
+    spark.conf.set(BUCKETED_STATE_KEY, "false")
+    try:
+        t = state_table(spark, folder)
+        assert t.bucket_by is None
+        t.commit(spark.createDataFrame([(1, "a")], "id long, job_hash string"))
+        assert t.read().count() == 1
+    finally:
+        spark.conf.unset(BUCKETED_STATE_KEY)
+    assert state_table(spark, folder + "/b").bucket_by == "job_hash"
