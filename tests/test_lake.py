@@ -120,3 +120,20 @@ def test_snapshot_writer_round_trip_property(spark, folder):
     write_snapshots(spark, spark.createDataFrame(rows, schema).repartition(5), folder + "/lake", folder + "/staging")
     back = [tuple(r) for r in read_snapshot(spark, folder + "/lake/raw/jobs_20260303_000000.csv").collect()]
     assert back == [r[3:] for r in rows]
+
+
+def test_empty_lake_changes_nothing(spark, folder):
+    import datetime as dt
+
+    from hirelens.plans.lake import replay_lake
+    from hirelens.schemas import RAW_JOBS
+
+    os.makedirs(folder + "/lake/replay")
+    # Made-up warehouse row for the test.
+    state = spark.createDataFrame([(1, "a", "T", "C", "S", "K", dt.datetime(2026, 1, 1))], RAW_JOBS)
+    got = replay_lake(spark, state, folder + "/lake", folder + "/out")
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in state.collect()]
+    with open(folder + "/lake/replay/jobs_20260101_000000.csv", "w") as f:
+        f.write("job_hash,job_title,company,salary,skills\n")
+    got = replay_lake(spark, state, folder + "/lake", folder + "/out2")
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in state.collect()]
