@@ -88,8 +88,9 @@ def test_transform_publishes_only_when_checks_pass(spark):
         assert got == want, diff(got, want)
 
 
-def test_approximate_counts_within_bounds(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approximate_counts_within_bounds(spark, sf):
+    root = data_dir(sf)
     con = duck(root)
     exact = {r[0]: r for r in con.execute(ar.APPROX_DISTINCT_POSTINGS_MONTHLY_EXACT_SQL).fetchall()}
     for r in ar.approx_distinct_postings_monthly(spark, root).collect():
@@ -105,8 +106,9 @@ def test_approximate_counts_within_bounds(spark):
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact_sk.items())
 
 
-def test_approximate_quantiles_within_rank_error(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approximate_quantiles_within_rank_error(spark, sf):
+    root = data_dir(sf)
     con = duck(root)
     minima = con.execute(
         f"SELECT job_role, list_sort(list(min_salary_estimate)) FROM ({m.CATEGORIZED_SQL}) "
