@@ -86,3 +86,19 @@ def test_ids_per_load(spark):
     got = {r.job_hash: r.id for r in assign_ids(df, 10, load="first_load").collect()}
     assert got == {"c": 11, "z": 12, "a": 13, "b": 14}
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_replay_ignores_partitioning(spark):
+    from hirelens.plans.replay import replay_summary
+    from hirelens.operators.merge import merge_summary
+    from hirelens.sources import tables
+    from tests.compare import data_dir
+
+    root = data_dir("sf0.01")
+    state = tables.raw_jobs(spark, root)
+    sightings = tables.job_sightings(spark, root)
+    results = []
+    for n in (1, 13):
+        got = merge_summary(state.repartition(n), replay_summary(sightings.repartition(n)))
+        results.append(sorted(map(tuple, got.collect()), key=repr))
+    assert results[0] == results[1]
