@@ -12,6 +12,12 @@ Text inside ``script`` and ``style`` is not markup (the parser reads it as raw
 text) and is not part of any element's text; comments are dropped. End tags
 close the nearest open element of that name, stray end tags are ignored, and
 void elements never hold children.
+
+The lenient builder adds the main recovery rules browsers apply to malformed
+pages: block-level start tags close an open paragraph, a heading cannot hold
+another heading, list items, definition terms, options, table rows and cells
+and links close an open sibling of their kind, and end tags only close
+elements within scope.
 """
 
 from __future__ import annotations

@@ -1,7 +1,8 @@
 """From stored listing pages to posting batches.
 
 ``page_cards`` runs the card parser over each page inside ``mapInPandas``
-(Arrow batches of pages, parsed in the tasks that read them; no shuffle). It
+(Arrow batches of pages, parsed in the tasks that read them; an input in
+fewer partitions than task slots is first spread round-robin). It
 emits one row per card, and one row with ``card_pos`` NULL for a page with no
 cards or a failed fetch, each row carrying the page's card count. Everything
 else is DataFrame work on that output:
