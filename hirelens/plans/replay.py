@@ -123,6 +123,17 @@ def fold_files(spark: SparkSession, table: VersionedTable, base: DataFrame, sigh
     return table.read(v)
 
 
+def state_as_of(base: DataFrame, sightings: DataFrame, snapshot_file: str) -> DataFrame:
+    """The state after loading every snapshot file up to ``snapshot_file`` (binary order).
+
+    This is the per-file version of a fold, recomputed on demand from the
+    base state and the archive with the same one-pass merge, so a version
+    per file is available without storing a full state per file.
+    """
+    upto = sightings.where(F.col("snapshot_file") <= F.lit(snapshot_file))
+    return apply_loads(base, file_loads(upto), ["row_pos"], multi_load=True).select(*STATE_COLUMNS)
+
+
 def merge_audit(spark: SparkSession, root: str) -> DataFrame:
     """How many keys a full archive replay inserts, changes, touches or leaves alone."""
     state = tables.raw_jobs(spark, root)

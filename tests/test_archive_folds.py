@@ -16,7 +16,7 @@ from tests.sequential import apply_load, as_rows, key
 COLS = ["snapshot_file", "row_pos", "job_hash", "job_title", "company", "salary", "skills", "landed_at"]
 
 
-def _reference(root: str, order: str) -> list[tuple]:
+def _reference(root: str, order: str, upto: str | None = None) -> list[tuple]:
     con = duckdb.connect()
     state_rows = con.execute(f"SELECT {', '.join(STATE_COLUMNS)} FROM '{root}/raw_jobs.parquet'").fetchall()
     state = {r[1]: dict(zip(STATE_COLUMNS, r)) for r in state_rows}
@@ -27,7 +27,7 @@ def _reference(root: str, order: str) -> list[tuple]:
         d["job_hash"] = key(d["job_hash"], d["job_title"], d["company"])
         by_file.setdefault(d["snapshot_file"], []).append(d)
     if order == "name":
-        files = sorted(by_file)
+        files = sorted(f for f in by_file if upto is None or f <= upto)
     else:
         files = sorted(by_file, key=lambda f: (min(x["landed_at"] for x in by_file[f]), f))
     for f in files:
@@ -81,3 +81,13 @@ def test_snapshot_stream_survives_restart(spark, folder):
     got = ingest_snapshots(spark, src, tables.raw_jobs(spark, root), table, ck, max_files=11)
     assert _rows(got) == _reference(root, "arrival")
     assert REPLAY_RUN_TS.year == 2026
+
+
+def test_state_as_of_a_file_equals_loading_up_to_it(spark):
+    from hirelens.plans.replay import state_as_of
+
+    root = data_dir("sf0.01")
+    files = sorted(r[0] for r in tables.job_sightings(spark, root).select("snapshot_file").distinct().collect())
+    for f in (files[0], files[len(files) // 2]):
+        got = state_as_of(tables.raw_jobs(spark, root), tables.job_sightings(spark, root), f)
+        assert _rows(got) == _reference(root, "name", upto=f)
