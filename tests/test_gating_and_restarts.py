@@ -75,3 +75,29 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     assert "partial_min" in plan
     first = {r.job_hash: (r.snapshot_file, r.row_pos) for r in out.collect()}
     assert first["hot"] == ("raw/jobs_20260101_000000.csv", 0) and len(first) == 1201
+
+
+def test_replayed_micro_batch_is_not_applied_twice(spark, folder):
+    from hirelens.sources.warehouse import state_table
+    from hirelens.streaming.counts import MergeUpdates
+    from hirelens.streaming.ingest import SnapshotLoads
+
+    root = data_dir("sf0.001")
+    rows = tables.job_sightings(spark, root)
+    one_file = rows.where(F.col("snapshot_file") == rows.agg(F.min("snapshot_file")).first()[0])
+    table = state_table(spark, os.path.join(folder, "state"))
+    loads = SnapshotLoads(table, tables.raw_jobs(spark, root))
+    loads(one_file, 0)
+    before = sorted(map(tuple, table.read().collect()))
+    loads(one_file, 0)
+    assert table.versions() == [1]
+    assert sorted(map(tuple, table.read().collect())) == before
+
+    counts = VersionedTable(spark, os.path.join(folder, "counts"))
+    merge = MergeUpdates(counts, ["k"])
+    updates = spark.createDataFrame([("a", 1)], "k string, n long")
+    merge(updates, 3)
+    merge(spark.createDataFrame([("a", 99)], "k string, n long"), 3)
+    assert [tuple(r) for r in counts.read().collect()] == [("a", 1)]
+    merge(spark.createDataFrame([("a", 2), ("b", 1)], "k string, n long"), 4)
+    assert sorted(tuple(r) for r in counts.read().collect()) == [("a", 2), ("b", 1)]
