@@ -142,6 +142,8 @@ def test_lake_stream_equals_file_by_file(spark, folder):
     got = ingest_lake(spark, os.path.join(folder, "lake"), tables.raw_jobs(spark, root), table,
                       os.path.join(folder, "ck"), os.path.join(folder, "reports"), max_files=5)
     assert _rows(got) == as_rows(state)
+    rejected = {r.file_name for r in spark.read.parquet(os.path.join(folder, "reports", "rejected")).collect()}
+    assert rejected == {name for name, body, _ in files if _lake_rows(body) is None}
 
 
 def test_crawl_stream_restart_mid_crawl(spark, folder):
