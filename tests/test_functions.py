@@ -182,3 +182,42 @@ def test_snapshot_time(spark):
     got = [r[0] for r in df.select(snapshot_time("f")).collect()]
     assert [str(g) if g else None for g in got] == ["2026-01-01 04:49:27", "2025-12-31 23:59:59", None]
     assert df.select(F.lit(1)).count() == 3
+
+
+def _py_part(s, n):
+    if s is None:
+        return None
+    parts = s.split("-")
+    part = parts[n - 1] if len(parts) >= n else ""
+    digits = "".join(ch for ch in part if ch in "0123456789")
+    if not digits or int(digits) > 2147483647:
+        return None
+    return int(digits)
+
+
+def _py_pieces(s):
+    if s is None or s == "N/A":
+        return []
+    return [p.strip(" ") for p in s.split(",") if p.strip(" ") != ""]
+
+
+def test_salary_and_skills_match_their_rules(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789-–,. $USDuk ٣N/A"))
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet=alphabet, max_size=14)), min_size=1, max_size=40)
+
+    @settings(max_examples=8, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        got = df.select(
+            min_salary("s").alias("lo"), max_salary("s").alias("hi"), is_usd("s").alias("u"), skill_pieces("s").alias("p")
+        ).collect()
+        for v, r in zip(values, got):
+            assert (r.lo, r.hi) == (_py_part(v, 1), _py_part(v, 2)), v
+            assert r.u == (v is not None and "USD" in v), v
+            assert r.p == _py_pieces(v), v
+
+    check()
