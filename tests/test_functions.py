@@ -221,3 +221,39 @@ def test_salary_and_skills_match_their_rules(spark):
             assert r.p == _py_pieces(v), v
 
     check()
+
+
+def _py_label(title, rules, rule_set):
+    import re
+
+    default = min((r[1], r[2]) for r in rules if r[0] == rule_set and r[3] is None)[1]
+    if title is None:
+        return default
+    t = title.lower()
+    for rank, label, pattern in sorted((r[1], r[2], r[3]) for r in rules if r[0] == rule_set and r[3] is not None):
+        rx = "^" + ".*".join(re.escape(part) for part in pattern.lower().split("%")) + "$"
+        if re.match(rx, t, re.S):
+            return label
+    return default
+
+
+def test_title_labels_match_the_like_rules(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    sets = rule_sets(spark.createDataFrame(RULES, "rule_set string, rule_rank int, label string, pattern string"))
+    words = st.sampled_from(
+        ["Senior", "JR", "jr.", "Intern", "Thực Tập", "data", "Engineer", "DE", "qa", "QA ", "Lead", "head",
+         "React", "java", "JavaScript", ".NET", "ui", "Designer", "po", "ml", "Big Data", "Sr", " "]
+    )
+    titles = st.lists(st.one_of(st.none(), st.lists(words, max_size=4).map(" ".join)), min_size=1, max_size=30)
+
+    @settings(max_examples=8, deadline=None)
+    @given(titles)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = df.select(sets["level"].label_of("t").alias("lv"), sets["role"].label_of("t").alias("ro")).collect()
+        for v, r in zip(values, got):
+            assert (r.lv, r.ro) == (_py_label(v, RULES, "level"), _py_label(v, RULES, "role")), v
+
+    check()
