@@ -102,9 +102,10 @@ def file_loads(sightings: DataFrame) -> DataFrame:
 def snapshot_fold(spark: SparkSession, root: str) -> DataFrame:
     """Load each snapshot file as its own run, oldest name first; returns the final state.
 
-    The files are applied in one pass and committed as one version whose
-    manifest lists them; files already listed by an earlier version of the
-    same table are skipped, so a rerun changes nothing.
+    The files are applied in one pass and committed as one version that
+    records them in its applied-names table; files recorded by an earlier
+    version of the same table are skipped, so a rerun changes nothing. The
+    state as of any single file is available through ``state_as_of``.
     """
     table = state_table(spark, run_folder(spark, "snapshot_fold"))
     return fold_files(spark, table, tables.raw_jobs(spark, root), tables.job_sightings(spark, root)).select(
@@ -113,6 +114,7 @@ def snapshot_fold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fold_files(spark: SparkSession, table: VersionedTable, base: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Apply the snapshot files of ``sightings`` not yet applied to ``table`` (or ``base`` when empty)."""
     state = table.read() or base
     sightings = table.not_applied(sightings, "files", "snapshot_file")
     files = sightings.select("snapshot_file").distinct()
