@@ -4,8 +4,8 @@
 
 JOB is a job name (``python -m hirelens --list`` prints them), ROOT the folder
 holding the input tables. With ``--out`` the result is written there (the
-write fails if the path exists); otherwise the first ``--show`` rows are
-printed. The Spark session comes from the environment (spark-submit or a
+write fails if the path exists; for CSV, array and struct columns are written
+as JSON text); otherwise the first ``--show`` rows are printed. The Spark session comes from the environment (spark-submit or a
 local default).
 """
 
@@ -53,6 +53,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"hirelens-{a.job}").getOrCreate()
     df = table[a.job](spark, a.root)
+    if a.format == "csv":
+        from pyspark.sql import functions as F
+        from pyspark.sql import types as T
+
+        nested = (T.ArrayType, T.MapType, T.StructType)
+        df = df.select(
+            *[F.to_json(f.name).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name) for f in df.schema.fields]
+        )
     if a.out:
         df.write.mode("errorifexists").format(a.format).option("header", "true").save(a.out)
     else:

@@ -45,6 +45,8 @@ def test_command_line_lists_and_runs(spark, folder, capsys):
     assert {"salary_by_role_level_report", "sightings_replay", "daily_refresh"} <= set(jobs())
     assert main(["top_skills_report", data_dir("sf0.001"), "--out", folder + "/top", "--format", "json"]) == 0
     assert spark.read.json(folder + "/top").count() == 20
+    assert main(["skill_name_variants", data_dir("sf0.001"), "--out", folder + "/v", "--format", "csv"]) == 0
+    assert spark.read.option("header", "true").csv(folder + "/v").columns[2] == "variants"
 
 
 def test_state_versions_without_buckets(spark, folder):
