@@ -18,90 +18,112 @@ def _s(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_keys(spark, root):
+    """Every distinct sighting with its posting key; ``computed`` marks keys derived from title and company."""
     return ar.backfill_keys(_s(spark, root))
 
 
 def verify_stored_keys(spark, root):
+    """Sightings whose stored key differs from the key of their own title and company."""
     return ar.verify_stored_keys(_s(spark, root))
 
 
 def key_collisions(spark, root):
+    """Keys shared by different (title, company) pairs, with how many pairs and rows."""
     return ar.key_collisions(_s(spark, root))
 
 
 def posting_lifespans(spark, root):
+    """Per key: first and last snapshot time, snapshots and distinct sightings holding it."""
     return ar.posting_lifespans(_s(spark, root))
 
 
 def new_postings_per_day(spark, root):
+    """Per snapshot day: snapshot files, active keys and keys seen for the first time."""
     return ar.new_postings_per_day(_s(spark, root))
 
 
 def salary_change_log(spark, root):
+    """Each change of a posting's salary text between consecutive snapshots holding it."""
     return ar.salary_change_log(_s(spark, root))
 
 
 def posting_versions(spark, root):
+    """Slowly changing versions of each posting's (salary, skills) with validity intervals."""
     return ar.posting_versions(_s(spark, root))
 
 
 def snapshot_duplicates(spark, root):
+    """Per snapshot file: distinct positions, distinct keys and rows a keep-first dedup drops."""
     return ar.snapshot_duplicates(_s(spark, root))
 
 
 def snapshot_arrival_lag(spark, root):
+    """Per snapshot file: snapshot time, first landing time, lag in seconds and a late flag."""
     return ar.snapshot_arrival_lag(_s(spark, root))
 
 
 def out_of_order_snapshots(spark, root):
+    """Files that landed after a newer snapshot had landed, with how many such newer files."""
     return ar.out_of_order_snapshots(_s(spark, root))
 
 
 def redelivered_files(spark, root):
+    """Files delivered more than once: copies at one position and extra rows."""
     return ar.redelivered_files(_s(spark, root))
 
 
 def monthly_skill_trend(spark, root):
+    """Skill demand per month, each posting counted once per month as last seen that month."""
     return ar.monthly_skill_trend(_s(spark, root))
 
 
 def monthly_salary_trend(spark, root):
+    """Mean advertised USD minimum per job role and month, each posting as last seen that month."""
     return ar.monthly_salary_trend(_s(spark, root), rule_sets(tables.title_rules(spark, root))[ROLE])
 
 
 def company_activity(spark, root):
+    """Per company as stored: postings, sightings, first and last snapshot time."""
     return ar.company_activity(_s(spark, root))
 
 
 def dedup_keep_first(spark, root):
+    """One row per key: its earliest sighting in file order."""
     return ar.dedup_keep_first(_s(spark, root))
 
 
 def dedup_keep_last(spark, root):
+    """One row per key: its first row within the newest snapshot file holding it."""
     return ar.dedup_keep_last(_s(spark, root))
 
 
 def salary_bounds(spark, root):
+    """Every distinct salary text with its parsed USD flag, minimum, maximum and frequency."""
     return ar.salary_bounds(_s(spark, root))
 
 
 def skill_name_variants(spark, root):
+    """Skill names counted apart only by case or surrounding whitespace."""
     return ar.skill_name_variants(_s(spark, root))
 
 
 def title_key_variants(spark, root):
+    """Postings split over several keys only by case, spacing or Unicode form."""
     return ar.title_key_variants(_s(spark, root))
 
 
 def classify_titles(spark, root):
+    """Every distinct trimmed title with its job level, job role and number of sightings."""
     return ar.classify_titles(_s(spark, root), rule_sets(tables.title_rules(spark, root)))
 
 
 def approx_skill_demand(spark, root):
+    """Approximate distinct postings per skill (HyperLogLog, within a few percent)."""
     return ar.approx_skill_demand(_s(spark, root))
 
 
 def approx_distinct_postings_monthly(spark, root):
+    """Per month: exact sightings and approximate distinct postings."""
     return ar.approx_distinct_postings_monthly(_s(spark, root))
 
 

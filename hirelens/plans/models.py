@@ -37,6 +37,7 @@ def categorize_jobs_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_skills_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per skill piece listed by each warehouse job."""
     return rep.explode_skills(staged(spark, root))
 
 
@@ -51,18 +52,22 @@ def salary_by_role_level_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def jobs_by_role_report(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse jobs per job role."""
     return rep.jobs_by_role(categorized(spark, root))
 
 
 def jobs_by_level_report(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse jobs per job level."""
     return rep.jobs_by_level(categorized(spark, root))
 
 
 def role_level_matrix_report(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse jobs per (job role, job level) that occurs."""
     return rep.role_level_matrix(categorized(spark, root))
 
 
 def top_skills_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most requested skills, ties by name."""
     return rep.top_skills(rep.skill_demand(staged(spark, root)))
 
 
@@ -71,42 +76,52 @@ def _labeled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skill_demand_by_role_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct jobs per (job role, skill)."""
     return rep.skill_demand_by(_labeled(spark, root), "job_role")
 
 
 def skill_demand_by_level_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct jobs per (job level, skill)."""
     return rep.skill_demand_by(_labeled(spark, root), "job_level")
 
 
 def top_skills_per_role_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most requested skills within each job role."""
     return rep.top_skills_per_role(rep.skill_demand_by(_labeled(spark, root), "job_role"))
 
 
 def salary_by_currency_report(spark: SparkSession, root: str) -> DataFrame:
+    """The salary table split by whether the salary text is in USD."""
     return rep.salary_by_currency(categorized(spark, root, keep_usd=True))
 
 
 def salary_parse_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per job role: jobs, jobs with a parsed minimum, a maximum, a USD amount."""
     return rep.salary_parse_coverage(categorized(spark, root, keep_usd=True))
 
 
 def top_hiring_companies_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 companies with the most warehouse jobs."""
     return rep.top_hiring_companies(staged(spark, root))
 
 
 def skills_per_job_histogram_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many skill pieces jobs list, as a histogram."""
     return rep.skills_per_job_histogram(staged(spark, root))
 
 
 def skill_pairs_report(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs per unordered pair of skills listed together."""
     return rep.skill_pairs(staged(spark, root))
 
 
 def salary_histogram_report(spark: SparkSession, root: str) -> DataFrame:
+    """USD minimum salaries in 500-wide bands."""
     return rep.salary_histogram(staged(spark, root))
 
 
 def salary_quantiles_by_role_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact p50 and p90 of the USD minimum per job role."""
     return rep.salary_quantiles_by_role(categorized(spark, root, keep_usd=True))
 
 
@@ -121,6 +136,7 @@ def salary_by_company_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_salary_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50 and p90 of the USD minimum per job role."""
     return rep.approx_salary_quantiles(categorized(spark, root, keep_usd=True))
 
 
