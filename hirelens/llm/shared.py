@@ -62,3 +62,21 @@ def keep_rows(docs: DataFrame, decided: DataFrame) -> DataFrame:
     order = Window.partitionBy("doc_id", text_key()).orderBy(F.lit(0))
     first = repeated.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)
     return docs.join(marks, same(marks), "left_anti").unionByName(first)
+
+
+def running_total(df: DataFrame, by: list[str], order: str, value: str, total: str, block: int = 1024) -> DataFrame:
+    """``df`` with the sum of ``value`` over the earlier rows of the same ``by``, in ``order`` (a long).
+
+    Sums are taken inside blocks of ``order`` and then over the blocks, so no
+    task holds all rows of one key.
+    """
+    key = by or [F.lit(0)]
+    cut = df.withColumn("cut", F.floor(F.col(order) / block))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.sum(value).over(earlier.partitionBy(*by, "cut").orderBy(order)), F.lit(0))
+    cuts = cut.groupBy(*by, "cut").agg(F.sum(value).alias("in_cut"))
+    before = F.coalesce(F.sum("in_cut").over(earlier.partitionBy(*key).orderBy("cut")), F.lit(0))
+    cuts = cuts.select(*by, "cut", before.alias("before"))
+    return cut.withColumn("inside", inside).join(cuts, [*by, "cut"]).withColumn(total, F.col("before") + F.col("inside")).drop(
+        "cut", "before", "inside"
+    )
