@@ -18,6 +18,7 @@ table gives an empty result; columns other than doc_id, text and source are igno
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
@@ -36,7 +37,7 @@ from hirelens.shipping import ship_package
 
 WINDOW = 2048
 END_ID = 1
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 QUEUED_TOKENS = 1_000_000  # tokens a task looks ahead to find the source that is owed most
 ID_BYTES = 4
 
@@ -46,27 +47,33 @@ PIECE_SCHEMA = (
 
 # Unicode white space, as the vocabulary's own splitting rule sees it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# A word before a single final stop or comma, else a run without white space, else white space.
+_CHUNK = re.compile(
+    rf" ?[^{_SPACE}.,]++(?=[.,](?:[{_SPACE}]|\Z))(?<=[^\W_])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ChunkIds(dict):
     """Token ids (little-endian 32-bit) by chunk of text.
 
     The vocabulary never merges across a chunk's borders, so a text's ids are its
-    chunks' ids in a row, and frequent words are tokenized once per task.
+    chunks' ids in a row, and frequent words are tokenized once per task. Control
+    strings inside texts are plain text.
     """
 
     MOST = 300_000
     LONGEST = 64
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # control strings inside texts are plain text
+        with open(path, "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.encode = tiktoken.Encoding("ranks", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = np.array(self.encode(chunk), dtype="<u4").tobytes()
         if len(chunk) <= self.LONGEST:
             if len(self) >= self.MOST:
                 self.clear()
@@ -192,7 +199,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDO
     """One row per piece of a document: where it starts there, and its sequence and offset.
 
     ``tokenizer_file`` is read by every executor; by default it is
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names there.
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names there.
     """
     ship_package(docs.sparkSession)
     end = np.array([end_id], dtype="<u4").tobytes()
