@@ -5,15 +5,15 @@ quoted fields may hold commas and line breaks, records end in LF or CR LF.
 The first record is the header and columns bind by header name: of
 ``job_hash, job_title, company, salary, skills`` a name missing from the
 header gives NULL and other names are ignored. A record with fewer fields
-than the header is padded with NULL; a record with more fields makes the whole
-file unreadable. Blank lines are skipped. A field that is empty or exactly a
+than the header is padded with NULL; a record with more fields, or a quote that
+is never closed, makes the whole file unreadable. Blank lines are skipped. A field that is empty or exactly a
 null token becomes NULL; other text is kept byte for byte.
 """
 
 from __future__ import annotations
 
 import csv
-import io
+import re
 
 POSTING_FIELDS = ("job_hash", "job_title", "company", "salary", "skills")
 
@@ -42,6 +42,9 @@ NULL_TOKENS = frozenset(
 )
 
 
+_LONE_CR = re.compile(r"\r(?!\n)")
+
+
 def _value(v: str | None, null_tokens: frozenset) -> str | None:
     if v is None or v == "" or v in null_tokens:
         return None
@@ -53,9 +56,16 @@ def parse_csv(body: str, null_tokens: frozenset = NULL_TOKENS) -> tuple[list[tup
 
     When ``bad_records`` is positive the file must be skipped whole.
     """
-    if body.startswith("\ufeff"):
-        body = body[1:]
-    reader = csv.reader(io.StringIO(body, newline=""))
+    body = body.removeprefix("\ufeff")
+    # The reader would end records at a lone CR, so a character the file does not hold stands in for it.
+    cr = next(chr(c) for c in range(0xE000, 0x110000) if chr(c) not in body)
+    body = _LONE_CR.sub(cr, body)
+    # An open quote swallows the line added last.
+    csv.field_size_limit(max(csv.field_size_limit(), len(body) + 1))
+    records = list(csv.reader([*(line + "\n" for line in body.split("\n")), cr + cr]))
+    if records.pop() != [cr + cr]:
+        return [], 1
+    reader = ([v.replace(cr, "\r") for v in rec] for rec in records)
     header = None
     for rec in reader:
         if rec:

@@ -29,6 +29,7 @@ from hirelens.sources import fs
 
 MANIFESTS = "_manifests"
 APPLIED = "_applied"
+LAYOUTS = "_layouts"
 
 
 class VersionedTable:
@@ -58,9 +59,18 @@ class VersionedTable:
     def _table_name(self, n: int) -> str:
         return "hirelens_" + hashlib.md5(self._version_path(n).encode("utf-8")).hexdigest()[:20]
 
+    def _layout_path(self, n: int) -> str:
+        return f"{self.root}/{LAYOUTS}/{n:06d}"
+
+    def _buckets_of(self, n: int) -> int | None:
+        """The bucket count version ``n`` was written with; None when it is not known."""
+        path = self._layout_path(n)
+        return int(fs.read_text(self.spark, path)) if fs.exists(self.spark, path) else None
+
     def _read_version(self, n: int) -> DataFrame:
         path = self._version_path(n)
-        if not self.bucket_by:
+        buckets = self._buckets_of(n) if self.bucket_by else None
+        if buckets is None:
             return self.spark.read.parquet(path)
         name = self._table_name(n)
         if not self.spark.catalog.tableExists(name):
@@ -70,7 +80,7 @@ class VersionedTable:
             location = path.replace("'", "\\'")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
             )
         return self.spark.table(name)
 
@@ -98,6 +108,8 @@ class VersionedTable:
         """Write ``df`` as a new, not yet visible version; returns its number."""
         n = self._next_number()
         self._write(df, self._version_path(n))
+        if self.bucket_by:
+            fs.write_text(self.spark, self._layout_path(n), str(self.buckets))
         return n
 
     def read_staged(self, n: int) -> DataFrame:

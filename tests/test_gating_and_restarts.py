@@ -11,6 +11,7 @@ from hirelens.plans.transform import nightly_transform
 from hirelens.schemas import JOB_SIGHTINGS, RAW_JOBS
 from hirelens.sources import tables
 from hirelens.sources.warehouse import VersionedTable
+from hirelens.streaming.counts import RecountDays
 from hirelens.streaming.counts import skill_counts_daily as stream_counts
 from tests.compare import data_dir
 
@@ -79,7 +80,6 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
 
 def test_replayed_micro_batch_is_not_applied_twice(spark, folder):
     from hirelens.sources.warehouse import state_table
-    from hirelens.streaming.counts import MergeUpdates
     from hirelens.streaming.ingest import SnapshotLoads
 
     root = data_dir("sf0.001")
@@ -93,11 +93,42 @@ def test_replayed_micro_batch_is_not_applied_twice(spark, folder):
     assert table.versions() == [1]
     assert sorted(map(tuple, table.read().collect())) == before
 
-    counts = VersionedTable(spark, os.path.join(folder, "counts"))
-    merge = MergeUpdates(counts, ["k"])
-    updates = spark.createDataFrame([("a", 1)], "k string, n long")
-    merge(updates, 3)
-    merge(spark.createDataFrame([("a", 99)], "k string, n long"), 3)
-    assert [tuple(r) for r in counts.read().collect()] == [("a", 1)]
-    merge(spark.createDataFrame([("a", 2), ("b", 1)], "k string, n long"), 4)
-    assert sorted(tuple(r) for r in counts.read().collect()) == [("a", 2), ("b", 1)]
+    other = rows.where(F.col("snapshot_file") == rows.agg(F.max("snapshot_file")).first()[0])
+    loads(other, 0)  # a new checkpoint numbers its batches from 0 again
+    assert table.versions() == [1, 2]
+    assert table.applied_names("files").count() == 2
+
+
+def test_late_and_repeated_rows_count_right(spark, folder):
+    # Made-up counts: day 1 arrives again two months after day 60, once repeated and once new.
+    table = VersionedTable(spark, os.path.join(folder, "counts"))
+    recount = RecountDays(table, ["k"], "n")
+
+    def send(batch, *rows):
+        recount(spark.createDataFrame([(T0.date() + dt.timedelta(d), i, k) for d, i, k in rows], "day date, i int, k string"), batch)
+
+    send(0, (1, 1, "a"), (1, 2, "a"))
+    send(1, (60, 1, "a"))
+    send(2, (1, 2, "a"), (1, 3, "a"), (1, 3, "b"))
+    send(2, (1, 2, "a"), (1, 3, "a"), (1, 3, "b"))
+    send(0, (60, 2, "a"))
+    got = sorted(tuple(r) for r in table.read().collect())
+    day = [T0 + dt.timedelta(d) for d in (1, 60)]
+    assert got == [(day[0], "a", 3), (day[0], "b", 1), (day[1], "a", 2)]
+
+
+def test_state_survives_other_shuffle_partitions(spark, folder):
+    from hirelens.sources.warehouse import state_table
+
+    rows = tables.raw_jobs(spark, data_dir("sf0.01"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        state_table(spark, folder).commit(rows)
+        for partitions in ("4", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            state = state_table(spark, folder).read()
+            assert state.join(rows.select("job_hash"), "job_hash").count() == rows.count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

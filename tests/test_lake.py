@@ -137,3 +137,11 @@ def test_empty_lake_changes_nothing(spark, folder):
         f.write("job_hash,job_title,company,salary,skills\n")
     got = replay_lake(spark, state, folder + "/lake", folder + "/out2")
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in state.collect()]
+
+
+def test_long_fields_lone_cr_and_open_quotes():
+    # Made-up files for the test.
+    long = "x" * 200_000
+    assert parse_csv(f"job_title,company\r\n{long},a\rb\r\n") == ([(None, long, "a\rb", None, None)], 0)
+    assert parse_csv('job_title,company\na,"b\nc,d\n') == ([], 1)
+    assert parse_csv('job_title,company\na,"b\nc"') == ([(None, "a", "b\nc", None, None)], 0)
