@@ -1,12 +1,14 @@
 """Run one job from the command line and write its result.
 
-    python -m hirelens JOB ROOT [--out PATH] [--format parquet|csv|json] [--show N]
+    python -m hirelens JOB ROOT [--out PATH] [--format parquet|csv|json] [--show N] [--warehouse DIR]
 
 JOB is a job name (``python -m hirelens --list`` prints them), ROOT the folder
 holding the input tables. With ``--out`` the result is written there (the
 write fails if the path exists; for CSV, array and struct columns are written
-as JSON text); otherwise the first ``--show`` rows are printed. The Spark session comes from the environment (spark-submit or a
-local default).
+as JSON text); otherwise the first ``--show`` rows are printed. Load and
+transform jobs continue the warehouse in ``--warehouse``; without it each run
+starts from ROOT in a fresh folder. The Spark session comes from the
+environment (spark-submit or a local default).
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def jobs() -> dict:
                 continue
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
                 args = getattr(fn, "__code__", None)
-                if args is not None and args.co_varnames[:2] == ("spark", "root") and args.co_argcount == 2:
+                if args is not None and args.co_varnames[: args.co_argcount] in (("spark", "root"), ("spark", "root", "warehouse")):
                     found[name] = fn
     return found
 
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     p.add_argument("--show", type=int, default=20)
+    p.add_argument("--warehouse")
     p.add_argument("--list", action="store_true")
     a = p.parse_args(argv)
     table = jobs()
@@ -49,10 +52,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if a.job not in table or not a.root:
         p.error(f"unknown job {a.job!r} or missing ROOT; use --list")
+    keeps = "warehouse" in table[a.job].__code__.co_varnames[: table[a.job].__code__.co_argcount]
+    if a.warehouse and not keeps:
+        p.error(f"{a.job} keeps no warehouse")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"hirelens-{a.job}").getOrCreate()
-    df = table[a.job](spark, a.root)
+    df = table[a.job](spark, a.root, a.warehouse) if keeps else table[a.job](spark, a.root)
     if a.format == "csv":
         from pyspark.sql import functions as F
         from pyspark.sql import types as T

@@ -127,6 +127,34 @@ def apply_loads(state: DataFrame, batch: DataFrame, order: list[str], multi_load
     return merge_summary(state, summarize_loads(batch, order, multi_load))
 
 
+def load_changes(state: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
+    """The state rows that each load of ``batch`` inserts or updates, as they stand after it.
+
+    Adds ``load_seq`` and ``superseded``, true where a later load of the batch
+    changes the row again. The rows grow with the batch, not with the state;
+    those not superseded, put in place of the state's rows with the same keys,
+    give what ``apply_loads`` returns.
+    """
+    first = F.min(F.struct(*order, "job_title", "company", "salary", "skills", "run_ts")).alias("f")
+    values = [F.col(f"f.{c}").alias(c) for c in ("job_title", "company", "salary", "skills")]
+    rows = cut(
+        batch.groupBy("job_hash", LOAD).agg(first).select("job_hash", LOAD, *values, F.col("f.run_ts").alias("scraped_at"))
+    )
+    per_key = rows.groupBy("job_hash").agg(
+        F.min(F.struct(LOAD, "job_title", "company")).alias("f"), F.max(LOAD).alias("_last")
+    )
+    known = state.select("id", "job_hash", "job_title", "company").join(per_key.select("job_hash", "_last"), "job_hash")
+    fresh = cut(
+        per_key.join(state.select("job_hash"), "job_hash", "left_anti").select(
+            "job_hash", "_last", F.col(f"f.{LOAD}").alias("first_load"), "f.job_title", "f.company"
+        )
+    )
+    inserted = assign_ids(fresh, max_id(state), load="first_load").drop("first_load")
+    owners = known.unionByName(inserted)
+    changed = owners.join(rows.drop("job_title", "company"), "job_hash")
+    return changed.select(*STATE_COLUMNS, LOAD, (F.col(LOAD) < F.col("_last")).alias("superseded"))
+
+
 def upsert(state: DataFrame, batch: DataFrame, run_ts, order: list[str]) -> DataFrame:
     """One load: ``batch`` rows ranked by ``order`` (first wins), all stamped ``run_ts``."""
     b = batch.withColumn(LOAD, F.lit(0)).withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))

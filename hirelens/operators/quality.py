@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Warehouse column limits in characters (Unicode code points).
@@ -34,10 +34,18 @@ def long_values(state: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
+def _fits(limits: dict[str, int]) -> Column:
+    return reduce(lambda a, b: a & b, [F.coalesce(F.length(c) <= n, F.lit(True)) for c, n in limits.items()])
+
+
 def within_limits(state: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> DataFrame:
     """The rows of ``state`` that fit every limit (NULL always fits)."""
-    ok = reduce(lambda a, b: a & b, [F.coalesce(F.length(c) <= n, F.lit(True)) for c, n in limits.items()])
-    return state.where(ok)
+    return state.where(_fits(limits))
+
+
+def over_limits(state: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> DataFrame:
+    """The rows of ``state`` with a value over its limit."""
+    return state.where(~_fits(limits))
 
 
 def failing_counts(checks: dict[str, DataFrame]) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.times import crawl_time
 from hirelens.operators import extract as ex
-from hirelens.operators.merge import LOAD, apply_loads
+from hirelens.operators.merge import LOAD, load_changes
 from hirelens.schemas import STATE_COLUMNS
 from hirelens.sources import snapshots as snap
 from hirelens.sources import tables
-from hirelens.sources.warehouse import state_table
+from hirelens.sources.warehouse import StateTable, state_table
 from hirelens.workspace import run_folder
 
 
@@ -60,21 +62,37 @@ def crawl_loads(batch: DataFrame) -> DataFrame:
     return batch.withColumns({LOAD: F.col("crawl_id"), "run_ts": crawl_time("crawl_id")})
 
 
-def load_crawls(spark: SparkSession, pages: DataFrame, base: DataFrame, folder: str) -> DataFrame:
+def load_crawls(
+    spark: SparkSession,
+    pages: DataFrame,
+    base: DataFrame,
+    folder: str,
+    table: StateTable | None = None,
+    meta: dict | None = None,
+) -> DataFrame:
     """The scraper's load over stored crawls: archive each crawl, then upsert crawl by crawl.
 
-    Returns the state after the last crawl, committed as a new version of the
-    warehouse table under ``folder``.
+    Continues the warehouse table under ``folder`` (or ``table``), which starts
+    from ``base``. Crawls it has already loaded are skipped. Returns the state
+    after the last crawl; the table's ``as_of("crawls", crawl_id)`` gives the
+    state after each one.
     """
-    batch = written_batches(spark, pages, folder)
-    snapshots = snap.write_snapshots(spark, batch, f"{folder}/lake", f"{folder}/staging")
-    table = state_table(spark, f"{folder}/raw_jobs")
-    new_state = apply_loads(base, crawl_loads(batch), ["page_no", "card_pos"], multi_load=True)
-    v = table.commit(new_state, {"crawls": snapshots.select("crawl_id")})
-    return table.read(v)
-
-
-def crawl_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    folder = run_folder(spark, "crawl_to_warehouse")
+    table = table or state_table(spark, f"{folder}/raw_jobs")
+    state = table.read()
+    state = base if state is None else state
+    pages = table.not_applied(pages, "crawls", "crawl_id")
+    crawls = pages.where("crawl_id is not null").select("crawl_id", F.col("crawl_id").alias(LOAD)).distinct()
+    if crawls.isEmpty():
+        return state
+    run = f"{folder}/runs/{uuid.uuid4().hex}"
+    batch = written_batches(spark, pages, run)
+    snap.write_snapshots(spark, batch, f"{folder}/lake", f"{run}/staging", keep_existing=True)
+    changes = load_changes(state, crawl_loads(batch), ["page_no", "card_pos"])
+    return table.read(table.commit_changes(changes, state, "crawls", crawls, meta))
+
+
+def crawl_to_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load the stored crawls into the lasting ``warehouse`` folder, or into a fresh one."""
+    folder = warehouse or run_folder(spark, "crawl_to_warehouse")
     state = load_crawls(spark, tables.listing_pages(spark, root), tables.raw_jobs(spark, root), folder)
     return state.select(*STATE_COLUMNS)

@@ -21,12 +21,12 @@ from hirelens.functions.keys import backfilled_key
 from hirelens.functions.times import snapshot_time
 from hirelens.operators import quality as q
 from hirelens.operators import reports as rep
-from hirelens.operators.merge import LOAD, apply_loads, cut, merge_outcomes, merge_summary, summarize_loads
+from hirelens.operators.merge import LOAD, apply_loads, cut, load_changes, merge_outcomes, merge_summary, summarize_loads
 from hirelens.operators.staging import categorize_jobs, stage_jobs
 from hirelens.plans.models import rules
 from hirelens.schemas import STATE_COLUMNS
 from hirelens.sources import tables
-from hirelens.sources.warehouse import VersionedTable, state_table
+from hirelens.sources.warehouse import StateTable, VersionedTable, state_table
 from hirelens.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -99,38 +99,36 @@ def file_loads(sightings: DataFrame) -> DataFrame:
     return rows.withColumns({LOAD: F.col("snapshot_file"), "run_ts": snapshot_time("snapshot_file")})
 
 
-def snapshot_fold(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_fold(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load each snapshot file as its own run, oldest name first; returns the final state.
 
-    The files are applied in one pass and committed as one version that
-    records them in its applied-names table; files recorded by an earlier
-    version of the same table are skipped, so a rerun changes nothing. The
-    state as of any single file is available through ``state_as_of``.
+    The files are applied in one pass that stores what each of them changed, so
+    ``as_of("files", name)`` of the table ``raw_jobs`` gives the state after any
+    file. Files that the ``warehouse`` folder has already loaded are skipped, so
+    a rerun changes nothing; without it, the state goes to a fresh folder.
     """
-    table = state_table(spark, run_folder(spark, "snapshot_fold"))
+    table = state_table(spark, f"{warehouse or run_folder(spark, 'snapshot_fold')}/raw_jobs")
     return fold_files(spark, table, tables.raw_jobs(spark, root), tables.job_sightings(spark, root)).select(
         *STATE_COLUMNS
     )
 
 
-def fold_files(spark: SparkSession, table: VersionedTable, base: DataFrame, sightings: DataFrame) -> DataFrame:
+def fold_files(spark: SparkSession, table: StateTable, base: DataFrame, sightings: DataFrame) -> DataFrame:
     """Apply the snapshot files of ``sightings`` not yet applied to ``table`` (or ``base`` when empty)."""
     state = table.read() or base
     sightings = table.not_applied(sightings, "files", "snapshot_file")
-    files = sightings.select("snapshot_file").distinct()
+    files = sightings.select("snapshot_file", F.col("snapshot_file").alias(LOAD)).distinct()
     if files.isEmpty():
         return state
-    new_state = apply_loads(state, file_loads(sightings), ["row_pos"], multi_load=True)
-    v = table.commit(new_state, {"files": files})
-    return table.read(v)
+    changes = load_changes(state, file_loads(sightings), ["row_pos"])
+    return table.read(table.commit_changes(changes, state, "files", files))
 
 
 def state_as_of(base: DataFrame, sightings: DataFrame, snapshot_file: str) -> DataFrame:
     """The state after loading every snapshot file up to ``snapshot_file`` (binary order).
 
-    This is the per-file version of a fold, recomputed on demand from the
-    base state and the archive with the same one-pass merge, so a version
-    per file is available without storing a full state per file.
+    Recomputed from the base state and the archive, for archives that no
+    warehouse table has loaded file by file.
     """
     upto = sightings.where(F.col("snapshot_file") <= F.lit(snapshot_file))
     return apply_loads(base, file_loads(upto), ["row_pos"], multi_load=True).select(*STATE_COLUMNS)
@@ -173,12 +171,16 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_long_values(spark: SparkSession, root: str) -> DataFrame:
-    """Values over the warehouse limits; the state is published without those rows."""
+    """Values over the warehouse limits; the state is published without those rows.
+
+    The rows set aside are kept whole in the table ``quarantined_jobs`` beside it.
+    """
     folder = run_folder(spark, "quarantine_long_values")
     state = cut(replayed_state(spark, root))
     long_rows = q.long_values(state)
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
     v = quarantine.commit(long_rows)
+    state_table(spark, f"{folder}/quarantined_jobs").commit(q.over_limits(state))
     state_table(spark, f"{folder}/raw_jobs").commit(q.within_limits(state))
     return quarantine.read(v)
 

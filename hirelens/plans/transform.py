@@ -5,12 +5,13 @@ tables, runs the four data checks and publishes the facts only when every
 check passes. Facts are first written as unpublished versions, the checks run
 against them, and publishing writes the manifests that make them visible; a
 failed check leaves the previously published tables readable and writes the
-failing rows to a report folder instead.
+failing rows to a report folder of that run instead.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from hirelens.operators.staging import categorize_jobs, stage_jobs
 from hirelens.plans.crawl import load_crawls
 from hirelens.plans.models import rules
 from hirelens.sources import tables
-from hirelens.sources.warehouse import VersionedTable
+from hirelens.sources.warehouse import VersionedTable, state_table
 from hirelens.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -60,21 +61,32 @@ def nightly_transform(spark: SparkSession, state: DataFrame, sets: dict[str, Rul
     else:
         for name, rows in checks.items():
             if failing[name]:
-                rows.write.mode("errorifexists").parquet(f"{folder}/failures/{name.replace(' ', '_')}")
+                report = f"{folder}/failures/{name.replace(' ', '_')}/run={uuid.uuid4().hex}"
+                rows.write.mode("errorifexists").parquet(report)
         log.warning("data checks failed, nothing published: %s", failing)
     return TransformResult(passed, failing, skills_t.read_staged(n_sk), salary_t.read_staged(n_sa))
 
 
-def transform_and_check(spark: SparkSession, root: str) -> DataFrame:
-    """Salary fact rows when all checks pass on raw_jobs; no rows otherwise."""
-    folder = run_folder(spark, "transform_and_check")
-    res = nightly_transform(spark, tables.raw_jobs(spark, root), rules(spark, root), folder)
+def transform_and_check(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Salary fact rows when all checks pass on the warehouse jobs; no rows otherwise.
+
+    Reads the state of the lasting ``warehouse`` folder and publishes there;
+    without one, or before its first load, the jobs are those of ``raw_jobs``.
+    """
+    folder = warehouse or run_folder(spark, "transform_and_check")
+    state = state_table(spark, f"{folder}/raw_jobs").read()
+    state = tables.raw_jobs(spark, root) if state is None else state
+    res = nightly_transform(spark, state, rules(spark, root), folder)
     return res.fct_salary if res.passed else res.fct_salary.limit(0)
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Load the stored crawls, then transform, check and publish; returns fct_skills."""
-    folder = run_folder(spark, "daily_refresh")
+def daily_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load the stored crawls, then transform, check and publish; returns fct_skills.
+
+    With a lasting ``warehouse`` folder a run continues from the last one: it
+    loads only new crawls and replaces the published tables.
+    """
+    folder = warehouse or run_folder(spark, "daily_refresh")
     state = load_crawls(spark, tables.listing_pages(spark, root), tables.raw_jobs(spark, root), folder)
     res = nightly_transform(spark, state, rules(spark, root), folder)
     return res.fct_skills if res.passed else res.fct_skills.limit(0)

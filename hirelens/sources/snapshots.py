@@ -47,11 +47,15 @@ def snapshot_relative_name(stamp: str, folder: str = "raw") -> str:
     return f"{folder}/jobs_{stamp}.csv"
 
 
-def write_snapshots(spark: SparkSession, batch: DataFrame, root: str, staging: str) -> DataFrame:
+def write_snapshots(
+    spark: SparkSession, batch: DataFrame, root: str, staging: str, keep_existing: bool = False
+) -> DataFrame:
     """Write one snapshot per crawl of ``batch`` under ``root``; returns (crawl_id, snapshot_file, n_rows).
 
     ``batch`` holds ``crawl_id``, ``page_no``, ``card_pos`` and the batch
-    columns. ``staging`` is an unused folder for the job's part files.
+    columns. ``staging`` is an unused folder for the job's part files. A
+    snapshot that exists is an error, or stays as it is with
+    ``keep_existing``, which lets an interrupted load run again.
     """
     stamped = batch.withColumn("_stamp", F.date_format(crawl_time("crawl_id"), NAME_TIME_FORMAT))
     ordered = stamped.repartition("_stamp").sortWithinPartitions("_stamp", "page_no", "card_pos")
@@ -66,7 +70,8 @@ def write_snapshots(spark: SparkSession, batch: DataFrame, root: str, staging: s
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for crawl {r.crawl_id}, found {len(parts)}")
         name = snapshot_relative_name(r["_stamp"])
-        fs.rename(spark, f"{part_dir}/{parts[0]}", f"{root}/{name}")
+        if not (keep_existing and fs.exists(spark, f"{root}/{name}")):
+            fs.rename(spark, f"{part_dir}/{parts[0]}", f"{root}/{name}")
         written.append((r.crawl_id, name, int(r.n_rows)))
     return spark.createDataFrame(written, "crawl_id string, snapshot_file string, n_rows bigint")
 

@@ -11,6 +11,10 @@ leaves nothing visible. One writer per table is assumed.
 The manifest records what the version applied (stream batch ids, file or
 crawl names) so incremental loads can skip work they have already done.
 
+The warehouse state (``StateTable``) can also grow by change sets: a version is
+then a full state plus the rows that later loads changed, so a load writes in
+proportion to its batch, and the state after every single load stays readable.
+
 A table may be bucketed by a key (the warehouse state is bucketed by
 ``job_hash``): each version is then written by Spark's bucketed writer, one
 file per bucket, and read back through a catalog table declaring the same
@@ -22,14 +26,23 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from hirelens.operators.merge import LOAD
+from hirelens.schemas import STATE_COLUMNS
 from hirelens.sources import fs
 
 MANIFESTS = "_manifests"
 APPLIED = "_applied"
 LAYOUTS = "_layouts"
+BASES = "_bases"
+CHANGES = "_changes"
+# Change sets a state version may add to its full state before the next load writes a new one.
+MAX_CHANGE_SETS = 16
 
 
 class VersionedTable:
@@ -39,8 +52,9 @@ class VersionedTable:
         self.bucket_by = bucket_by
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.root}/v={n:06d}"
+    @staticmethod
+    def _version_name(n: int) -> str:
+        return f"v={n:06d}"
 
     def versions(self) -> list[int]:
         names = fs.list_names(self.spark, f"{self.root}/{MANIFESTS}")
@@ -56,23 +70,20 @@ class VersionedTable:
             return {}
         return json.loads(fs.read_text(self.spark, f"{self.root}/{MANIFESTS}/{n:06d}.json"))
 
-    def _table_name(self, n: int) -> str:
-        return "hirelens_" + hashlib.md5(self._version_path(n).encode("utf-8")).hexdigest()[:20]
-
-    def _layout_path(self, n: int) -> str:
-        return f"{self.root}/{LAYOUTS}/{n:06d}"
+    def _layout_path(self, name: str) -> str:
+        return f"{self.root}/{LAYOUTS}/{name.removeprefix('v=').removeprefix(BASES + '/')}"
 
-    def _buckets_of(self, n: int) -> int | None:
-        """The bucket count version ``n`` was written with; None when it is not known."""
-        path = self._layout_path(n)
+    def _buckets_of(self, name: str) -> int | None:
+        """The bucket count the folder ``name`` was written with; None when it is not known."""
+        path = self._layout_path(name)
         return int(fs.read_text(self.spark, path)) if fs.exists(self.spark, path) else None
 
-    def _read_version(self, n: int) -> DataFrame:
-        path = self._version_path(n)
-        buckets = self._buckets_of(n) if self.bucket_by else None
+    def _read_folder(self, folder: str) -> DataFrame:
+        path = f"{self.root}/{folder}"
+        buckets = self._buckets_of(folder) if self.bucket_by else None
         if buckets is None:
             return self.spark.read.parquet(path)
-        name = self._table_name(n)
+        name = "hirelens_" + hashlib.md5(path.encode("utf-8")).hexdigest()[:20]
         if not self.spark.catalog.tableExists(name):
             schema = self.spark.read.parquet(path).schema
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -88,9 +99,10 @@ class VersionedTable:
         n = self.latest_version() if n is None else n
         if n is None:
             return None
-        return self._read_version(n)
+        return self._read_folder(self._version_name(n))
 
-    def _write(self, df: DataFrame, path: str) -> None:
+    def _write(self, df: DataFrame, folder: str) -> None:
+        path = f"{self.root}/{folder}"
         if not self.bucket_by:
             df.write.mode("errorifexists").parquet(path)
             return
@@ -99,21 +111,21 @@ class VersionedTable:
         writer = clustered.write.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)
         writer.option("path", path).mode("errorifexists").format("parquet").saveAsTable(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        fs.write_text(self.spark, self._layout_path(folder), str(self.buckets))
 
     def _next_number(self) -> int:
-        written = [int(n[2:]) for n in fs.list_names(self.spark, self.root) if n.startswith("v=")]
+        folders = fs.list_names(self.spark, self.root) + fs.list_names(self.spark, f"{self.root}/{CHANGES}")
+        written = [int(n[2:]) for n in folders if n.startswith("v=")]
         return max(written + self.versions() + [0]) + 1
 
     def stage(self, df: DataFrame) -> int:
         """Write ``df`` as a new, not yet visible version; returns its number."""
         n = self._next_number()
-        self._write(df, self._version_path(n))
-        if self.bucket_by:
-            fs.write_text(self.spark, self._layout_path(n), str(self.buckets))
+        self._write(df, self._version_name(n))
         return n
 
     def read_staged(self, n: int) -> DataFrame:
-        return self._read_version(n)
+        return self._read_folder(self._version_name(n))
 
     def publish(self, n: int, meta: dict | None = None) -> int:
         """Make staged version ``n`` the visible one."""
@@ -128,11 +140,13 @@ class VersionedTable:
         as a small Parquet table per version, so later runs check what was
         already applied with one join instead of reading every manifest.
         """
-        n = self.stage(df)
+        return self._publish_applied(self.stage(df), meta)
+
+    def _publish_applied(self, n: int, meta: dict | None) -> int:
         body = {}
         for field, names in (meta or {}).items():
             if isinstance(names, DataFrame):
-                rows = names.select(names.columns[0]).toDF("name")
+                rows = names.withColumnRenamed(names.columns[0], "name")
             elif isinstance(names, list) and names and all(isinstance(x, str) for x in names):
                 rows = self.spark.createDataFrame([(x,) for x in names], "name string")
             else:
@@ -160,10 +174,74 @@ class VersionedTable:
         return df.join(done.withColumnRenamed("name", col), col, "left_anti")
 
 
+class StateTable(VersionedTable):
+    """The warehouse state, keyed by ``job_hash``.
+
+    ``commit`` writes a full state. ``commit_changes`` writes only the rows its
+    loads changed (see ``operators.merge.load_changes``) and names the full
+    state they add to; ``as_of`` reads the state after any one of those loads.
+    """
+
+    def commit_changes(self, changes: DataFrame, before: DataFrame, field: str, loads: DataFrame, meta: dict | None = None) -> int:
+        """Publish the state after more loads as the next version.
+
+        ``before`` is the state that they started from. ``loads`` lists them as
+        (name, load_seq), load_seq being text, and is recorded under ``field``.
+        """
+        last = self.latest_version()
+        manifest = self.manifest(last)
+        base, sets = manifest.get("base"), manifest.get("change_sets", [])
+        if last is None or len(sets) >= MAX_CHANGE_SETS:
+            base, sets = f"{BASES}/{uuid.uuid4().hex}", []
+            self._write(before.select(*STATE_COLUMNS), base)
+        elif base is None:
+            base = self._version_name(last)
+        n = self._next_number()
+        changes.write.partitionBy("superseded").parquet(f"{self.root}/{CHANGES}/{self._version_name(n)}")
+        return self._publish_applied(n, {**(meta or {}), field: loads, "base": base, "change_sets": [*sets, n]})
+
+    def read(self, n: int | None = None) -> DataFrame | None:
+        n = self.latest_version() if n is None else n
+        manifest = self.manifest(n)
+        if "change_sets" not in manifest:
+            return super().read(n)
+        return self._changed(manifest, ~F.col("superseded"))
+
+    def as_of(self, field: str, name: str) -> DataFrame:
+        """The state right after the load ``name`` recorded under ``field``."""
+        applied = self.spark.read.schema(f"name string, {LOAD} string, v int").parquet(f"{self.root}/{APPLIED}/{field}")
+        load = applied.where((F.col("name") == name) & F.col("v").isin(self.versions())).first()
+        if load is None:
+            raise KeyError(name)
+        manifest = self.manifest(load.v)
+        if "change_sets" not in manifest:
+            return self.read(load.v)
+        earlier = (F.col("v") < load.v) & ~F.col("superseded")
+        return self._changed(manifest, earlier | ((F.col("v") == load.v) & (F.col(LOAD) <= load[LOAD])))
+
+    def _changed(self, manifest: dict, wanted: Column) -> DataFrame:
+        """The full state of ``manifest`` with each key's newest ``wanted`` change in place of its rows.
+
+        A state may hold a key more than once; a load changes all those rows, so all of them are taken.
+        """
+        base = self._read_folder(manifest["base"])
+        schema = T.StructType(
+            [*base.schema.fields, T.StructField(LOAD, T.StringType()), T.StructField("v", T.IntegerType()),
+             T.StructField("superseded", T.BooleanType())]
+        )
+        folder = f"{self.root}/{CHANGES}"
+        paths = [f"{folder}/{self._version_name(v)}" for v in manifest["change_sets"]]
+        changes = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).where(wanted)
+        newest = Window.partitionBy("job_hash").orderBy(F.desc("v"), F.desc(LOAD))
+        changes = changes.withColumn("_age", F.rank().over(newest)).where("_age = 1").select(*base.columns)
+        kept = base.join(changes.select("job_hash"), "job_hash", "left_anti")
+        return kept.select(*base.columns).unionByName(changes)
+
+
 BUCKETED_STATE_KEY = "spark.hirelens.bucketedState"
 
 
-def state_table(spark: SparkSession, root: str) -> VersionedTable:
+def state_table(spark: SparkSession, root: str) -> StateTable:
     """The warehouse state table: versions bucketed by ``job_hash``.
 
     Bucketed reads go through catalog tables (external, named
@@ -173,7 +251,7 @@ def state_table(spark: SparkSession, root: str) -> VersionedTable:
     and each load shuffles the state for its join.
     """
     bucketed = str(spark.conf.get(BUCKETED_STATE_KEY, "true")).lower() != "false"
-    return VersionedTable(spark, root, bucket_by="job_hash" if bucketed else None)
+    return StateTable(spark, root, bucket_by="job_hash" if bucketed else None)
 
 
 def materialize(df: DataFrame, name: str, kind: str, root: str | None = None) -> DataFrame:
