@@ -37,26 +37,27 @@ def with_keys(sightings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_sightings(sightings: DataFrame) -> DataFrame:
-    """One row per (snapshot_file, row_pos); redelivered copies are identical."""
-    return sightings.dropDuplicates(SIGHTING)
+def distinct_sightings(sightings: DataFrame, *cols: str) -> DataFrame:
+    """``cols`` once per (snapshot_file, row_pos); redelivered copies are identical.
+
+    Only these columns are shuffled. They may be columns of ``with_keys``.
+    """
+    return with_keys(sightings).select(*SIGHTING, *cols).distinct()
 
 
 def backfill_keys(sightings: DataFrame) -> DataFrame:
-    k = with_keys(distinct_sightings(sightings))
+    k = distinct_sightings(sightings, "key", "computed")
     return k.select("snapshot_file", "row_pos", F.col("key").alias("job_hash"), "computed")
 
 
 def verify_stored_keys(sightings: DataFrame) -> DataFrame:
-    rows = distinct_sightings(sightings).where(F.col("job_hash").isNotNull())
-    rows = rows.withColumn("computed_hash", job_key("job_title", "company"))
-    return rows.where(F.col("job_hash") != F.col("computed_hash")).select(
-        "snapshot_file", "row_pos", "job_hash", "computed_hash"
-    )
+    rows = sightings.withColumn("computed_hash", job_key("job_title", "company"))
+    wrong = rows.where(F.col("job_hash") != F.col("computed_hash"))
+    return wrong.select(*SIGHTING, "job_hash", "computed_hash").distinct()
 
 
 def key_collisions(sightings: DataFrame) -> DataFrame:
-    rows = with_keys(distinct_sightings(sightings))
+    rows = distinct_sightings(sightings, "key", "job_title", "company")
     pair = F.struct(F.coalesce("job_title", F.lit("N/A")), F.coalesce("company", F.lit("N/A")))
     per_pair = rows.groupBy("key", pair.alias("pair")).agg(F.count(F.lit(1)).alias("n"))
     out = per_pair.groupBy("key").agg(
@@ -66,7 +67,7 @@ def key_collisions(sightings: DataFrame) -> DataFrame:
 
 
 def posting_lifespans(sightings: DataFrame) -> DataFrame:
-    rows = with_keys(distinct_sightings(sightings))
+    rows = distinct_sightings(sightings, "key", "snap_ts")
     per_file = rows.groupBy("key", "snapshot_file").agg(F.first("snap_ts").alias("snap_ts"), F.count(F.lit(1)).alias("n"))
     return per_file.groupBy(F.col("key").alias("job_hash")).agg(
         F.min("snap_ts").alias("first_seen"),
@@ -129,7 +130,7 @@ def posting_versions(sightings: DataFrame) -> DataFrame:
 
 
 def snapshot_duplicates(sightings: DataFrame) -> DataFrame:
-    rows = with_keys(distinct_sightings(sightings))
+    rows = distinct_sightings(sightings, "key")
     per_key = rows.groupBy("snapshot_file", "key").agg(F.count(F.lit(1)).alias("n"))
     out = per_key.groupBy("snapshot_file").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_keys")
@@ -233,7 +234,7 @@ def monthly_salary_trend(sightings: DataFrame, roles: RuleSet) -> DataFrame:
 
 
 def company_activity(sightings: DataFrame) -> DataFrame:
-    rows = with_keys(distinct_sightings(sightings))
+    rows = distinct_sightings(sightings, "key", "company", "snap_ts")
     per_key = rows.groupBy("company", "key").agg(
         F.count(F.lit(1)).alias("n"), F.min("snap_ts").alias("a"), F.max("snap_ts").alias("b")
     )
@@ -271,21 +272,21 @@ def salary_bounds(sightings: DataFrame) -> DataFrame:
 
 
 def skill_name_variants(sightings: DataFrame) -> DataFrame:
-    rows = distinct_sightings(sightings)
-    pieces = rows.select(*SIGHTING, F.explode(distinct_skill_pieces("skills")).alias("piece"))
-    per_piece = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    normed = per_piece.withColumn("normalized_name", F.lower(strip_unicode_space("piece"))).where(
-        F.col("normalized_name") != ""
-    )
-    variants = normed.groupBy("normalized_name").agg(
-        F.count(F.lit(1)).alias("n_variants"), F.array_sort(F.collect_list("piece")).alias("variants")
-    ).where(F.col("n_variants") >= 2)
-    # n_rows counts sightings listing any variant, so a row listing two variants counts once.
-    names = normed.select("piece", "normalized_name").join(variants.select("normalized_name"), "normalized_name")
-    hits = pieces.join(names, "piece").groupBy("normalized_name").agg(
-        F.countDistinct(*SIGHTING).alias("n_rows")
+    """Skill names that differ only in case or outer white space.
+
+    ``n_rows`` counts sightings listing any variant. A sighting listing several
+    counts once, at the first of them, so plain sums give the totals.
+    """
+    rows = distinct_sightings(sightings, "skills").select(distinct_skill_pieces("skills").alias("pieces"))
+    rows = rows.withColumn("names", F.transform("pieces", lambda p: F.lower(strip_unicode_space(p))))
+    listed = rows.select("names", F.posexplode("pieces").alias("pos", "piece"))
+    name = F.element_at("names", F.col("pos") + 1)
+    first = (F.array_position("names", name) == F.col("pos") + 1).cast("bigint")
+    per_piece = listed.groupBy(name.alias("normalized_name"), "piece").agg(F.sum(first).alias("n"))
+    variants = per_piece.where("normalized_name <> ''").groupBy("normalized_name").agg(
+        F.count(F.lit(1)).alias("n_variants"), F.array_sort(F.collect_list("piece")).alias("variants"), F.sum("n").alias("n_rows")
     )
-    return variants.join(hits, "normalized_name").select("normalized_name", "n_variants", "variants", "n_rows")
+    return variants.where("n_variants >= 2")
 
 
 def title_key_variants(sightings: DataFrame) -> DataFrame:
@@ -295,7 +296,7 @@ def title_key_variants(sightings: DataFrame) -> DataFrame:
     Arrow batches, after the rows are reduced.
     """
     ship_package(sightings.sparkSession)
-    rows = with_keys(distinct_sightings(sightings))
+    rows = distinct_sightings(sightings, "key", "job_title", "company")
     per_text = rows.groupBy("job_title", "company", "key").agg(F.count(F.lit(1)).alias("n"))
     normed = per_text.select(
         folded_text(F.coalesce("job_title", F.lit("N/A"))).alias("norm_title"),

@@ -3,7 +3,8 @@
 Both variants are a single ``groupBy(job_hash)`` whose aggregate is the min
 (or max) of a struct that starts with the ordering columns. Spark combines it
 map-side, so a key seen in a third of all rows is reduced in every task before
-the shuffle, and no per-key sort or window is needed.
+the shuffle. Aggregating structs that hold text makes Spark sort each task's rows
+by key, before and after the shuffle; no window over a key's rows is needed.
 """
 
 from __future__ import annotations
