@@ -156,26 +156,14 @@ def skill_pairs(stg_jobs: DataFrame) -> DataFrame:
     Jobs with the same skill set are first counted together (partial
     aggregation), so a set repeated by many postings is expanded into its
     pairs once per task, not once per job. A set of k names gives k(k-1)/2
-    pairs; the pairs are built by array functions inside the JVM.
+    pairs, which are produced one by one and never held as one array.
     """
     sets = stg_jobs.select(F.array_sort(distinct_skill_pieces("raw_skills")).alias("s")).where(F.size("s") >= 2)
     per_set = sets.groupBy("s").agg(F.count(F.lit(1)).alias("n"))
-    pairs = per_set.select(
-        "n",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "s",
-                    lambda a, i: F.transform(
-                        F.slice("s", i + 2, F.size("s")), lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b"))
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    return pairs.groupBy(F.col("p.skill_a").alias("skill_a"), F.col("p.skill_b").alias("skill_b")).agg(
-        F.sum("n").cast("bigint").alias("job_count")
-    )
+    firsts = per_set.select("n", "s", F.posexplode("s").alias("i", "skill_a"))
+    later = F.slice("s", F.col("i") + 2, F.size("s"))
+    pairs = firsts.select("n", "skill_a", F.explode(later).alias("skill_b"))
+    return pairs.groupBy("skill_a", "skill_b").agg(F.sum("n").cast("bigint").alias("job_count"))
 
 
 def salary_histogram(stg_jobs: DataFrame, width: int = 500) -> DataFrame:
