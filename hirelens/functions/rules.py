@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -70,11 +70,17 @@ def like_literal(pattern: str) -> str:
     return pattern.lower().replace("\\", "\\\\").replace("_", "\\_")
 
 
-def rule_sets(rules: DataFrame) -> dict[str, RuleSet]:
-    """Read the rule table into one RuleSet per rule_set."""
+def rule_rows(rules: DataFrame) -> list[Row]:
+    """The distinct rows of the rule table, which must be of a size meant for configuration."""
     rows = rules.select("rule_set", "rule_rank", "label", "pattern").distinct().limit(MAX_RULE_ROWS + 1).collect()
     if len(rows) > MAX_RULE_ROWS:
         raise ValueError(f"title_rules holds more than {MAX_RULE_ROWS} rows; it is meant to be configuration")
+    return rows
+
+
+def rule_sets(rules: DataFrame) -> dict[str, RuleSet]:
+    """Read the rule table into one RuleSet per rule_set."""
+    rows = rule_rows(rules)
     out: dict[str, RuleSet] = {}
     for name in sorted({r.rule_set for r in rows}):
         mine = [r for r in rows if r.rule_set == name]

@@ -19,9 +19,11 @@ from hirelens.functions.skills import distinct_skill_pieces
 from hirelens.functions.text import folded_text, strip_unicode_space, trim_spaces
 from hirelens.functions.times import month_of, snapshot_time
 from hirelens.functions.rules import RuleSet
+from hirelens.operators.components import components
 from hirelens.operators.dedup import PAYLOAD, first_per_key, newest_per_key
 from hirelens.operators.reports import rounded_mean
 from hirelens.shipping import ship_package
+from hirelens.workspace import written
 
 SIGHTING = ["snapshot_file", "row_pos"]
 
@@ -289,8 +291,8 @@ def skill_name_variants(sightings: DataFrame) -> DataFrame:
     return variants.where("n_variants >= 2")
 
 
-def title_key_variants(sightings: DataFrame) -> DataFrame:
-    """Postings split over several keys only by case, spacing or Unicode form.
+def normal_texts(sightings: DataFrame) -> DataFrame:
+    """(norm_title, norm_company, key, n): the normal forms under which each key was seen, with distinct sightings.
 
     Normal forms are computed once per distinct (title, company, key), in
     Arrow batches, after the rows are reduced.
@@ -304,8 +306,12 @@ def title_key_variants(sightings: DataFrame) -> DataFrame:
         "key",
         "n",
     )
-    per_key = normed.groupBy("norm_title", "norm_company", "key").agg(F.sum("n").alias("n"))
-    out = per_key.groupBy("norm_title", "norm_company").agg(
+    return normed.groupBy("norm_title", "norm_company", "key").agg(F.sum("n").alias("n"))
+
+
+def title_key_variants(sightings: DataFrame) -> DataFrame:
+    """Postings split over several keys only by case, spacing or Unicode form."""
+    out = normal_texts(sightings).groupBy("norm_title", "norm_company").agg(
         F.count(F.lit(1)).alias("n_keys"),
         F.array_sort(F.collect_list("key")).alias("keys"),
         F.sum("n").cast("bigint").alias("n_rows"),
@@ -313,6 +319,42 @@ def title_key_variants(sightings: DataFrame) -> DataFrame:
     return out.where(F.col("n_keys") >= 2)
 
 
+def link_posting_keys(sightings: DataFrame) -> DataFrame:
+    """Every key with the smallest key of its posting, and how many keys that posting has.
+
+    Keys seen under the same normal title and company are one posting, and so
+    are keys linked through others. A missing title or company links nothing.
+    """
+    texts = written(normal_texts(sightings).drop("n"), "normal_texts")
+    known = texts.where("norm_title <> 'n/a' AND norm_company <> 'n/a'")
+    text = ["norm_title", "norm_company"]
+    shared = known.groupBy(*text).agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b < last")
+    roots = components(known.join(shared, text).select(F.col("key").alias("a"), "b"))
+    sizes = roots.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("n_keys"))
+    keys = texts.select("key").distinct().join(roots, F.col("key") == F.col("node"), "left")
+    keys = keys.select(F.col("key").alias("job_hash"), F.coalesce("root", "key").alias("posting_key"))
+    return keys.join(sizes.withColumnRenamed("root", "posting_key"), "posting_key", "left").select(
+        "job_hash", "posting_key", F.coalesce("n_keys", F.lit(1)).cast("bigint").alias("n_keys")
+    )
+
+
+def late_overwrites(sightings: DataFrame) -> DataFrame:
+    """Keys whose last landed file is not their newest and left other salary or skills in the warehouse."""
+    files = sightings.groupBy("snapshot_file").agg(F.min("landed_at").alias("landed"))
+    seen = key_file_values(sightings, ["salary", "skills"]).join(files, "snapshot_file")
+    per_key = seen.groupBy(F.col("key").alias("job_hash")).agg(
+        F.max(F.struct("landed", "snapshot_file", "salary", "skills")).alias("held"),
+        F.max(F.struct("snapshot_file", "salary", "skills")).alias("newest"),
+    )
+    same = [F.col(f"held.{c}").eqNullSafe(F.col(f"newest.{c}")) for c in ("salary", "skills")]
+    return per_key.where(~(same[0] & same[1])).select(
+        "job_hash",
+        F.col("held.snapshot_file").alias("held_file"),
+        F.col("newest.snapshot_file").alias("newest_file"),
+        *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("salary", "skills") for side in ("held", "newest")),
+    )
+
+
 def classify_titles(sightings: DataFrame, sets: dict[str, RuleSet]) -> DataFrame:
     counts = sightings.groupBy(trim_spaces("job_title").alias("title")).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.select(

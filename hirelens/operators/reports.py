@@ -10,10 +10,12 @@ shuffle instead of the two of a ``COUNT(DISTINCT)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.rules import like_literal, sql_literal
 from hirelens.functions.skills import distinct_skill_pieces, skill_pieces
+from hirelens.functions.text import trim_spaces
 
 
 def rounded_mean(x: str) -> Column:
@@ -243,3 +245,40 @@ def skill_pair_lift(stg_jobs: DataFrame) -> DataFrame:
     out = pairs.join(a, "skill_a").join(b, "skill_b")
     lift = F.col("job_count").cast("double") * F.lit(float(n_jobs)) / (F.col("jobs_a") * F.col("jobs_b"))
     return out.select("skill_a", "skill_b", "job_count", "jobs_a", "jobs_b", lift.alias("lift"))
+
+
+def title_rule_audit(raw_jobs: DataFrame, rules: list[Row]) -> DataFrame:
+    """What each title pattern contributes: jobs it matches, decides, and alone decides.
+
+    ``rules`` come from ``functions.rules.rule_rows``. Each distinct title is
+    matched once, in one expression over all patterns. A default rule (no
+    pattern) counts the jobs that no pattern of its set matches.
+    """
+    titles = raw_jobs.groupBy(trim_spaces("job_title").alias("title")).agg(F.count(F.lit(1)).alias("n"))
+    fields = "named_struct('rule', {k}, 'rule_set', {s}, 'rank', {r})"
+    tests, defaults = [], []
+    for k, rule in enumerate(rules):
+        name = sql_literal(rule.rule_set)
+        hit = fields.format(k=k, s=name, r=rule.rule_rank)
+        if rule.pattern is None:
+            defaults.append(f"IF(exists(hits, x -> x.rule_set = {name}), NULL, {hit})")
+        else:
+            tests.append(f"IF(lower(title) LIKE {sql_literal(like_literal(rule.pattern))}, {hit}, NULL)")
+    none = "CAST(NULL AS STRUCT<rule: INT, rule_set: STRING, rank: INT>)"
+    matched = titles.withColumn("hits", F.expr(f"array_compact(array({', '.join([none, *tests])}))"))
+    peers = F.filter("hits", lambda x: (x["rule_set"] == F.col("hit.rule_set")) & (x["rank"] <= F.col("hit.rank")))
+    by_pattern = matched.select("n", "hits", F.explode("hits").alias("hit")).select("n", "hit", peers.alias("peers"))
+    decided = ~F.exists("peers", lambda x: x["rank"] < F.col("hit.rank"))
+    by_pattern = by_pattern.select("hit.rule", "n", decided.alias("decided"), (decided & (F.size("peers") == 1)).alias("alone"))
+    by_default = matched.select("n", F.explode(F.expr(f"array_compact(array({', '.join([none, *defaults])}))")).alias("hit"))
+    by_default = by_default.select("hit.rule", "n", F.lit(True).alias("decided"), F.lit(True).alias("alone"))
+    counts = by_pattern.unionByName(by_default).groupBy("rule").agg(
+        F.sum("n").alias("n_matched"),
+        F.sum(F.when(F.col("decided"), F.col("n"))).alias("n_decided"),
+        F.sum(F.when(F.col("alone"), F.col("n"))).alias("n_alone"),
+    )
+    listed = raw_jobs.sparkSession.createDataFrame(
+        [(k, *rule) for k, rule in enumerate(rules)], "rule int, rule_set string, rule_rank int, label string, pattern string"
+    )
+    zero = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_matched", "n_decided", "n_alone")]
+    return listed.join(counts, "rule", "left").select("rule_set", "rule_rank", "label", "pattern", *zero)

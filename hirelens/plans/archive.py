@@ -112,6 +112,16 @@ def title_key_variants(spark, root):
     return ar.title_key_variants(_s(spark, root))
 
 
+def link_posting_keys(spark, root):
+    """Every key with the smallest key of the posting it belongs to, however differently that was written."""
+    return ar.link_posting_keys(_s(spark, root))
+
+
+def late_overwrites(spark, root):
+    """Postings whose salary or skills are out of date because an older snapshot landed after a newer one."""
+    return ar.late_overwrites(_s(spark, root))
+
+
 def classify_titles(spark, root):
     """Every distinct trimmed title with its job level, job role and number of sightings."""
     return ar.classify_titles(_s(spark, root), rule_sets(tables.title_rules(spark, root)))
@@ -447,3 +457,20 @@ m AS (SELECT k, {salary_number_sql('first_salary', 1)} AS first_min, {salary_num
 SELECT k AS job_hash, first_min, last_min, (last_min - first_min)::BIGINT AS change
 FROM m WHERE first_min IS NOT NULL AND last_min IS NOT NULL
 """
+
+LATE_OVERWRITES_SQL = """
+WITH files AS (SELECT snapshot_file, min(landed_at) AS landed FROM job_sightings GROUP BY 1),
+seen AS (
+    SELECT coalesce(job_hash, md5(coalesce(job_title, 'N/A') || '_' || coalesce(company, 'N/A'))) AS k, *
+    FROM job_sightings JOIN files USING (snapshot_file)
+), firsts AS (
+    SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY k, snapshot_file ORDER BY row_pos) = 1
+), held AS (
+    SELECT * FROM firsts QUALIFY row_number() OVER (PARTITION BY k ORDER BY landed DESC, snapshot_file DESC) = 1
+), newest AS (
+    SELECT * FROM firsts QUALIFY row_number() OVER (PARTITION BY k ORDER BY snapshot_file DESC) = 1
+)
+SELECT k, h.snapshot_file, n.snapshot_file, h.salary, n.salary, h.skills, n.skills
+FROM held h JOIN newest n USING (k)
+WHERE h.salary IS DISTINCT FROM n.salary OR h.skills IS DISTINCT FROM n.skills
+"""

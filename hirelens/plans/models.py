@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.functions.rules import rule_sets
+from hirelens.functions.rules import rule_rows, rule_sets
 from hirelens.operators import reports as rep
 from hirelens.operators.staging import categorize_jobs, stage_jobs, with_labels
 from hirelens.sources import tables
@@ -135,6 +135,11 @@ def salary_by_company_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.salary_by_company(staged(spark, root))
 
 
+def title_rule_audit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs that each title pattern matches, decides and alone decides, to find dead or shadowed rules."""
+    return rep.title_rule_audit(tables.raw_jobs(spark, root), rule_rows(tables.title_rules(spark, root)))
+
+
 def approx_salary_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50 and p90 of the USD minimum per job role."""
     return rep.approx_salary_quantiles(categorized(spark, root, keep_usd=True))
@@ -331,3 +336,20 @@ SELECT p.skill_a, p.skill_b, p.job_count, a.job_count AS jobs_a, b.job_count AS
        p.job_count::DOUBLE * (SELECT n FROM n) / (a.job_count * b.job_count) AS lift
 FROM p JOIN d a ON a.skill_name = p.skill_a JOIN d b ON b.skill_name = p.skill_b
 """
+
+_LIKE = "lower(t.title) LIKE replace(replace(lower(r.pattern), '\\', '\\\\'), '_', '\\_') ESCAPE '\\'"
+TITLE_RULE_AUDIT_SQL = f"""
+WITH t AS (SELECT id, trim(job_title, ' ') AS title FROM raw_jobs),
+rules AS (SELECT DISTINCT rule_set, rule_rank, label, pattern FROM title_rules),
+hits AS (SELECT t.id, r.* FROM t JOIN rules r ON r.pattern IS NOT NULL AND {_LIKE}),
+ranked AS (SELECT *, min(rule_rank) OVER (PARTITION BY id, rule_set) = rule_rank AS decided,
+                  count(*) OVER (PARTITION BY id, rule_set, rule_rank) = 1 AS single FROM hits),
+unmatched AS (SELECT s.rule_set, count(*) AS n FROM t, (SELECT DISTINCT rule_set FROM rules) s
+              WHERE NOT EXISTS (SELECT 1 FROM hits h WHERE h.id = t.id AND h.rule_set = s.rule_set) GROUP BY 1)
+SELECT r.rule_set, r.rule_rank, r.label, r.pattern, count(h.id) AS n_matched,
+       count(h.id) FILTER (h.decided) AS n_decided, count(h.id) FILTER (h.decided AND h.single) AS n_alone
+FROM rules r LEFT JOIN ranked h USING (rule_set, rule_rank, label, pattern) WHERE r.pattern IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT r.rule_set, r.rule_rank, r.label, NULL, coalesce(n, 0), coalesce(n, 0), coalesce(n, 0)
+FROM rules r LEFT JOIN unmatched USING (rule_set) WHERE r.pattern IS NULL
+"""

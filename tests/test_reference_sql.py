@@ -56,6 +56,8 @@ CASES = [
     (ar.monthly_salary_trend, ar.MONTHLY_SALARY_TREND_SQL),
     (ar.skill_name_variants, ar.SKILL_NAME_VARIANTS_SQL),
     (ar.title_key_variants, ar.TITLE_KEY_VARIANTS_SQL),
+    (ar.late_overwrites, ar.LATE_OVERWRITES_SQL),
+    (m.title_rule_audit_report, m.TITLE_RULE_AUDIT_SQL),
     (rp.sightings_replay, rp.REPLAYED_STATE_SQL),
     (rp.merge_audit, rp.MERGE_AUDIT_SQL),
     (rp.archive_skill_demand, rp.ARCHIVE_SKILL_DEMAND_SQL),
