@@ -6,8 +6,8 @@ The first record is the header and columns bind by header name: of
 ``job_hash, job_title, company, salary, skills`` a name missing from the
 header gives NULL and other names are ignored. A record with fewer fields
 than the header is padded with NULL; a record with more fields, or a quote that
-is never closed, makes the whole file unreadable. Blank lines are skipped. A field that is empty or exactly a
-null token becomes NULL; other text is kept byte for byte.
+is never closed, makes the whole file unreadable. Blank lines are skipped. A field that is exactly a
+null token, the empty field included, becomes NULL; other text is kept byte for byte.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ import re
 
 POSTING_FIELDS = ("job_hash", "job_title", "company", "salary", "skills")
 
-# Field values read as missing: the empty field and these tokens, compared exactly.
+# Field values read as missing, compared exactly.
 NULL_TOKENS = frozenset(
     [
+        "",
         "#N/A",
         "#N/A N/A",
         "#NA",
@@ -45,10 +46,8 @@ NULL_TOKENS = frozenset(
 _LONE_CR = re.compile(r"\r(?!\n)")
 
 
-def _value(v: str | None, null_tokens: frozenset) -> str | None:
-    if v is None or v == "" or v in null_tokens:
-        return None
-    return v
+def _value(v: str, null_tokens: frozenset) -> str | None:
+    return None if v in null_tokens else v
 
 
 def parse_csv(body: str, null_tokens: frozenset = NULL_TOKENS) -> tuple[list[tuple], int]:

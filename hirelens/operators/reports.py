@@ -214,9 +214,13 @@ REPORT_ORDER = {
 }
 
 
+def report_order(name: str) -> list[Column]:
+    return [F.asc(c) if up else F.desc(c) for c, up in REPORT_ORDER[name]]
+
+
 def ordered_report(fact: DataFrame, name: str) -> DataFrame:
     """A fact table in its reading order (stored order is not kept by Parquet)."""
-    return fact.orderBy(*[F.asc(c) if up else F.desc(c) for c, up in REPORT_ORDER[name]])
+    return fact.orderBy(*report_order(name))
 
 
 def salary_by_company(stg_jobs: DataFrame) -> DataFrame:

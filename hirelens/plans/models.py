@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.rules import rule_rows, rule_sets
+from hirelens.operators import estimates as est
 from hirelens.operators import reports as rep
 from hirelens.operators.staging import categorize_jobs, stage_jobs, with_labels
 from hirelens.sources import tables
+from hirelens.workspace import run_folder, written
 
 
 def staged(spark: SparkSession, root: str) -> DataFrame:
@@ -135,6 +137,21 @@ def salary_by_company_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.salary_by_company(staged(spark, root))
 
 
+def salary_estimates_report(spark: SparkSession, root: str) -> DataFrame:
+    """The minimum USD pay to expect of every job, from comparable jobs.
+
+    The model and its error on jobs that state their pay are kept as tables
+    in the run's folder, ``model`` and ``errors``.
+    """
+    folder = run_folder(spark, "salary_estimates")
+    features = written(est.described(with_labels(staged(spark, root), rules(spark, root))), "salary_features")
+    est.train(features).write.parquet(f"{folder}/model")
+    est.estimate(features, spark.read.parquet(f"{folder}/model")).write.parquet(f"{folder}/estimates")
+    estimates = spark.read.parquet(f"{folder}/estimates")
+    est.median_errors(estimates).write.parquet(f"{folder}/errors")
+    return estimates
+
+
 def title_rule_audit_report(spark: SparkSession, root: str) -> DataFrame:
     """Jobs that each title pattern matches, decides and alone decides, to find dead or shadowed rules."""
     return rep.title_rule_audit(tables.raw_jobs(spark, root), rule_rows(tables.title_rules(spark, root)))

@@ -3,31 +3,41 @@
 The transform stages and classifies the warehouse jobs, rebuilds both fact
 tables, runs the four data checks and publishes the facts only when every
 check passes. Facts are first written as unpublished versions, the checks run
-against them, and publishing writes the manifests that make them visible; a
+against them, and publishing writes the one manifest that makes both visible; a
 failed check leaves the previously published tables readable and writes the
 failing rows to a report folder of that run instead.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.functions.rules import RuleSet
+from hirelens.functions.times import crawl_time
 from hirelens.operators import quality as q
 from hirelens.operators import reports as rep
+from hirelens.operators.merge import LOAD
 from hirelens.operators.staging import categorize_jobs, stage_jobs
 from hirelens.plans.crawl import load_crawls
-from hirelens.plans.models import rules
-from hirelens.sources import tables
-from hirelens.sources.warehouse import VersionedTable, state_table
+from hirelens.plans.models import rules, salary_by_role_level_report, skill_demand_report
+from hirelens.sources import fs, tables
+from hirelens.sources.exports import export_reports as write_exports
+from hirelens.sources.warehouse import TableSet, state_table
 from hirelens.workspace import run_folder
 
 log = logging.getLogger(__name__)
 
+FACTS = "facts"
+RUN_LOG = (
+    "run_date date, n_crawls bigint, inserted bigint, updated bigint, n_jobs bigint, n_skills bigint, published boolean"
+)
+
 
 @dataclass
 class TransformResult:
@@ -42,11 +52,9 @@ def nightly_transform(spark: SparkSession, state: DataFrame, sets: dict[str, Rul
     cat = categorize_jobs(stg, sets)
     stg.createOrReplaceTempView("stg_jobs")
     cat.createOrReplaceTempView("int_jobs_categorized")
-    skills_t = VersionedTable(spark, f"{folder}/fct_skills")
-    salary_t = VersionedTable(spark, f"{folder}/fct_salary_by_role_level")
-    n_sk = skills_t.stage(rep.skill_demand(stg))
-    n_sa = salary_t.stage(rep.salary_by_role_level(cat))
-    fct_skills = skills_t.read_staged(n_sk)
+    facts = TableSet(spark, f"{folder}/{FACTS}")
+    n = facts.stage_all({"fct_skills": rep.skill_demand(stg), "fct_salary_by_role_level": rep.salary_by_role_level(cat)})
+    fct_skills = facts.table("fct_skills", n)
     checks = {
         "stg_jobs.job_hash unique": q.check_unique(stg, "job_hash"),
         "stg_jobs.job_hash not_null": q.check_not_null(stg, "job_hash", "stg_jobs.job_hash"),
@@ -56,15 +64,14 @@ def nightly_transform(spark: SparkSession, state: DataFrame, sets: dict[str, Rul
     failing = {r.check: int(r.failing) for r in q.failing_counts(checks).collect()}
     passed = all(v == 0 for v in failing.values())
     if passed:
-        skills_t.publish(n_sk)
-        salary_t.publish(n_sa)
+        facts.publish(n)
     else:
         for name, rows in checks.items():
             if failing[name]:
                 report = f"{folder}/failures/{name.replace(' ', '_')}/run={uuid.uuid4().hex}"
                 rows.write.mode("errorifexists").parquet(report)
         log.warning("data checks failed, nothing published: %s", failing)
-    return TransformResult(passed, failing, skills_t.read_staged(n_sk), salary_t.read_staged(n_sa))
+    return TransformResult(passed, failing, fct_skills, facts.table("fct_salary_by_role_level", n))
 
 
 def transform_and_check(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -90,3 +97,55 @@ def daily_refresh(spark: SparkSession, root: str, warehouse: str | None = None)
     state = load_crawls(spark, tables.listing_pages(spark, root), tables.raw_jobs(spark, root), folder)
     res = nightly_transform(spark, state, rules(spark, root), folder)
     return res.fct_skills if res.passed else res.fct_skills.limit(0)
+
+
+def lasting_warehouse_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """One daily run per date that has crawls, each continuing the warehouse; returns the log of all runs.
+
+    Dates already logged in the ``warehouse`` folder are not run again. A run
+    that stopped between loading and logging is finished from what it loaded.
+    """
+    folder = warehouse or run_folder(spark, "lasting_warehouse_runs")
+    pages = tables.listing_pages(spark, root).withColumn("run_date", F.to_date(crawl_time("crawl_id")))
+    base, sets = tables.raw_jobs(spark, root), rules(spark, root)
+    logged = set(fs.list_names(spark, f"{folder}/run_log"))
+    for (day,) in pages.select("run_date").distinct().where("run_date IS NOT NULL").orderBy("run_date").collect():
+        if f"{day}.json" in logged:
+            continue
+        state = load_crawls(spark, pages.where(F.col("run_date") == day).drop("run_date"), base, folder, meta={"run_date": str(day)})
+        result = nightly_transform(spark, state, sets, folder)
+        counts = {
+            **_loaded(spark, folder, base, str(day)), "n_jobs": state.count(), "n_skills": result.fct_skills.count(),
+            "published": result.passed,
+        }
+        fs.write_text(spark, f"{folder}/run_log/{day}.json", json.dumps({"run_date": str(day), **counts}))
+    if not fs.exists(spark, f"{folder}/run_log"):
+        return spark.createDataFrame([], RUN_LOG)
+    return spark.read.schema(RUN_LOG).json(f"{folder}/run_log")
+
+
+def _loaded(spark: SparkSession, folder: str, base: DataFrame, day: str) -> dict[str, int]:
+    """What the run of ``day`` loaded: crawls with cards, and keys new to and known by the state before it."""
+    table = state_table(spark, f"{folder}/raw_jobs")
+    before = base
+    for n in table.versions():
+        if table.manifest(n).get("run_date") == day:
+            changes = table.changes(n)
+            keys = changes.select("job_hash").distinct()
+            new = keys.join(before, "job_hash", "left_anti").count()
+            return {"n_crawls": changes.select(LOAD).distinct().count(), "inserted": new, "updated": keys.count() - new}
+        before = table.read(n)
+    return {"n_crawls": 0, "inserted": 0, "updated": 0}
+
+
+def export_reports(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Export the skill and salary reports of the warehouse jobs as CSV files in reading order.
+
+    The files are under ``exports`` in the lasting ``warehouse`` folder, where
+    each export has a new number, or in a fresh folder.
+    """
+    facts = {
+        "fct_skills": skill_demand_report(spark, root),
+        "fct_salary_by_role_level": salary_by_role_level_report(spark, root),
+    }
+    return write_exports(spark, facts, f"{warehouse or run_folder(spark, 'export_reports')}/exports")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelens.functions.csv_records import POSTING_FIELDS, parse_csv
+from hirelens.functions.csv_records import NULL_TOKENS, POSTING_FIELDS, parse_csv
 from hirelens.functions.keys import backfilled_key
 from hirelens.operators.spread import spread
 from hirelens.shipping import ship_package
@@ -40,17 +40,23 @@ PARSED = T.StructType(
 NAMES = [f.name for f in PARSED.fields]
 
 
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for files in batches:
-        out: list[tuple] = []
-        for name, body in files.itertuples(index=False, name=None):
-            records, bad = parse_csv(body or "")
-            if bad or not records:
-                out.append((name, None, None, None, None, None, None, bad))
-                continue
-            for pos, rec in enumerate(records):
-                out.append((name, pos, *rec, 0))
-        yield pd.DataFrame.from_records(out, columns=NAMES).astype({"row_pos": "Int32", "bad_records": "int32"})
+def parse_files(files: DataFrame, null_tokens: frozenset = NULL_TOKENS) -> LakeRead:
+    """Parse CSV files given as (file_name, body) rows; fields equal to a null token become NULL."""
+    ship_package(files.sparkSession)
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            out: list[tuple] = []
+            for name, body in rows.itertuples(index=False, name=None):
+                records, bad = parse_csv(body or "", null_tokens)
+                if bad or not records:
+                    out.append((name, None, None, None, None, None, None, bad))
+                    continue
+                for pos, rec in enumerate(records):
+                    out.append((name, pos, *rec, 0))
+            yield pd.DataFrame.from_records(out, columns=NAMES).astype({"row_pos": "Int32", "bad_records": "int32"})
+
+    return LakeRead(spread(files.select("file_name", "body")).mapInPandas(parse, PARSED))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -85,12 +91,12 @@ class LakeRead:
         )
 
 
-def read_lake(spark: SparkSession, folder: str) -> LakeRead:
+def read_lake(spark: SparkSession, folder: str, null_tokens: frozenset = NULL_TOKENS) -> LakeRead:
     """Parse every ``*.csv`` file under ``folder`` (recursively).
 
-    ``file_name`` is the path relative to ``folder``.
+    ``file_name`` is the path relative to ``folder``. Without ``null_tokens``
+    (an empty set) every field stays text.
     """
-    ship_package(spark)
     prefix = qualified(spark, folder) + "/"
     raw = (
         spark.read.format("text")
@@ -106,5 +112,5 @@ def read_lake(spark: SparkSession, folder: str) -> LakeRead:
         .alias("file_name"),
         "body",
     )
-    return LakeRead(spread(named).mapInPandas(_parse_files, PARSED))
+    return parse_files(named, null_tokens)
 

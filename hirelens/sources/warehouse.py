@@ -174,6 +174,22 @@ class VersionedTable:
         return df.join(done.withColumnRenamed("name", col), col, "left_anti")
 
 
+class TableSet(VersionedTable):
+    """Tables that are published together: a version holds one folder per table, under one manifest."""
+
+    def stage_all(self, tables: dict[str, DataFrame]) -> int:
+        """Write ``tables`` as a new, not yet visible version; returns its number."""
+        n = self._next_number()
+        for name, df in tables.items():
+            self._write(df, f"{self._version_name(n)}/{name}")
+        return n
+
+    def table(self, name: str, n: int | None = None) -> DataFrame | None:
+        """The table ``name`` of version ``n``, or of the newest published one."""
+        n = self.latest_version() if n is None else n
+        return None if n is None else self._read_folder(f"{self._version_name(n)}/{name}")
+
+
 class StateTable(VersionedTable):
     """The warehouse state, keyed by ``job_hash``.
 
@@ -207,6 +223,11 @@ class StateTable(VersionedTable):
             return super().read(n)
         return self._changed(manifest, ~F.col("superseded"))
 
+    def changes(self, n: int) -> DataFrame:
+        """(job_hash, load_seq) of the rows that the loads of version ``n`` changed."""
+        path = f"{self.root}/{CHANGES}/{self._version_name(n)}"
+        return self.spark.read.schema(f"job_hash string, {LOAD} string").parquet(path)
+
     def as_of(self, field: str, name: str) -> DataFrame:
         """The state right after the load ``name`` recorded under ``field``."""
         applied = self.spark.read.schema(f"name string, {LOAD} string, v int").parquet(f"{self.root}/{APPLIED}/{field}")

@@ -10,7 +10,7 @@ from hirelens.operators.archive import dedup_keep_first, skill_counts_daily
 from hirelens.plans.transform import nightly_transform
 from hirelens.schemas import JOB_SIGHTINGS, RAW_JOBS
 from hirelens.sources import tables
-from hirelens.sources.warehouse import VersionedTable
+from hirelens.sources.warehouse import TableSet, VersionedTable
 from hirelens.streaming.counts import RecountDays
 from hirelens.streaming.counts import skill_counts_daily as stream_counts
 from tests.compare import data_dir
@@ -31,9 +31,9 @@ def test_failed_check_publishes_nothing(spark, folder):
     second = nightly_transform(spark, bad, sets, folder)
     assert not second.passed
     assert second.failing["stg_jobs.job_hash unique"] == 1 and second.failing["stg_jobs.title not_null"] == 1
-    published = VersionedTable(spark, f"{folder}/fct_salary_by_role_level")
+    published = TableSet(spark, f"{folder}/facts")
     assert published.versions() == [1]
-    assert [tuple(r) for r in published.read().collect()] == [tuple(r) for r in first.fct_salary.collect()]
+    assert [tuple(r) for r in published.table("fct_salary_by_role_level").collect()] == [tuple(r) for r in first.fct_salary.collect()]
     assert os.path.isdir(f"{folder}/failures/stg_jobs.job_hash_unique")
 
 

@@ -73,7 +73,7 @@ def test_daily_refresh_continues_its_warehouse(spark, folder):
     again = transform.daily_refresh(spark, root, folder)
     state = state_table(spark, f"{folder}/raw_jobs")
     assert state.versions() == ([1, 2] if pages.select("crawl_id").distinct().count() > 1 else [1])
-    assert VersionedTable(spark, f"{folder}/fct_skills").versions() == [1, 2]
+    assert VersionedTable(spark, f"{folder}/facts").versions() == [1, 2]
     want = sorted(map(tuple, transform.daily_refresh(spark, root).collect()))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect())) == want
 
