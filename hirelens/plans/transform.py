@@ -139,13 +139,20 @@ def _loaded(spark: SparkSession, folder: str, base: DataFrame, day: str) -> dict
 
 
 def export_reports(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Export the skill and salary reports of the warehouse jobs as CSV files in reading order.
+    """Export the skill and salary reports as CSV files in reading order.
 
-    The files are under ``exports`` in the lasting ``warehouse`` folder, where
-    each export has a new number, or in a fresh folder.
+    Exports what the lasting ``warehouse`` folder published last, into its
+    ``exports``, where each export has a new number. Without one, or before it
+    published anything, the reports are those of ``raw_jobs``.
     """
-    facts = {
-        "fct_skills": skill_demand_report(spark, root),
-        "fct_salary_by_role_level": salary_by_role_level_report(spark, root),
-    }
-    return write_exports(spark, facts, f"{warehouse or run_folder(spark, 'export_reports')}/exports")
+    folder = warehouse or run_folder(spark, "export_reports")
+    published = TableSet(spark, f"{folder}/{FACTS}")
+    n = published.latest_version()
+    if n is None:
+        facts = {
+            "fct_skills": skill_demand_report(spark, root),
+            "fct_salary_by_role_level": salary_by_role_level_report(spark, root),
+        }
+    else:
+        facts = {name: published.table(name, n) for name in ("fct_skills", "fct_salary_by_role_level")}
+    return write_exports(spark, facts, f"{folder}/exports")

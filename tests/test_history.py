@@ -74,3 +74,10 @@ def test_exported_files_read_back(spark, folder):
         assert [n for n, _ in mine] == list(range(1, len(rows) + 1))
         with open(path, newline="", encoding="utf-8") as f:
             assert f.read() == "".join(r + "\n" for r in [",".join(read[0]), *(r for _, r in mine)])
+
+
+def test_exports_follow_the_published_reports(spark, folder):
+    root = data_dir("sf0.001")
+    published = transform.daily_refresh(spark, root, folder)
+    lines = transform.export_reports(spark, root, folder).where("report = 'fct_skills'")
+    assert published.count() == lines.count() != skill_demand_report(spark, root).count()
