@@ -51,3 +51,12 @@ def test_archive_links_match_union_find(spark, sf):
     rows = [tuple(r) for r in with_keys(sightings).select("key", "job_title", "company").distinct().collect()]
     got = [tuple(r) for r in link_posting_keys(sightings).collect()]
     assert len(got) == len(set(got)) and set(got) == _linked(rows)
+
+
+def test_late_overwrites_in_a_large_archive(spark):
+    from hirelens.plans import archive
+    from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+
+    root = data_dir("sf0.1")  # smaller archives hold none
+    got, want = rows_of_spark(archive.late_overwrites(spark, root)), rows_of_duck(duck(root), archive.LATE_OVERWRITES_SQL)
+    assert want and got == want, diff(got, want)
