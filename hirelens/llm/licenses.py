@@ -11,6 +11,9 @@ table gives an empty result, and columns other than doc_id and text are ignored.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +36,10 @@ MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPEC
 DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-# Licence id and a known text: whole licences and the notices that stand for them.
-KNOWN = [
-    ("MIT", MIT),
-    ("MIT", "MIT License " + MIT),
-    ("MIT", "The MIT License (MIT) " + MIT),
+# Licence id and a notice that stands for it.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("ISC", ISC),
-    ("ISC", "ISC License " + ISC),
     ("ISC", "Licensed under the ISC License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
@@ -53,17 +51,36 @@ KNOWN = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+# Titles that may stand above a licence whose own wording has none.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License"],
+    "Zlib": ["zlib License", "The zlib License"],
+}
+
+# What follows a licence's last clause: how to apply it to one's own work.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # Spellings that mean the same in a licence.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement", "http": "https"}
+SPELLINGS = {
+    "licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement", "http": "https",
+    "copyright (?:holders|owners?)|regents": "copyright holder",
+    "neither the name of .{1,100}? nor the names of its contributors": "neither the name nor the names of its contributors",
+}
 
 _COPYRIGHT = r"(?m)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*$|^[ \t]*all rights reserved\.?[ \t]*$"
 
+# Words that nearly every licence text holds; lines without them are looked up only if a known text has none either.
+_HINTS = r"(?i)licen[sc]e|permission|redistribut"
+
 
 def canonical(text: Column) -> Column:
     out = F.regexp_replace(F.lower(text), _COPYRIGHT, " ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for spelling, same in SPELLINGS.items():
-        out = F.regexp_replace(out, rf"\b{spelling}\b", same)
+        out = F.regexp_replace(out, rf"\b(?:{spelling})\b", same)
     return out
 
 
@@ -71,21 +88,44 @@ def _digest(text: Column) -> Column:
     return F.sha2(canonical(text).cast("binary"), 256)
 
 
-def known_digests(spark: SparkSession) -> DataFrame:
-    """(digest, license) of the known texts: as many rows as KNOWN, whatever the corpus holds."""
-    texts = spark.createDataFrame(KNOWN, "license string, text string")
-    return texts.select(_digest(F.col("text")).alias("digest"), "license").dropDuplicates(["digest"])
-
-
-def find_licenses(docs: DataFrame) -> DataFrame:
-    """doc_id, the licence that the whole text is, and the licences of its lines in order of name."""
-    known = known_digests(docs.sparkSession)
-    by_digest = F.create_map(*(F.lit(x) for r in known.collect() for x in r))
+def whole_texts() -> list[tuple[str, str]]:
+    """Licence id and full text of the common licences."""
+    files = [f for f in (resources.files("hirelens.llm") / "license_texts").iterdir() if f.name.endswith(".txt")]
+    return [("MIT", MIT), ("ISC", ISC)] + sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files)
+
+
+def common_licenses(spark: SparkSession) -> DataFrame:
+    """(license, text) of the common licences: whole, titled, without their appendix, and as notices."""
+    rows = list(NOTICES)
+    for name, text in whole_texts():
+        terms, end, _ = text.partition(END_OF_TERMS)
+        forms = [text, terms, terms + end]
+        if name.startswith("BSD"):
+            forms.append(re.sub(r"(?m)^\d\. ", "* ", text))
+        rows += [(name, f"{title}\n\n{form}") for form in dict.fromkeys(forms) for title in ["", *TITLES.get(name, [])]]
+    return spark.createDataFrame(rows, "license string, text string")
+
+
+def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """doc_id, the licence that the whole text is, and the licences of its lines in order of name.
+
+    ``known`` holds the texts to look for (license, text), by default those of
+    ``common_licenses``. It must fit in memory. Of licences with the same text
+    the first by name is reported.
+    """
+    known = common_licenses(docs.sparkSession) if known is None else known
+    form = canonical(F.col("text"))
+    known = known.where(form != "").groupBy(_digest(F.col("text")).alias("digest")).agg(
+        F.min("license").alias("license"), F.min(form.rlike(_HINTS)).alias("hinted")
+    )
+    rows = known.collect()
+    by_digest = F.create_map(*(F.lit(x) for r in rows for x in (r.digest, r.license))) if rows else F.create_map().cast("map<string,string>")
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("(?i)licen[sc]e|permission"))  # as every known text has
+    lines = F.split(text, "\n")
+    if all(r.hinted for r in rows):
+        lines = F.filter(lines, lambda x: x.rlike(_HINTS))
     notices = F.array_sort(F.array_distinct(F.array_compact(F.transform(lines, lambda x: by_digest[_digest(x)]))))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _digest(text).alias("digest"), notices.alias("notices"))
-    return rows.join(F.broadcast(known), "digest", "left").select("doc_id", "license", "notices")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), by_digest[_digest(text)].alias("license"), notices.alias("notices"))
 
 
 def license_report(spark: SparkSession, root: str) -> DataFrame:
