@@ -1,6 +1,6 @@
 """Licence texts found by canonical digests.
 
-A text is put into canonical form: lower case, copyright lines and punctuation
+A text is put into canonical form: lower case, copyright statements and punctuation
 removed, equivalent spellings unified, white space collapsed. Its digest is then
 looked up among the digests of known licence texts. The same lookup runs on each
 line, which finds notices that stand alone in a longer document.
@@ -70,14 +70,26 @@ SPELLINGS = {
     "neither the name of .{1,100}? nor the names of its contributors": "neither the name nor the names of its contributors",
 }
 
-_COPYRIGHT = r"(?m)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*$|^[ \t]*all rights reserved\.?[ \t]*$"
+# Copyright statements whose end is known, wherever lines break: the licences' own and those of their forms to fill in.
+_OWN_STATEMENT = (
+    r"(?i)copyright\s+(?:(?:\(c\)|©)\s*)?(?:[\d,\s-]+free\s+software\s+foundation,\s+inc\.?"
+    r"|[\[<{]?(?:yyyy|year)[\]>}]?\s+[\[<{]?name\s+of\s+(?:copyright\s+owner|author)[\]>}]?)"
+)
+
+# Any other statement fills its line: a sign, a year, a blank to fill in or a holder's name follows the word. The
+# wording of licences has "copyright" too, and a line may begin with it.
+_STATEMENT = (
+    r"(?m)^[ \t#*/;-]*(?:(?i:copyright)[ \t:]*(?:\([cC]\)|©|\d{4}|[\[<{])|©|\([cC]\)[ \t]*\d{4}"
+    r"|Copyright[ \t]+(?!(?i:notice|holder|owner|licen[sc]e|law|interest|disclaimer|statement|treaty|permission|and|or)s?\b)\p{Lu})[^\n]*$"
+)
 
 # Words that nearly every licence text holds; lines without them are looked up only if a known text has none either.
 _HINTS = r"(?i)licen[sc]e|permission|redistribut"
 
 
 def canonical(text: Column) -> Column:
-    out = F.regexp_replace(F.lower(text), _COPYRIGHT, " ")
+    out = F.regexp_replace(F.regexp_replace(text, _OWN_STATEMENT, " "), _STATEMENT, " ")
+    out = F.regexp_replace(F.lower(out), r"\ball\s+rights\s+reserved\b", " ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for spelling, same in SPELLINGS.items():
         out = F.regexp_replace(out, rf"\b(?:{spelling})\b", same)
