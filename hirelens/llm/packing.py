@@ -1,5 +1,7 @@
 """Packing documents into training sequences with a controlled mixture.
 
+Documents are first dealt out by a hash, to tasks and to places within a task, so
+that every task reads all sources in about their shares, however they are stored.
 Each task tokenizes its documents into one queue per source. Deficit round-robin
 takes the next document from the source that is furthest behind its target share
 of the tokens, and lays the documents end to end into windows. What a source is
@@ -180,13 +182,19 @@ class SourceQueues:
         return piece
 
 
+def _dealt(docs: DataFrame, parts: int) -> DataFrame:
+    """``docs`` with the partition (``part``) each row is to go to, and its place there."""
+    place = F.xxhash64("doc_id", "text", "source")
+    return docs.withColumns({"place": place, "part": F.pmod(place, F.lit(parts)).cast("int")})
+
+
 def _supply(docs: DataFrame) -> DataFrame:
-    """Share of all tokens and deficit at the start, for each partition (``part``) and source in it.
+    """Share of all tokens and deficit at the start, for each ``part`` and source in it.
 
     Sizes are estimated as a quarter of the bytes; they only order documents.
     """
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / 4 + 1)
-    parts = written(docs.groupBy(F.spark_partition_id().alias("part"), F.coalesce("source", F.lit("")).alias("of")).agg(size.alias("size")), "pack_supply")
+    parts = written(docs.groupBy("part", F.coalesce("source", F.lit("")).alias("of")).agg(size.alias("size")), "pack_supply")
     whole = parts.agg(F.sum("size")).first()[0] or 1.0
     shares = parts.groupBy("of").agg((F.sum("size") / F.lit(whole)).alias("share"))
     totals = running_total(parts.groupBy("part").agg(F.sum("size").alias("part_size")), [], "part", "part_size", "all_before")
@@ -224,9 +232,10 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDO
         yield windows.take_rows()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.coalesce("text", F.lit("")).alias("text"))
-    supply = _supply(texts)
-    placed = texts.withColumns({"part": F.spark_partition_id(), "of": F.coalesce("source", F.lit(""))})
-    placed = placed.join(supply, ["part", "of"], "left").select(
+    parts = max(1, texts.rdd.getNumPartitions())
+    texts = _dealt(texts, parts)
+    placed = texts.withColumn("of", F.coalesce("source", F.lit(""))).join(_supply(texts), ["part", "of"], "left")
+    placed = placed.repartitionById(parts, "part").sortWithinPartitions("place").select(
         "doc_id", "source", "text", F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("owed", F.lit(0.0)).alias("owed")
     )
     return placed.mapInPandas(run, PIECE_SCHEMA)

@@ -66,11 +66,23 @@ def test_windows_follow_the_shares():
 
 def test_deficits_carry_over_partitions(spark):
     docs = [(i, "word " * 100, "a" if i < 50 else "b", "", 0) for i in range(100)]
-    supply = packing._supply(spark.createDataFrame(docs, SCHEMA).coalesce(1).repartitionByRange(2, "doc_id"))
+    parts = packing.F.when(packing.F.col("doc_id") < 50, 0).otherwise(1)
+    supply = packing._supply(spark.createDataFrame(docs, SCHEMA).withColumn("part", parts))
     owed = {(r.part, r.of): r.owed for r in supply.collect()}
     assert owed[0, "a"] == 0 and owed[1, "b"] == pytest.approx(50 * 126 / 2)
 
 
+def test_sources_stored_apart_are_mixed(spark):
+    docs = [(i, f"word {i} " * 40, "abcd"[i // 3000], "", 0) for i in range(12000)]
+    stored = spark.createDataFrame(docs, SCHEMA).coalesce(1).repartitionByRange(4, "doc_id")
+    full = defaultdict(Counter)
+    for r in packing.pack(stored).collect():
+        full[r.sequence_id][r.source] += r.length
+    full = [s for s in full.values() if sum(s.values()) == 2048]
+    mixed = [s for s in full if all(s[x] / 2048 == pytest.approx(0.25, abs=0.1) for x in "abcd")]
+    assert len(mixed) / len(full) > 0.9
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = [(1, "same text", "s", "", 0)] * 3 + [(None, "x", "s", "", 0)]
     assert Counter(r.doc_id for r in packing.pack(spark.createDataFrame(docs, SCHEMA).coalesce(1)).collect()).keys() == {1, None}
