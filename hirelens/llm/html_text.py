@@ -42,7 +42,8 @@ BLOCKS = set(
     "blockquote pre figure figcaption nav header footer aside form fieldset address details summary center hr br".split()
 )
 VOID = {"hr", "br"}
-UNSEEN = "script|style|noscript|template|textarea|select|svg|title|iframe|button|object"
+RAW = {"script", "style", "textarea", "title", "iframe"}  # hold no tags, and run to the end of the page if not closed
+UNSEEN = {"noscript", "template", "select", "svg", "button", "object"}  # left out with all they hold, if closed
 CLOSES_P = BLOCKS - {"br", "html", "body"}
 
 # Attribute tokens that speak for and against main text.
@@ -55,11 +56,13 @@ SIDE_TOKENS = set(
 )
 SIDE_TAGS = {"nav", "header", "footer", "aside", "form", "fieldset", "address"}
 
-_PARTS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{UNSEEN})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>?"""
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>""",
+_PART = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
+    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>"""
+    rf"""|<(?P<odd>{"|".join(sorted(RAW | UNSEEN))})(?=[\s/>])[^>]*>""",  # with a quote that is never closed
     re.DOTALL | re.IGNORECASE,
 )
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.IGNORECASE) for tag in RAW}
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _TOKEN = re.compile(r"[a-z]+")
 _SPACES = re.compile(r"\s+")
@@ -79,6 +82,34 @@ class Element:
     tags: int = 0
 
 
+def parts(page: str) -> list[tuple[int, int, str, re.Match]]:
+    """Start, end, tag name and match of the page's tags; comments and elements that are not seen have no name."""
+    found: list[tuple[int, int, str, re.Match]] = []
+    open_: list[tuple[str, int]] = []  # unseen elements: tag and place in found
+    count, at = dict.fromkeys(UNSEEN, 0), 0
+    while m := _PART.search(page, at):
+        start, at = m.span()
+        tag = (m["tag"] or m["odd"] or "").lower()
+        empty = m[0].endswith("/>") and (tag == "svg" or count["svg"] > 0)  # only SVG has self-closed elements
+        if tag in RAW and not m["end"]:
+            at = at if empty else _RAW_END[tag].search(page, at).end()
+            tag = ""
+        elif tag in UNSEEN and empty:
+            tag = ""
+        elif tag in UNSEEN and not m["end"]:
+            open_.append((tag, len(found)))
+            count[tag] += 1
+        elif tag in UNSEEN and count[tag]:
+            inner = ""
+            while inner != tag:
+                inner, first = open_.pop()
+                count[inner] -= 1
+            start, tag = found[first][0], ""
+            del found[first:]
+        found.append((start, at, tag, m))
+    return found
+
+
 def parse(page: str | None) -> list[Element]:
     """The page's block elements, parents first."""
     tree = [Element("page", -1, 0, set())]
@@ -94,12 +125,12 @@ def parse(page: str | None) -> list[Element]:
             order += 1
 
     page, at = page or "", 0
-    for m in _PARTS.finditer(page):
-        if m.start() > at:
-            block.append(page[at : m.start()])
-            tree[open_[-1]].linked += (m.start() - at) * (links > 0)
-        at = m.end()
-        if not (tag := (m["tag"] or "").lower()):
+    for start, end, tag, m in parts(page):
+        if start > at:
+            block.append(page[at:start])
+            tree[open_[-1]].linked += (start - at) * (links > 0)
+        at = end
+        if not tag:
             continue
         tree[open_[-1]].tags += 1
         if tag == "a":

@@ -28,3 +28,16 @@ def test_choices_never_contradict():
     tree = html_text.parse(PAGES[1][0])
     kept = html_text.decode(tree, [(-1) ** k * 0.5 for k in range(len(tree))])
     assert all(kept[tree[k].parent] for k in range(1, len(tree)) if kept[k])
+
+
+def test_unseen_elements_end_where_they_should():
+    def text(page):
+        return " ".join(t for _, t in sorted(t for e in html_text.parse(page) for t in e.texts))
+
+    for unseen in (
+        "<svg viewBox='0 0 1 1'/>", '<svg aria-label="a > b" />', "<svg><title/><path d='M0'/><svg>x</svg> y</svg>", "<button>x</button>",
+        "<script>'<p>'</script >", "<template><button>x</template>", "<SELECT><option>x</SELECT>", "<button>", "<style a='>x</style>",
+    ):
+        assert text(f"<p>One {unseen}two</p><p>three</p>") == "One two three", unseen
+    assert text("<p>One <button-group>two</button-group> <title-bar>three</title-bar></p><p>four") == "One two three four"
+    assert text("<p>One</p><script>two <p>three</p>") == "One"
