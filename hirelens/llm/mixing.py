@@ -81,14 +81,17 @@ def exponent_for_passes(sources: DataFrame, max_passes: float) -> float:
 
 
 def plan_mix(docs: DataFrame, max_passes: float = MAX_PASSES, entropy_share: float | None = None, budget: int | None = None) -> DataFrame:
-    """One row per use of a document: doc_id, text_key, source, pass, block, position, n_tokens.
+    """One row per use of a row of ``docs``: doc_id, text_key, source, pass, block, position, n_tokens.
 
     ``entropy_share`` takes the place of ``max_passes``; ``budget`` is the
     mixture's size in tokens, which may then use some documents not at all.
     """
-    rows = (
-        docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), F.col("source").cast("string").alias("source"))
-        .agg(F.sum(token_estimate(F.col("text"))).alias("n_tokens"))
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        text_key().alias("text_key"),
+        F.col("source").cast("string").alias("source"),
+        token_estimate(F.col("text")).alias("n_tokens"),
+        F.monotonically_increasing_id().alias("row_id"),  # tells repeated rows apart
     )
     rows = written(rows, "mix_rows")
     sources = written(rows.groupBy("source").agg(F.sum("n_tokens").alias("tokens")), "mix_sources")
@@ -105,7 +108,7 @@ def plan_mix(docs: DataFrame, max_passes: float = MAX_PASSES, entropy_share: flo
     uses = rows.join(share, rows["source"].eqNullSafe(share["of"])).withColumn(
         "pass", F.explode(F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("tokens")).cast("int") - 1))
     )
-    draw = F.xxhash64("pass", "doc_id", "text_key")
+    draw = F.xxhash64("pass", "doc_id", "text_key", "row_id")
     bins = max(1, n_rows // ROWS_PER_BIN)
     uses = uses.select("*", draw.alias("draw"), F.pmod(F.xxhash64(draw), F.lit(bins)).alias("bin")).withColumn(
         "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
@@ -123,14 +126,26 @@ def plan_mix(docs: DataFrame, max_passes: float = MAX_PASSES, entropy_share: flo
 
 
 def mix_rows(docs: DataFrame, max_passes: float = MAX_PASSES) -> DataFrame:
-    """``docs`` used as planned; each block lies in one partition, in its order."""
+    """``docs`` used as planned; each block lies in one partition, in its order.
+
+    Rows that repeat doc_id, text and source are each used, all with the other
+    columns of one of them.
+    """
     plan = written(plan_mix(docs, max_passes), "mix_plan")
-    same = (
-        docs["doc_id"].eqNullSafe(plan["doc_id"])
-        & (text_key(docs["text"]) == plan["text_key"])
-        & docs["source"].eqNullSafe(plan["source"])
-    )
-    used = docs.join(plan, same).repartition(plan["block"]).sortWithinPartitions(plan["block"], plan["position"])
+    key = ["doc_id", "text_key", "source"]
+    repeated = written(plan.where("pass = 0").groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "mix_repeated")
+
+    def same(other: DataFrame) -> Column:
+        return (
+            docs["doc_id"].eqNullSafe(other["doc_id"])
+            & (text_key(docs["text"]) == other["text_key"])
+            & docs["source"].eqNullSafe(other["source"])
+        )
+
+    once = docs.join(repeated, same(repeated), "left_anti")
+    one_each = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text", "source"])
+    docs = once.unionByName(one_each)
+    used = docs.join(plan, same(plan)).repartition(plan["block"]).sortWithinPartitions(plan["block"], plan["position"])
     return used.select(*(docs[c] for c in docs.columns))
 
 

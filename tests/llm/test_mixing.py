@@ -33,9 +33,9 @@ def test_every_document_is_used_within_the_pass_limit(spark, monkeypatch):
     monkeypatch.setattr(mixing, "ROWS_PER_BIN", 20)
     docs = table(spark).collect()
     plan = mixing.plan_mix(table(spark)).collect()
-    used = Counter((r.doc_id, r.source) for r in plan)
-    assert set(used) == {(r.doc_id, r.source) for r in docs}
-    assert max(used.values()) == 2
+    used, rows = Counter((r.doc_id, r.source) for r in plan), Counter((r.doc_id, r.source) for r in docs)
+    assert set(used) == set(rows) and max(rows.values()) == 3
+    assert max(used[k] / rows[k] for k in rows) == 2 and min(used[k] / rows[k] for k in rows) == 1
     have, got = shares(docs), Counter()
     for r in plan:
         got[r.source] += r.n_tokens
@@ -68,12 +68,16 @@ def test_entropy_target_and_budget(spark):
     assert sum(r.n_tokens for r in plan) == pytest.approx(10_000, abs=500)
 
 
+def test_equal_rows_each_get_a_place_in_every_pass(spark):
+    rows = [(1, "same text", "small", "", 0)] * 3 + [(i, "x" * 400, "big", "", 0) for i in range(10, 30)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, SCHEMA)).where("doc_id = 1").collect()
+    assert Counter(r["pass"] for r in plan) == {0: 3, 1: 3} and len({(r.block, r.position) for r in plan}) == 6
+
+
 def test_mixed_rows_keep_their_columns(spark):
     docs = table(spark)
     plan, rows = mixing.plan_mix(docs).collect(), mixing.mix_rows(docs)
     assert rows.columns == docs.columns
-    times = Counter(r.doc_id for r in plan)
-    copies = Counter(r.doc_id for r in docs.collect())
-    assert Counter(r.doc_id for r in rows.collect()) == Counter({i: n * copies[i] for i, n in times.items()})
+    assert Counter(r.doc_id for r in rows.collect()) == Counter(r.doc_id for r in plan)
     none = spark.createDataFrame([], SCHEMA)
     assert mixing.mix_rows(none).count() == 0
