@@ -3,15 +3,15 @@
 Documents are first dealt out by a hash, to tasks and to places within a task, so
 that every task reads all sources in about their shares, however they are stored.
 Each task tokenizes its documents into one queue per source. Deficit round-robin
-takes the next document from the source that is furthest behind its target share
-of the tokens, and lays the documents end to end into windows. What a source is
-owed carries over from window to window, and from one partition to the next:
-before the texts are read, the sources' sizes per partition are summed, which
-gives each partition the deficits its predecessors leave. They steer the order
-only; every token is packed whatever they say.
+gives every source its target share of each window, as one run of tokens that
+goes on where the source's last run ended; documents are cut there. What a source
+is owed or has had too much is made up over the next windows, and carries over
+from one partition to the next: before the texts are read, the sources' sizes per
+partition are summed, which gives each partition the deficits its predecessors
+leave. Where a source runs out, the others fill its place in proportion.
 
-A document is cut only where a window ends. The tokens that remain when a task
-ends fill windows of power-of-two length, so no padding is needed.
+The tokens that remain when a task ends fill windows of power-of-two length, so
+no padding is needed.
 
 Null texts are empty, and an empty text is one end token. A null source is a
 source of its own. Rows that repeat are packed as often as they occur. An empty
@@ -24,9 +24,10 @@ import base64
 import os
 import re
 import zlib
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,10 @@ from hirelens.shipping import ship_package
 WINDOW = 2048
 END_ID = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
-QUEUED_TOKENS = 1_000_000  # tokens a task looks ahead to find the source that is owed most
+QUEUED_TOKENS = 1_000_000  # tokens a task looks ahead, so that all sources are there to choose from
+MADE_UP_OVER = 16  # windows over which a source's deficit is made up
+LEVEL = 1 - 1 / MADE_UP_OVER  # with the share a window adds to what is owed: 1 for a source that is owed no more
+LEAST_SHARE = 1e-12
 ID_BYTES = 4
 
 PIECE_SCHEMA = (
@@ -87,99 +91,70 @@ class ChunkIds(dict):
 
 
 @dataclass
-class Piece:
-    """A run of one document's tokens."""
+class Document:
+    """A tokenized document, of which ``used`` tokens are packed."""
 
     doc_id: int | None
     source: str | None
-    start: int
     ids: bytes
-    doc_tokens: int
-
-    def cut(self, tokens: int) -> tuple[Piece, Piece]:
-        at = tokens * ID_BYTES
-        head = Piece(self.doc_id, self.source, self.start, self.ids[:at], self.doc_tokens)
-        return head, Piece(self.doc_id, self.source, self.start + tokens, self.ids[at:], self.doc_tokens)
+    used: int = 0
 
     def __len__(self) -> int:
         return len(self.ids) // ID_BYTES
 
 
-class Windows:
-    """Lays pieces into windows and keeps the rows that describe them."""
-
-    def __init__(self, window: int, first_id: int):
-        self.window, self.sequence = window, first_id
-        self.open: list[Piece] = []
-        self.filled = 0
-        self.rows: list[tuple] = []
-
-    def _close(self) -> None:
-        offset = 0
-        for p in self.open:
-            self.rows.append(
-                (p.doc_id, p.source, p.start, len(p), zlib.crc32(p.ids), p.doc_tokens, self.sequence, offset)
-            )
-            offset += len(p)
-        self.sequence, self.open, self.filled = self.sequence + 1, [], 0
-
-    def add(self, piece: Piece) -> None:
-        while self.filled + len(piece) >= self.window:
-            head, piece = piece.cut(self.window - self.filled)
-            self.open.append(head)
-            self._close()
-        if len(piece):
-            self.open.append(piece)
-            self.filled += len(piece)
-
-    def finish(self) -> None:
-        """Lay what is left into windows of falling powers of two."""
-        left, pieces, full = self.filled, self.open, self.window
-        self.open, self.filled = [], 0
-        for piece in pieces:
-            while len(piece):
-                self.window = 1 << (left.bit_length() - 1) if not self.filled else self.window
-                head, piece = piece.cut(min(len(piece), self.window - self.filled))
-                self.open.append(head)
-                self.filled += len(head)
-                if self.filled == self.window:
-                    left -= self.window
-                    self._close()
-        self.window = full
-
-    def take_rows(self) -> pd.DataFrame:
-        out = pd.DataFrame(self.rows, columns=[c.split()[0] for c in PIECE_SCHEMA.split(", ")])
-        self.rows = []
-        return out.astype({"doc_id": "Int64"})
-
-
 class SourceQueues:
-    """Documents waiting per source; ``next`` serves the source that is owed most."""
+    """Documents waiting per source, and what each source is owed in tokens."""
 
     def __init__(self):
-        self.waiting: dict[str | None, deque[Piece]] = {}
+        self.waiting: dict[str | None, deque[Document]] = {}
+        self.left: Counter[str | None] = Counter()  # tokens waiting
         self.share: dict[str | None, float] = {}
-        self.served: dict[str | None, float] = {}
-        self.clock = 0
-        self.tokens = 0
-
-    def put(self, piece: Piece, share: float, owed: float) -> None:
-        if piece.source not in self.share:
-            self.share[piece.source] = share
-            self.served[piece.source] = share * self.clock - owed
-        self.waiting.setdefault(piece.source, deque()).append(piece)
-        self.tokens += len(piece)
-
-    def next(self) -> Piece:
-        source = max(self.waiting, key=lambda s: self.share[s] * self.clock - self.served[s])
+        self.owed: dict[str | None, float] = {}
+
+    def put(self, document: Document, share: float, owed: float) -> None:
+        source = document.source
+        if source not in self.share:
+            self.share[source], self.owed[source], self.waiting[source] = max(share, LEAST_SHARE), owed, deque()
+        self.waiting[source].append(document)
+        self.left[source] += len(document)
+
+    def _run(self, source: str | None, tokens: int) -> Iterator[tuple[Document, int, int]]:
+        """The source's next ``tokens`` tokens as (document, start, length)."""
+        self.left[source] -= tokens
         queue = self.waiting[source]
-        piece = queue.popleft()
-        if not queue:
-            del self.waiting[source]
-        self.served[source] += len(piece)
-        self.clock += len(piece)
-        self.tokens -= len(piece)
-        return piece
+        while tokens:
+            document = queue[0]
+            length = min(tokens, len(document) - document.used)
+            yield document, document.used, length
+            document.used += length
+            tokens -= length
+            if document.used == len(document):
+                queue.popleft()
+
+    def window(self, size: int) -> Iterator[tuple[Document, int, int]]:
+        """Take ``size`` tokens, of each source its share and a part of what it is owed."""
+        for source, share in self.share.items():
+            self.owed[source] += share * size
+        taken = dict.fromkeys(self.share, 0)
+        room = size
+        while room:
+            open_ = [s for s, n in self.left.items() if n > taken[s]]
+            parts = [self.share[s] * min(2.0, max(0.5, self.owed[s] / (self.share[s] * size * MADE_UP_OVER) + LEVEL)) for s in open_]
+            ends = list(accumulate(parts))
+            begin, free = 0, room
+            for s, end in zip(open_, ends):
+                end = round(free * (end / ends[-1]))
+                tokens = min(end - begin, self.left[s] - taken[s])
+                taken[s] += tokens
+                room, begin = room - tokens, end
+        for s, tokens in taken.items():
+            self.owed[s] -= tokens
+            yield from self._run(s, tokens)
+
+
+def _pieces(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE_SCHEMA.split(", ")]).astype({"doc_id": "Int64"})
 
 
 def _dealt(docs: DataFrame, parts: int) -> DataFrame:
@@ -191,7 +166,7 @@ def _dealt(docs: DataFrame, parts: int) -> DataFrame:
 def _supply(docs: DataFrame) -> DataFrame:
     """Share of all tokens and deficit at the start, for each ``part`` and source in it.
 
-    Sizes are estimated as a quarter of the bytes; they only order documents.
+    Sizes are estimated as a quarter of the bytes; they only steer the mixture.
     """
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / 4 + 1)
     parts = written(docs.groupBy("part", F.coalesce("source", F.lit("")).alias("of")).agg(size.alias("size")), "pack_supply")
@@ -214,22 +189,31 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDO
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = ChunkIds(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-        queues, windows = SourceQueues(), Windows(window, TaskContext.get().partitionId() << 32)
-        for rows in batches:
-            none = rows["doc_id"].isna()
+        queues, sequence, rows = SourceQueues(), TaskContext.get().partitionId() << 32, []
+
+        def pack_window(size: int) -> None:
+            nonlocal sequence
+            offset = 0
+            for d, start, length in queues.window(size):
+                part = memoryview(d.ids)[start * ID_BYTES : (start + length) * ID_BYTES]
+                rows.append((d.doc_id, d.source, start, length, zlib.crc32(part), len(d), sequence, offset))
+                offset += length
+            sequence += 1
+
+        for batch in batches:
+            none = batch["doc_id"].isna()
             for doc_id, missing, source, text, share, owed in zip(
-                rows["doc_id"], none, rows["source"], rows["text"], rows["share"], rows["owed"]
+                batch["doc_id"], none, batch["source"], batch["text"], batch["share"], batch["owed"]
             ):
-                tokens = ids.of(text) + end
-                queues.put(Piece(None if missing else int(doc_id), source, 0, tokens, len(tokens) // ID_BYTES), share, owed)
-                while queues.tokens > QUEUED_TOKENS:
-                    windows.add(queues.next())
-            if windows.rows:
-                yield windows.take_rows()
-        while queues.tokens:
-            windows.add(queues.next())
-        windows.finish()
-        yield windows.take_rows()
+                queues.put(Document(None if missing else int(doc_id), source, ids.of(text) + end), share, owed)
+                while queues.left.total() > QUEUED_TOKENS:
+                    pack_window(window)
+            if rows:
+                yield _pieces(rows)
+                rows = []
+        while left := queues.left.total():
+            pack_window(window if left >= window else 1 << (left.bit_length() - 1))
+        yield _pieces(rows)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.coalesce("text", F.lit("")).alias("text"))
     parts = max(1, texts.rdd.getNumPartitions())

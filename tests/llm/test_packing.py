@@ -49,19 +49,48 @@ def test_pieces_rebuild_every_document(spark):
         assert at <= 2048 and at & (at - 1) == 0
 
 
-def test_windows_follow_the_shares():
-    queues, windows = packing.SourceQueues(), packing.Windows(2048, 0)
-    for k in range(3000):
-        source = "abc"[0 if k < 1800 else 1 if k < 2700 else 2]
-        queues.put(packing.Piece(k, source, 0, b"\0" * 4 * 50, 50), {"a": 0.6, "b": 0.3, "c": 0.1}[source], 0.0)
-    while queues.tokens:
-        windows.add(queues.next())
-    windows.finish()
-    full = defaultdict(Counter)
-    for r in windows.rows:
-        full[r[6]][r[1]] += r[3]
-    for s in list(full.values())[:-12]:
-        assert s["a"] / 2048 == pytest.approx(0.6, abs=0.06) and s["c"] / 2048 == pytest.approx(0.1, abs=0.06)
+SHARES = {"a": 0.6, "b": 0.3, "c": 0.1}
+
+
+def queued(n, owed=0.0, size=50):
+    queues = packing.SourceQueues()
+    for k in range(n):
+        source = "abc"[0 if k % 10 < 6 else 1 if k % 10 < 9 else 2]
+        queues.put(packing.Document(k, source, b"\0" * 4 * size), SHARES[source], owed if source == "c" else 0.0)
+    return queues
+
+
+def mix(queues, size=2048):
+    got = Counter()
+    for d, _, length in queues.window(size):
+        got[d.source] += length
+    assert got.total() == size
+    return got
+
+
+def test_every_window_has_the_shares():
+    for size in (50, 20_000):  # also where a document is longer than its source's part of many windows
+        queues = queued(3000 if size == 50 else 40, size=size)
+        for _ in range(40):
+            got = mix(queues)
+            assert all(abs(got[s] - share * 2048) <= 3 for s, share in SHARES.items())
+
+
+def test_deficits_are_made_up():
+    queues = queued(30_000, owed=5000.0)
+    got = [mix(queues)["c"] for _ in range(200)]
+    assert got[0] > 1.5 * 204.8 and max(got) <= 2.2 * 204.8 and abs(got[-1] - 204.8) < 5
+    assert sum(got) - 200 * 204.8 == pytest.approx(5000, rel=0.15)
+
+
+def test_documents_table_is_mixed(spark):
+    """The tokens that would have to change source for every window to meet the target."""
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    rows = packing.pack(docs).groupBy("sequence_id", "source").agg(packing.F.sum("length").alias("n")).toPandas()
+    table = rows.fillna({"source": ""}).pivot(index="sequence_id", columns="source", values="n").fillna(0).to_numpy()
+    target = np.outer(table.sum(axis=1), table.sum(axis=0) / table.sum())
+    moved = np.abs(table - target).sum() / 2 / table.sum()
+    assert moved < 0.1, moved
 
 
 def test_deficits_carry_over_partitions(spark):
