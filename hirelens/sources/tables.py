@@ -27,6 +27,10 @@ def listing_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listing_pages")
 
 
+def loose_pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "loose_pages")
+
+
 def lake_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "lake_files")
 
