@@ -43,6 +43,7 @@ NULL_TOKENS = frozenset(
 )
 
 
+BYTE_ORDER_MARK = "\ufeff"
 _LONE_CR = re.compile(r"\r(?!\n)")
 
 
@@ -50,21 +51,31 @@ def _value(v: str, null_tokens: frozenset) -> str | None:
     return None if v in null_tokens else v
 
 
-def parse_csv(body: str, null_tokens: frozenset = NULL_TOKENS) -> tuple[list[tuple], int]:
-    """(records, bad_records): records are tuples in POSTING_FIELDS order.
+def read_records(body: str) -> tuple[list[tuple[list[str], int]], bool]:
+    """The records of CSV text, each with the number of lines read up to its end, and whether a quote stays open.
 
-    When ``bad_records`` is positive the file must be skipped whole.
+    With an open quote the last record is what that quote swallowed.
     """
-    body = body.removeprefix("\ufeff")
-    # The reader would end records at a lone CR, so a character the file does not hold stands in for it.
+    # The reader would end records at a lone CR, so a character the text does not hold stands in for it.
     cr = next(chr(c) for c in range(0xE000, 0x110000) if chr(c) not in body)
     body = _LONE_CR.sub(cr, body)
     # An open quote swallows the line added last.
     csv.field_size_limit(max(csv.field_size_limit(), len(body) + 1))
-    records = list(csv.reader([*(line + "\n" for line in body.split("\n")), cr + cr]))
-    if records.pop() != [cr + cr]:
+    reader = csv.reader([*(line + "\n" for line in body.split("\n")), cr + cr])
+    records = [(rec, reader.line_num) for rec in reader]
+    closed = records[-1][0] == [cr + cr]
+    return [([v.replace(cr, "\r") for v in rec], line) for rec, line in records[: len(records) - closed]], not closed
+
+
+def parse_csv(body: str, null_tokens: frozenset = NULL_TOKENS) -> tuple[list[tuple], int]:
+    """(records, bad_records): records are tuples in POSTING_FIELDS order.
+
+    When ``bad_records`` is positive the file must be skipped whole.
+    """
+    records, open_quote = read_records(body.removeprefix(BYTE_ORDER_MARK))
+    if open_quote:
         return [], 1
-    reader = ([v.replace(cr, "\r") for v in rec] for rec in records)
+    reader = (rec for rec, _ in records)
     header = None
     for rec in reader:
         if rec:

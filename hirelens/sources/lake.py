@@ -10,8 +10,9 @@ variant.
 
 The parse emits, per file, its records plus one placeholder row for a file
 with no data records or with bad records, so rejected and header-only files
-stay visible to the audit. A lake file is one crawl's snapshot (a few hundred
-KB); files far larger than executor memory should be split before landing.
+stay visible to the audit. A lake file is usually one crawl's snapshot of a few
+hundred KB. Files above ``LARGE_FILE_BYTES`` are cut into chunks that many tasks
+parse (see ``sources.large_csv``), with the same result.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from hirelens.functions.csv_records import NULL_TOKENS, POSTING_FIELDS, parse_cs
 from hirelens.functions.keys import backfilled_key
 from hirelens.operators.spread import spread
 from hirelens.shipping import ship_package
+from hirelens.sources.large_csv import parse_large
+
+LARGE_FILE_BYTES = 64 << 20
 
 PARSED = T.StructType(
     [
@@ -98,19 +102,13 @@ def read_lake(spark: SparkSession, folder: str, null_tokens: frozenset = NULL_TO
     (an empty set) every field stays text.
     """
     prefix = qualified(spark, folder) + "/"
-    raw = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .load(folder)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    )
-    named = raw.select(
-        F.when(F.startswith("path", F.lit(prefix)), F.expr(f"substring(path, {len(prefix) + 1})"))
-        .otherwise(F.col("path"))
-        .alias("file_name"),
-        "body",
-    )
-    return parse_files(named, null_tokens)
-
+    relative = F.when(F.startswith("path", F.lit(prefix)), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(F.col("path"))
+    files = spark.read.format("text").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    whole = files.option("wholetext", "true").load(folder).where(~large)
+    read = parse_files(whole.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")).select(relative.alias("file_name"), "body"), null_tokens)
+    lines = files.option("wholetext", "false").option("lineSep", "\n").load(folder).where(large)
+    if lines.isEmpty():
+        return read
+    lines = lines.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    return LakeRead(read.parsed.unionByName(parse_large(lines.select(relative.alias("file_name"), "block", "line"), null_tokens)))
