@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from hirelens.plans import archive, boards, crawl, history, models, replay, transform
+from hirelens.plans import archive, boards, crawl, facts, history, models, replay, transform
 
 
 HELPERS = {"rules", "staged"}
@@ -24,7 +24,7 @@ HELPERS = {"rules", "staged"}
 
 def jobs() -> dict:
     found = {}
-    for module in (models, archive, replay, crawl, boards, history, transform):
+    for module in (models, archive, replay, crawl, boards, facts, history, transform):
         for name in dir(module):
             fn = getattr(module, name)
             if name in HELPERS or name.startswith("_"):

@@ -9,7 +9,7 @@ from hirelens.functions.rules import ROLE, rule_sets
 from hirelens.operators import archive as ar
 from hirelens.operators.ids import assign_ids
 from hirelens.operators.merge import max_id
-from hirelens.plans.models import rounded_mean_sql, salary_number_sql, title_labels_sql
+from hirelens.plans.models import rounded_mean_sql, title_labels_sql
 from hirelens.sources import tables
 
 
@@ -318,8 +318,8 @@ SELECT job_hash, snapshot_file, row_pos, job_title, company, salary, skills FROM
 
 SALARY_BOUNDS_SQL = f"""
 SELECT salary, coalesce(strpos(salary, 'USD') > 0, false) AS is_usd,
-       {salary_number_sql('salary', 1)} AS min_salary_estimate,
-       {salary_number_sql('salary', 2)} AS max_salary_estimate,
+       salary_number(salary, 1) AS min_salary_estimate,
+       salary_number(salary, 2) AS max_salary_estimate,
        count(*)::BIGINT AS n_rows
 FROM job_sightings GROUP BY salary
 """
@@ -354,17 +354,19 @@ SELECT l.title, l.job_level, l.job_role, (SELECT count(*) FROM t WHERE t.title I
 FROM lab l
 """
 
-MONTHLY_SALARY_TREND_SQL = f"""
+MONTHLY_PAY_SQL = f"""
 WITH taken AS ({_MONTH_TAKEN}),
 usd AS (
-    SELECT month, k, trim(job_title, ' ') AS title,
-           {salary_number_sql('salary', 1)} AS m
+    SELECT month, trim(job_title, ' ') AS title, salary_number(salary, 1) AS pay
     FROM taken WHERE strpos(salary, 'USD') > 0
 ),
 lab AS ({title_labels_sql('usd')})
-SELECT u.month, l.job_role, count(*)::BIGINT AS n_jobs, {rounded_mean_sql('u.m')} AS avg_min_salary
-FROM usd u JOIN lab l ON l.title IS NOT DISTINCT FROM u.title
-WHERE u.m IS NOT NULL GROUP BY u.month, l.job_role
+SELECT u.month, l.job_role, u.pay FROM usd u JOIN lab l ON l.title IS NOT DISTINCT FROM u.title WHERE u.pay IS NOT NULL
+"""
+
+MONTHLY_SALARY_TREND_SQL = f"""
+SELECT month, job_role, count(*)::BIGINT AS n_jobs, {rounded_mean_sql('pay')} AS avg_min_salary
+FROM ({MONTHLY_PAY_SQL}) GROUP BY month, job_role
 """
 
 # Unicode White_Space characters, as a regular-expression class.
@@ -452,7 +454,7 @@ FROM o FULL OUTER JOIN c ON o.company IS NOT DISTINCT FROM c.company AND o.month
 
 SALARY_DRIFT_SQL = f"""
 WITH e AS (SELECT f.k, f.first_salary, l.last_salary FROM ({_ENDS}) f JOIN ({_LAST}) l ON l.k = f.k),
-m AS (SELECT k, {salary_number_sql('first_salary', 1)} AS first_min, {salary_number_sql('last_salary', 1)} AS last_min
+m AS (SELECT k, salary_number(first_salary, 1) AS first_min, salary_number(last_salary, 1) AS last_min
       FROM e WHERE strpos(first_salary, 'USD') > 0 AND strpos(last_salary, 'USD') > 0)
 SELECT k AS job_hash, first_min, last_min, (last_min - first_min)::BIGINT AS change
 FROM m WHERE first_min IS NOT NULL AND last_min IS NOT NULL

@@ -165,22 +165,20 @@ def approx_salary_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the tables). Each states what
 # its query returns independently of the Spark plan; tests compare the two.
+# salary_number(text, part) is a function that the tests define: the number in one
+# part of a salary text.
 # ---------------------------------------------------------------------------
 
-def salary_number_sql(salary: str, part: int) -> str:
-    """SQL for the number in one hyphen-separated part of a salary text.
-
-    All ASCII digits of the part, read as one number; NULL without digits or
-    beyond the integer range.
-    """
-    return f"try_cast(array_to_string(regexp_extract_all(string_split({salary}, '-')[{part}], '[0-9]+'), '') AS INTEGER)"
-
+STAGED_TEXT_SQL = """
+SELECT id AS job_id, job_hash, trim(job_title, ' ') AS title, trim(company, ' ') AS company_name, trim(skills, ' ') AS raw_skills
+FROM raw_jobs
+"""
 
-STG_JOBS_SQL = f"""
+STG_JOBS_SQL = """
 SELECT id AS job_id, job_hash, trim(job_title, ' ') AS title, trim(company, ' ') AS company_name,
        salary AS raw_salary, coalesce(strpos(salary, 'USD') > 0, false) AS is_usd,
-       {salary_number_sql('salary', 1)} AS min_salary_estimate,
-       {salary_number_sql('salary', 2)} AS max_salary_estimate,
+       salary_number(salary, 1) AS min_salary_estimate,
+       salary_number(salary, 2) AS max_salary_estimate,
        trim(skills, ' ') AS raw_skills, scraped_at
 FROM raw_jobs
 """
@@ -214,6 +212,11 @@ def title_labels_sql(titles: str) -> str:
     """
 
 
+LABELED_SQL = f"""
+WITH stg AS ({STAGED_TEXT_SQL}), lab AS ({title_labels_sql('stg')})
+SELECT s.*, l.job_level, l.job_role FROM stg s JOIN lab l ON l.title IS NOT DISTINCT FROM s.title
+"""
+
 CATEGORIZED_SQL = f"""
 WITH stg AS ({STG_JOBS_SQL}), lab AS ({title_labels_sql('stg')})
 SELECT s.job_id, s.job_hash, s.title, s.company_name, s.min_salary_estimate, s.max_salary_estimate,
@@ -227,7 +230,7 @@ FROM ({CATEGORIZED_SQL})
 """
 
 EXPLODE_SKILLS_SQL = f"""
-WITH stg AS ({STG_JOBS_SQL})
+WITH stg AS ({STAGED_TEXT_SQL})
 SELECT job_id, skill_name FROM (
     SELECT job_id, trim(unnest(string_split(raw_skills, ',')), ' ') AS skill_name
     FROM stg WHERE raw_skills IS NOT NULL AND raw_skills <> 'N/A'
@@ -259,10 +262,10 @@ SELECT job_role, job_level, is_usd, count(*)::BIGINT AS total_jobs,
 FROM ({CATEGORIZED_SQL}) WHERE min_salary_estimate IS NOT NULL GROUP BY job_role, job_level, is_usd
 """
 
-JOBS_BY_ROLE_SQL = f"SELECT job_role, count(*)::BIGINT AS job_count FROM ({CATEGORIZED_SQL}) GROUP BY job_role"
-JOBS_BY_LEVEL_SQL = f"SELECT job_level, count(*)::BIGINT AS job_count FROM ({CATEGORIZED_SQL}) GROUP BY job_level"
+JOBS_BY_ROLE_SQL = f"SELECT job_role, count(*)::BIGINT AS job_count FROM ({LABELED_SQL}) GROUP BY job_role"
+JOBS_BY_LEVEL_SQL = f"SELECT job_level, count(*)::BIGINT AS job_count FROM ({LABELED_SQL}) GROUP BY job_level"
 ROLE_LEVEL_MATRIX_SQL = (
-    f"SELECT job_role, job_level, count(*)::BIGINT AS job_count FROM ({CATEGORIZED_SQL}) GROUP BY job_role, job_level"
+    f"SELECT job_role, job_level, count(*)::BIGINT AS job_count FROM ({LABELED_SQL}) GROUP BY job_role, job_level"
 )
 
 TOP_SKILLS_SQL = f"""
@@ -274,7 +277,7 @@ SELECT * FROM (
 
 _SKILLS_WITH_LABELS = f"""
 SELECT c.job_id, c.job_role, c.job_level, e.skill_name
-FROM ({CATEGORIZED_SQL}) c JOIN ({EXPLODE_SKILLS_SQL}) e ON e.job_id = c.job_id
+FROM ({LABELED_SQL}) c JOIN ({EXPLODE_SKILLS_SQL}) e ON e.job_id = c.job_id
 """
 
 SKILL_DEMAND_BY_ROLE_SQL = f"""
@@ -305,12 +308,12 @@ TOP_HIRING_COMPANIES_SQL = f"""
 SELECT * FROM (
     SELECT (row_number() OVER (ORDER BY job_count DESC, company_name ASC NULLS LAST))::INTEGER AS rank,
            company_name, job_count
-    FROM (SELECT company_name, count(*)::BIGINT AS job_count FROM ({STG_JOBS_SQL}) GROUP BY company_name)
+    FROM (SELECT company_name, count(*)::BIGINT AS job_count FROM ({STAGED_TEXT_SQL}) GROUP BY company_name)
 ) WHERE rank <= 20
 """
 
 SKILLS_PER_JOB_HISTOGRAM_SQL = f"""
-WITH stg AS ({STG_JOBS_SQL}), e AS ({EXPLODE_SKILLS_SQL}),
+WITH stg AS ({STAGED_TEXT_SQL}), e AS ({EXPLODE_SKILLS_SQL}),
 per AS (SELECT s.job_id, count(e.job_id)::INTEGER AS n_skills FROM stg s LEFT JOIN e ON e.job_id = s.job_id
         GROUP BY s.job_id)
 SELECT n_skills, count(*)::BIGINT AS job_count FROM per GROUP BY n_skills

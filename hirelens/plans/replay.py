@@ -259,9 +259,9 @@ def over_replayed(model_sql: str) -> str:
 
 
 def _stg_sql() -> str:
-    from hirelens.plans.models import STG_JOBS_SQL
+    from hirelens.plans.models import STAGED_TEXT_SQL
 
-    return STG_JOBS_SQL
+    return STAGED_TEXT_SQL
 
 
 def _archive_sql(name: str) -> str:

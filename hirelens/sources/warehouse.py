@@ -189,6 +189,11 @@ class TableSet(VersionedTable):
         n = self.latest_version() if n is None else n
         return None if n is None else self._read_folder(f"{self._version_name(n)}/{name}")
 
+    def every_version(self, name: str, schema: str) -> DataFrame:
+        """The rows of the table ``name`` of all published versions together."""
+        paths = [f"{self.root}/{self._version_name(n)}/{name}" for n in self.versions()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
 
 class StateTable(VersionedTable):
     """The warehouse state, keyed by ``job_hash``.
@@ -224,9 +229,9 @@ class StateTable(VersionedTable):
         return self._changed(manifest, ~F.col("superseded"))
 
     def changes(self, n: int) -> DataFrame:
-        """(job_hash, load_seq) of the rows that the loads of version ``n`` changed."""
+        """(job_hash, skills, load_seq) of the rows that the loads of version ``n`` changed, as each load left them."""
         path = f"{self.root}/{CHANGES}/{self._version_name(n)}"
-        return self.spark.read.schema(f"job_hash string, {LOAD} string").parquet(path)
+        return self.spark.read.schema(f"job_hash string, skills string, {LOAD} string").parquet(path)
 
     def as_of(self, field: str, name: str) -> DataFrame:
         """The state right after the load ``name`` recorded under ``field``."""

@@ -16,9 +16,17 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
+def salary_number(text: str | None, part: int) -> int | None:
+    """The digits of one hyphen-separated part of a salary text, as a 32-bit number."""
+    parts = (text or "").split("-")
+    digits = "".join(c for c in parts[part - 1] if c in "0123456789") if part <= len(parts) else ""
+    return int(digits) if digits and int(digits) < 2**31 else None
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("salary_number", salary_number, ["VARCHAR", "INTEGER"], "INTEGER", null_handling="special")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
