@@ -483,3 +483,26 @@ def salary_drift(sightings: DataFrame) -> DataFrame:
     out = ends.where(usd).select("job_hash", lo.alias("first_min"), hi.alias("last_min"))
     out = out.where(F.col("first_min").isNotNull() & F.col("last_min").isNotNull())
     return out.withColumn("change", (F.col("last_min") - F.col("first_min")).cast("bigint"))
+
+
+def time_to_fill(sightings: DataFrame, roles: RuleSet, closed_after_days: int = 7) -> DataFrame:
+    """How long postings of each role stay listed: the share still listed after each number of days.
+
+    A posting not seen for ``closed_after_days`` before the newest snapshot is
+    closed; the others count as listed at least as long as they were seen (the
+    Kaplan-Meier estimate). After the first sum there is one row per role and
+    number of days, so the running products are short.
+    """
+    ends = _first_and_last(sightings, ["job_title"]).withColumn("_title", trim_spaces("last_job_title"))
+    newest = sightings.agg(F.max(snapshot_time("snapshot_file"))).first()[0]
+    closed = F.col("last_ts") < F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {closed_after_days} DAYS")
+    days = F.date_diff(F.to_date("last_ts"), F.to_date("first_ts")).alias("days_listed")
+    lengths = ends.groupBy(roles.label_of("_title").alias("job_role"), days).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(closed).alias("n_closed")
+    )
+    role = Window.partitionBy("job_role")
+    at_risk = F.sum("n").over(role.orderBy(F.desc("days_listed")))
+    closings = lengths.withColumn("at_risk", at_risk).where("n_closed > 0")
+    stay = F.collect_list(1 - F.col("n_closed") / F.col("at_risk")).over(role.orderBy("days_listed"))
+    share = F.aggregate(stay, F.lit(1.0), lambda product, x: product * x)
+    return closings.select("job_role", "days_listed", "at_risk", "n_closed", share.alias("share_listed"))

@@ -286,3 +286,38 @@ def title_rule_audit(raw_jobs: DataFrame, rules: list[Row]) -> DataFrame:
     )
     zero = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_matched", "n_decided", "n_alone")]
     return listed.join(counts, "rule", "left").select("rule_set", "rule_rank", "label", "pattern", *zero)
+
+
+def _counted(jobs: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per value of each group: ``upto``, how many are not above it, and ``n``, how many the group has."""
+    group = Window.partitionBy(*keys)
+    counts = jobs.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    return counts.select(*keys, value, F.sum("c").over(group.orderBy(value)).alias("upto"), F.sum("c").over(group).alias("n"))
+
+
+def _at(position: Column, value: str) -> Column:
+    return F.min(F.when(F.col("upto") >= position, F.col(value)))
+
+
+def skill_pay_premium(labeled_stg: DataFrame) -> DataFrame:
+    """Which skills pay more or less than usual for the same role and level.
+
+    A job's usual pay is the median minimum of the other jobs of its role and
+    level. Groups are reduced to counts per value first, so none is sorted whole.
+    """
+    peers = ["job_role", "job_level"]
+    jobs = _usd_minima(labeled_stg)
+    pay = _counted(jobs, peers, "min_salary_estimate").where("n > 1")
+    # Without the job itself, the middle is the value at n div 2, or the next one if the job is at or below it.
+    half = F.floor(F.col("n") / 2)
+    middle = pay.groupBy(*peers).agg(_at(half, "min_salary_estimate").alias("here"), _at(half + 1, "min_salary_estimate").alias("next"))
+    usual = F.when(half <= F.col("upto") - 1, F.col("here")).otherwise(F.col("next"))
+    beside = pay.join(middle, peers).select(*peers, "min_salary_estimate", (F.col("min_salary_estimate") - usual).cast("long").alias("difference"))
+    skilled = jobs.select(*peers, "min_salary_estimate", F.explode(distinct_skill_pieces("raw_skills")).alias("skill_name"))
+    skilled = skilled.join(beside, [*peers, "min_salary_estimate"])
+    half_up = F.floor((F.col("n") + 1) / 2)
+    pays = _counted(skilled, ["skill_name"], "min_salary_estimate").groupBy("skill_name").agg(
+        F.max("n").alias("n_jobs"), _at(half_up, "min_salary_estimate").alias("median_min")
+    )
+    premiums = _counted(skilled, ["skill_name"], "difference").groupBy("skill_name").agg(_at(half_up, "difference").alias("premium"))
+    return pays.join(premiums, "skill_name").select("skill_name", "n_jobs", "median_min", "premium")

@@ -167,6 +167,11 @@ def posting_reposts(spark, root):
     return ar.posting_reposts(_s(spark, root))
 
 
+def time_to_fill(spark, root):
+    """Share of each role's postings still listed after each number of days, open ones treated fairly."""
+    return ar.time_to_fill(_s(spark, root), rule_sets(tables.title_rules(spark, root))[ROLE])
+
+
 def assign_new_ids(spark, root):
     """Ids for archive keys not yet in the warehouse, after its largest id."""
     state = tables.raw_jobs(spark, root)
@@ -476,3 +481,38 @@ SELECT k, h.snapshot_file, n.snapshot_file, h.salary, n.salary, h.skills, n.skil
 FROM held h JOIN newest n USING (k)
 WHERE h.salary IS DISTINCT FROM n.salary OR h.skills IS DISTINCT FROM n.skills
 """
+
+TIME_TO_FILL_SQL = f"""
+WITH ends AS (
+    SELECT k, min(ts) AS a, max(ts) AS z, trim((arg_min({{'title': job_title}}, row_pos) FILTER (newest)).title, ' ') AS title
+    FROM (SELECT *, snapshot_file = max(snapshot_file) OVER (PARTITION BY k) AS newest FROM ({ALL_ROWS_SQL})) GROUP BY k
+),
+lab AS ({title_labels_sql('ends')}),
+kept AS (
+    SELECT job_role, (z::DATE - a::DATE)::INTEGER AS days, z < (SELECT max(ts) FROM ({ALL_ROWS_SQL})) - INTERVAL 7 DAY AS closed
+    FROM ends e JOIN lab l ON l.title IS NOT DISTINCT FROM e.title
+),
+closings AS (
+    SELECT job_role, days AS days_listed, count(*) FILTER (closed)::BIGINT AS n_closed,
+           (SELECT count(*) FROM kept o WHERE o.job_role = k.job_role AND o.days >= k.days)::BIGINT AS at_risk
+    FROM kept k GROUP BY job_role, days HAVING n_closed > 0
+)
+SELECT job_role, days_listed, at_risk, n_closed,
+       product(1 - n_closed / at_risk) OVER (PARTITION BY job_role ORDER BY days_listed) AS share_listed
+FROM closings
+"""
+
+TOP_SKILLS_RECENT_SQL = f"""
+WITH seen AS (
+    SELECT DISTINCT ts::DATE AS day, k, unnest({_SKILL_PIECES.format(c='skills')}) AS skill_name
+    FROM ({ALL_ROWS_SQL}) WHERE skills IS NOT NULL AND skills <> 'N/A'
+),
+dates AS (SELECT DISTINCT ts::DATE AS report_date FROM ({ALL_ROWS_SQL})),
+counts AS (
+    SELECT report_date, skill_name, count(DISTINCT k)::BIGINT AS job_count
+    FROM dates JOIN seen ON day BETWEEN report_date - 29 AND report_date GROUP BY ALL
+)
+SELECT report_date, row_number() OVER (PARTITION BY report_date ORDER BY job_count DESC, skill_name)::INTEGER AS rank,
+       skill_name, job_count
+FROM counts QUALIFY rank <= 20
+"""

@@ -157,6 +157,11 @@ def title_rule_audit_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.title_rule_audit(tables.raw_jobs(spark, root), rule_rows(tables.title_rules(spark, root)))
 
 
+def skill_pay_premium_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per skill: jobs with USD pay, their median minimum, and how far it lies from what is usual for their role and level."""
+    return rep.skill_pay_premium(with_labels(staged(spark, root), rules(spark, root)))
+
+
 def approx_salary_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50 and p90 of the USD minimum per job role."""
     return rep.approx_salary_quantiles(categorized(spark, root, keep_usd=True))
@@ -373,3 +378,22 @@ UNION ALL
 SELECT r.rule_set, r.rule_rank, r.label, NULL, coalesce(n, 0), coalesce(n, 0), coalesce(n, 0)
 FROM rules r LEFT JOIN unmatched USING (rule_set) WHERE r.pattern IS NULL
 """
+
+SKILL_PAY_PREMIUM_SQL = f"""
+WITH jobs AS (
+    SELECT job_id, job_role, job_level, min_salary_estimate AS pay, raw_skills FROM ({CATEGORIZED_SQL})
+    WHERE is_usd AND min_salary_estimate IS NOT NULL
+),
+beside AS (
+    SELECT j.job_id, j.pay, list_sort(list(o.pay)) AS others
+    FROM jobs j JOIN jobs o ON o.job_role = j.job_role AND o.job_level = j.job_level AND o.job_id <> j.job_id
+    GROUP BY ALL
+),
+skilled AS (
+    SELECT DISTINCT s.skill_name, b.job_id, b.pay, b.pay - others[(len(others) + 1) // 2] AS difference
+    FROM beside b JOIN ({EXPLODE_SKILLS_SQL}) s ON s.job_id = b.job_id
+)
+SELECT skill_name, count(*)::BIGINT AS n_jobs, list_sort(list(pay))[(count(*) + 1) // 2] AS median_min,
+       list_sort(list(difference))[(count(*) + 1) // 2]::BIGINT AS premium
+FROM skilled GROUP BY skill_name
+"""

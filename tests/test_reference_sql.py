@@ -57,6 +57,8 @@ CASES = [
     (ar.skill_name_variants, ar.SKILL_NAME_VARIANTS_SQL),
     (ar.title_key_variants, ar.TITLE_KEY_VARIANTS_SQL),
     (ar.late_overwrites, ar.LATE_OVERWRITES_SQL),
+    (ar.time_to_fill, ar.TIME_TO_FILL_SQL),
+    (m.skill_pay_premium_report, m.SKILL_PAY_PREMIUM_SQL),
     (m.title_rule_audit_report, m.TITLE_RULE_AUDIT_SQL),
     (rp.sightings_replay, rp.REPLAYED_STATE_SQL),
     (rp.merge_audit, rp.MERGE_AUDIT_SQL),
