@@ -1,14 +1,16 @@
 """The main text of web pages, by boosted trees over the page's elements.
 
-A page becomes a tree of block elements. Each has features of its place (depth,
-siblings), its subtree (text, tags, links per character) and its attribute
-tokens. Gradient-boosted trees score every element as main text or not. Choices
-are then made for the whole tree at once: below an element that is left out
-nothing is kept, and of all choices that obey this the one with the best total
-score is taken, so ancestors and descendants never contradict each other.
-
-The trees are trained on pages laid out from LAYOUTS with invented words, which
-cover the usual ways to mark up an article and what surrounds it.
+A page becomes a tree of its block elements and of the named elements inside
+lines. Each has features of its place (depth, siblings, text before it), its
+subtree (text, tags, links per character) and its attribute tokens.
+Gradient-boosted trees score every element as main text or not. Choices are then
+made for the whole tree at once: below an element that is left out nothing is
+kept, and of all choices that obey this the one with the best total score is
+taken, so ancestors and descendants never contradict each other.
+
+The trees are trained on generated pages with invented words, which cover the
+usual ways to mark up an article and what surrounds it. What an attribute token
+speaks for is learned from the same pages.
 
 A null or empty page has empty text. Unclosed, crossed and stray tags are
 tolerated. Repeated pages are extracted each, an empty table gives an empty
@@ -33,27 +35,21 @@ from pyspark.sql import functions as F
 from hirelens.llm.shared import read_table
 from hirelens.shipping import ship_package
 
-TRAINING_PAGES = 300
-TREES = 12
-DEPTH = 4
+TRAINING_PAGES = 600
+TREES = 16
+DEPTH = 5
 
 BLOCKS = set(
     "html body article section main div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
-    "blockquote pre figure figcaption nav header footer aside form fieldset address details summary center hr br".split()
+    "blockquote pre figure figcaption nav header footer aside form fieldset address details summary dialog hgroup menu search center hr br".split()
 )
 VOID = {"hr", "br"}
 RAW = {"script", "style", "textarea", "title", "iframe"}  # hold no tags, and run to the end of the page if not closed
 UNSEEN = {"noscript", "template", "select", "svg", "button", "object"}  # left out with all they hold, if closed
 CLOSES_P = BLOCKS - {"br", "html", "body"}
 
-# Attribute tokens that speak for and against main text.
-MAIN_TOKENS = set("article content entry post story main body text articlebody prose".split())
-SIDE_TOKENS = set(
-    "nav menu navbar breadcrumb breadcrumbs header masthead footer sidebar aside widget related ad ads advert adverts "
-    "advertisement banner sponsored sponsor promo cookie cookies consent notice alert popup modal newsletter subscribe "
-    "signup login form search comment comments respond reply disqus share social tags pagination copyright legal "
-    "disclaimer toolbar skip".split()
-)
+# Elements inside a line; those with a class, id or role are judged like blocks.
+INLINE = set("span small ins em b i strong u font label mark sup sub cite time code big".split())
 SIDE_TAGS = {"nav", "header", "footer", "aside", "form", "fieldset", "address"}
 
 _PART = re.compile(
@@ -74,12 +70,13 @@ class Element:
     parent: int
     depth: int
     tokens: set[str]
-    texts: list[tuple[int, str]] = field(default_factory=list)  # (order in the page, block of text)
+    texts: list[tuple[int, int, str]] = field(default_factory=list)  # (block of text, order in the page, text)
     place: int = 0
     children: int = 0
     chars: int = 0
     linked: int = 0
     tags: int = 0
+    before: int = 0  # characters of text before it
 
 
 def parts(page: str) -> list[tuple[int, int, str, re.Match]]:
@@ -111,66 +108,93 @@ def parts(page: str) -> list[tuple[int, int, str, re.Match]]:
 
 
 def parse(page: str | None) -> list[Element]:
-    """The page's block elements, parents first."""
+    """The page's judged elements, parents first."""
     tree = [Element("page", -1, 0, set())]
-    open_, texts, block, links, order = [0], [], [], 0, 0
-
-    def end_block() -> None:
-        nonlocal order
-        text = _SPACES.sub(" ", html.unescape("".join(block))).strip()
-        block.clear()
-        if text:
-            tree[open_[-1]].texts.append((order, text))
-            tree[open_[-1]].chars += len(text)
-            order += 1
+    open_ = [("page", 0)]  # tag, and the element that text there belongs to
+    block, links, order, seen = 0, 0, 0, 0
+
+    def add(raw: str) -> None:
+        nonlocal order, seen
+        e, size = tree[open_[-1][1]], len(raw.strip())
+        e.texts.append((block, order, raw))
+        e.chars += size
+        e.linked += size * (links > 0)
+        order, seen = order + 1, seen + size
+
+    def begin(tag: str, attrs: str) -> None:
+        up = open_[-1][1]
+        tokens = {t for v in _NAMES.findall(attrs) for t in _TOKEN.findall(v.lower())} if attrs else set()
+        if tag in INLINE and not tokens:
+            open_.append((tag, up))
+            return
+        tree[up].children += 1
+        tree.append(Element(tag, up, tree[up].depth + 1, tokens, place=tree[up].children, before=seen))
+        open_.append((tag, len(tree) - 1))
+
+    def end(tag: str) -> None:
+        """Close the nearest open ``tag``; what is inside a line ends with its block."""
+        for k in range(len(open_) - 1, 0, -1):
+            if open_[k][0] == tag:
+                del open_[k:]
+                return
+            if tag in INLINE and open_[k][0] in BLOCKS:
+                return
 
     page, at = page or "", 0
-    for start, end, tag, m in parts(page):
+    for start, stop, tag, m in parts(page):
         if start > at:
-            block.append(page[at:start])
-            tree[open_[-1]].linked += (start - at) * (links > 0)
-        at = end
+            add(page[at:start])
+        at = stop
         if not tag:
             continue
-        tree[open_[-1]].tags += 1
+        tree[open_[-1][1]].tags += 1
         if tag == "a":
             links = 0 if m["end"] else 1
+        if tag in INLINE:
+            end(tag) if m["end"] else begin(tag, m["attrs"] or "")
         if tag not in BLOCKS:
             continue
-        end_block()
+        block += 1
         if tag in VOID:
             continue
         if m["end"]:
-            if any(tree[k].tag == tag for k in open_):
-                while tree[open_.pop()].tag != tag:
-                    pass
+            end(tag)
             continue
-        if tag in CLOSES_P and tree[open_[-1]].tag == "p" or tag in ("li", "dt", "dd", "tr", "td", "th") and tree[open_[-1]].tag == tag:
+        while open_[-1][0] in INLINE:
             open_.pop()
-        up = open_[-1]
-        tree[up].children += 1
-        tokens = {t for v in _NAMES.findall(m["attrs"]) for t in _TOKEN.findall(v.lower())} if m["attrs"] else set()
-        tree.append(Element(tag, up, tree[up].depth + 1, tokens, place=tree[up].children))
-        open_.append(len(tree) - 1)
-    block.append(page[at:])
-    end_block()
+        last = open_[-1][0]
+        if tag in CLOSES_P and last == "p" or tag in ("li", "dt", "dd", "tr", "td", "th") and last == tag:
+            open_.pop()
+        begin(tag, m["attrs"] or "")
+    add(page[at:])
     return tree
 
 
-def features(tree: list[Element]) -> list[list[float]]:
+def joined(tree: list[Element], keep: list[bool] | None = None) -> str:
+    """The text of the kept elements: white space folded in each block, blocks joined by a space."""
+    blocks: dict[int, list[str]] = {}
+    for block, _, text in sorted(t for k, e in enumerate(tree) if keep is None or keep[k] for t in e.texts):
+        blocks.setdefault(block, []).append(text)
+    texts = (_SPACES.sub(" ", html.unescape("".join(b))).strip() for b in blocks.values())
+    return " ".join(t for t in texts if t)
+
+
+def features(tree: list[Element], leaning: dict[str, float]) -> list[list[float]]:
+    """``leaning`` says how much an attribute token speaks for main text."""
     chars, linked, tags = [e.chars for e in tree], [e.linked for e in tree], [e.tags + 1 for e in tree]
     for k in range(len(tree) - 1, 0, -1):
         for total in (chars, linked, tags):
             total[tree[k].parent] += total[k]
     out: list[list[float]] = []
     for k, e in enumerate(tree):
-        side, main = len(e.tokens & SIDE_TOKENS), len(e.tokens & MAIN_TOKENS)
-        above = out[e.parent] if k else [0.0] * 12
+        speaks = [leaning[t] for t in e.tokens if t in leaning]
+        above = out[e.parent] if k else [0.0] * 16
         out.append([
-            float(e.tag in SIDE_TAGS), float(e.tag in ("article", "main")), float(side), float(main),
-            max(above[4], above[0], min(1.0, above[2])), max(above[5], above[1], min(1.0, above[3])),  # an ancestor's marks
+            float(e.tag in SIDE_TAGS), float(e.tag in ("article", "main")), sum(speaks), min(speaks, default=0.0),
+            min(above[4], above[2]), max(above[5], above[2]), max(above[6], above[1]), max(above[7], above[0]),  # of its ancestors
             math.log1p(chars[k]), linked[k] / (chars[k] + 1), chars[k] / tags[k], float(e.depth),
             e.place / max(1, tree[e.parent].children), math.log1p(tree[e.parent].children),
+            e.before / (chars[0] + 1), float(e.tag in INLINE) + 2 * float(e.tag[0] == "h" and e.tag[1:].isdigit()),
         ])
     return out
 
@@ -189,21 +213,37 @@ def decode(tree: list[Element], scores: list[float]) -> list[bool]:
     return out
 
 
-# Places of the article and of what surrounds it; {} stands for the contents.
+# Names that sites give to what surrounds an article, and to the article.
+SIDE_NAMES = (
+    "nav menu navbar navigation breadcrumb breadcrumbs pagination pager toolbar skip masthead branding logo topbar footer colophon "
+    "copyright legal disclaimer sidebar aside widget related recommended popular trending more cookie cookies consent gdpr notice alert "
+    "popup modal overlay newsletter subscribe signup paywall ad ads advert adverts advertisement sponsored sponsor promo promoted banner "
+    "search login comments comment discussion discussions responses response replies reply respond disqus feedback guestbook reactions "
+    "share sharing social follow tags"
+).split()
+MAIN_NAMES = "article content entry post story main body text articlebody prose copy".split()
+SIDE_FORMS = ["{}", "{}", "{}", "{}-box", "site-{}", "{}_wrap", "{} block", "js-{}", "{}-list", "{}-area"]
+
+# Layouts: {} stands for words, {links} for list items that are links, {row} for links in a line, {name} for a side name.
 ARTICLES = [
-    "<article>{}</article>", "<main><article>{}</article></main>", "<main>{}</main>", '<div class="content">{}</div>',
-    '<div id="main"><div class="entry-content">{}</div></div>', '<div class="post"><div>{}</div></div>', "<article><div>{}</div></article>",
+    "<article>{}</article>", "<main><article>{}</article></main>", "<main>{}</main>", '<div class="{main}">{}</div>', "<div>{}</div>",
+    '<div id="{main}"><div class="{main}-{main}">{}</div></div>', '<div class="{main}"><div>{}</div></div>', "<article><div>{}</div></article>",
+    '<section class="{main}">{}</section>',
 ]
 SIDES = [
-    "<nav><ul>{links}</ul></nav>", "<header><p>{}</p></header>", "<footer>{}</footer>", "<aside><h3>{}</h3><p>{}</p></aside>",
-    '<div class="ad">{}</div>', '<div class="advert"><p>{}</p></div>', '<div class="menu"><ul>{links}</ul></div>',
-    '<div id="sidebar"><p>{}</p><ul>{links}</ul></div>', '<div class="cookie-notice"><p>{}</p></div>', "<form><p>{}</p></form>",
-    '<section class="comments"><div class="comment"><p>{}</p></div><div class="comment"><p>{}</p></div></section>',
-    '<div id="comments"><h3>{}</h3><ol><li><p>{}</p></li><li><p>{}</p></li></ol></div>', '<div class="footer"><p>{}</p></div>',
-    '<div class="newsletter"><p>{}</p></div>', '<div class="related"><ul>{links}</ul></div>', '<p class="notice">{}</p>',
+    "<nav><ul>{links}</ul></nav>", "<header><p>{}</p></header>", "<header><div>{}</div><ul>{links}</ul></header>", "<footer>{}</footer>",
+    "<footer><p>{}</p><p>{row}</p></footer>", "<aside><h3>{}</h3><p>{}</p></aside>", "<div>{row}</div>", "<p>{row}</p>", "<ul>{links}</ul>",
+    "<form><p>{}</p></form>", '<div class="{name}">{}</div>', '<div class="{name}"><p>{}</p></div>', '<div class="{name}"><p>{}</p></div>',
+    '<div id="{name}"><p>{}</p><ul>{links}</ul></div>', '<section class="{name}"><div><p>{}</p></div><div><p>{}</p></div></section>',
+    '<div id="{name}"><h3>{}</h3><ol><li><p>{}</p></li><li><p>{}</p></li></ol></div>', '<div class="{name}"><ul>{links}</ul></div>',
+    '<div class="{name}"><h4>{}</h4><div><b>{}</b><p>{}</p></div><div><b>{}</b><p>{}</p></div></div>', '<p class="{name}">{}</p>',
 ]
+TITLES = ["<h1>{}</h1>", "<h1>{}</h1>", "<header><h1>{}</h1></header>", "<header><h1>{}</h1><p>{}</p></header>", '<h1 class="{name}-{main}">{}</h1>']
 BODIES = ["<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</li><li>{}</li></ul>", "<blockquote><p>{}</p></blockquote>",
-          "<table><tr><td>{}</td><td>{}</td></tr></table>", "<pre>{}</pre>", "<p><b>{}<br><p>{}</p>", "<div>{}</div>"]
+          "<table><tr><td>{}</td><td>{}</td></tr></table>", "<pre>{}</pre>", "<p><b>{}<br><p>{}</p>", "<div>{}</div>", '<p>{} <a href="/">{}</a> {}</p>',
+          '<p>{} <span class="{main}">{}</span> {}</p>', '<p>{} <em class="x">{}</em></p>', '<div class="{name}-{main}"><p>{}</p></div>',
+          '<p class="{main}">{}</p>', "<figure><figcaption>{}</figcaption></figure>"]
+INSIDE = ['<span class="{name}">{}</span>', '<small class="{name}">{}</small>']
 
 
 def training_pages(n: int = TRAINING_PAGES, seed: int = 7) -> Iterator[tuple[str, str]]:
@@ -212,20 +252,33 @@ def training_pages(n: int = TRAINING_PAGES, seed: int = 7) -> Iterator[tuple[str
 
     def fill(layout: str, mark: str) -> str:
         def words() -> str:
-            return " ".join(mark + "x" * r.randint(1, 8) for _ in range(r.choice([1, 3, 12, 40, 90])))
+            return " ".join(mark + "x" * r.randint(1, 8) for _ in range(r.choice([1, 2, 4, 12, 40, 90])))
 
-        layout = layout.replace("{links}", "".join(f'<li><a href="/">{words()[:30]}</a></li>' for _ in range(r.randint(2, 9))))
-        return re.sub(r"\{\}", lambda _: words(), layout)
+        def link(form: str) -> str:
+            return form.replace("{}", " ".join(mark + "x" * r.randint(1, 7) for _ in range(r.choice([1, 1, 2, 4]))))
+
+        parts = {
+            "{links}": lambda: "".join(link('<li><a href="/">{}</a></li>') for _ in range(r.randint(2, 9))),
+            "{row}": lambda: r.choice([" ", " | ", " · "]).join(link('<a href="/">{}</a>') for _ in range(r.randint(2, 7))),
+            "{name}": lambda: r.choice(SIDE_FORMS).format(r.choice(SIDE_NAMES)) if mark == "s" else r.choice(SIDE_NAMES),
+            "{main}": lambda: r.choice(MAIN_NAMES),
+            "{}": words,
+        }
+        return re.sub(r"\{\w*\}", lambda m: parts[m[0]](), layout)
 
     for _ in range(n):
-        body = "".join(fill(r.choice(BODIES), "m") for _ in range(r.choice([1, 3, 8, 25])))
-        inside = fill(r.choice(SIDES), "s") if r.random() < 0.4 else ""
-        body = fill("<h1>{}</h1>", "m") + (inside + body if r.random() < 0.3 else body + inside)
-        parts = [fill(s, "s") for s in r.sample(SIDES, r.randint(1, 5))]
-        parts.insert(r.randint(0, len(parts)), r.choice(ARTICLES).replace("{}", body))
-        wrap = r.choice(["{}", "{}", '<div class="page">{}</div>', "<div><div>{}</div></div>"])
-        page = f"<!DOCTYPE html><html><head><title>s</title></head><body>{wrap.replace('{}', ''.join(parts))}</body></html>"
-        yield page, " ".join(t for e in parse(page) for _, t in e.texts if t[0] == "m")
+        bodies = [fill(r.choice(BODIES), "m") for _ in range(r.choice([1, 3, 8, 25]))]
+        for _ in range(r.choice([0, 0, 1, 2])):
+            bodies.insert(r.randint(0, len(bodies)), fill(r.choice(SIDES), "s"))
+        if r.random() < 0.3:
+            bodies.insert(0, "<p>" + fill("{} ", "m") + fill(r.choice(INSIDE), "s") + fill(" {}", "m") + "</p>")
+        body = fill(r.choice(TITLES), "m") + "".join(bodies)
+        sides = [fill(x, "s") for x in r.sample(SIDES, r.randint(1, 6))]
+        place = fill(r.choice(ARTICLES).replace("{}", "\0"), "m").replace("\0", body)
+        sides.insert(r.randint(0, len(sides)), place)
+        wrap = r.choice(["{}", "{}", '<div class="page">{}</div>', "<div><div>{}</div></div>", '<div id="wrapper">{}</div>'])
+        page = f"<!DOCTYPE html><html><head><title>s</title></head><body>{wrap.replace('{}', ''.join(sides))}</body></html>"
+        yield page, " ".join(w for w in joined(parse(page)).split() if w[0] == "m")
 
 
 def _nodes(tree: object) -> list[tuple]:
@@ -246,23 +299,41 @@ def _nodes(tree: object) -> list[tuple]:
     return out
 
 
-def train(spark: SparkSession) -> list[tuple[float, list[tuple]]]:
+@dataclass
+class Model:
+    leaning: dict[str, float]
+    trees: list[tuple[float, list[tuple]]]
+
+
+def _main_and_side(tree: list[Element]) -> list[tuple[int, int]]:
+    """Characters of main text and of other text below each element of a training page."""
+    out = [(0, 0)] * len(tree)
+    for k in range(len(tree) - 1, -1, -1):
+        words = " ".join(t for _, _, t in tree[k].texts).split()
+        main = sum(len(w) for w in words if w[0] == "m") + out[k][0]
+        side = sum(len(w) for w in words if w[0] == "s") + out[k][1]
+        out[k] = main, side
+        if k:
+            up = tree[k].parent
+            out[up] = out[up][0] + main, out[up][1] + side
+    return out
+
+
+def train(spark: SparkSession) -> Model:
     """Weighted trees that tell main text from the rest."""
+    pages = [(tree, _main_and_side(tree)) for tree in (parse(page) for page, _ in training_pages())]
+    counts: dict[str, list[int]] = {}
+    for tree, sizes in pages:
+        for e, (main, side) in zip(tree, sizes):
+            for t in e.tokens if main + side else ():
+                counts.setdefault(t, [1, 1])[main == 0] += 1
+    leaning = {t: math.log(main / side) for t, (main, side) in counts.items()}
     rows = []
-    for page, _ in training_pages():
-        tree = parse(page)
-        main, side = [0] * len(tree), [0] * len(tree)
-        for k in range(len(tree) - 1, -1, -1):
-            for _, text in tree[k].texts:
-                main[k] += text[0] == "m"
-                side[k] += text[0] != "m"
-            if k:
-                main[tree[k].parent] += main[k]
-                side[tree[k].parent] += side[k]
-        rows += [(float(main[k] > 0), Vectors.dense(x)) for k, x in enumerate(features(tree)) if main[k] + side[k]]
+    for tree, sizes in pages:
+        rows += [(float(main > 0), Vectors.dense(x)) for x, (main, side) in zip(features(tree, leaning), sizes) if main + side]
     data = spark.createDataFrame(rows, ["label", "features"]).coalesce(1)
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(data)
-    return [(w, _nodes(t)) for w, t in zip(model.treeWeights, model.trees)]
+    return Model(leaning, [(w, _nodes(t)) for w, t in zip(model.treeWeights, model.trees)])
 
 
 def score(trees: list[tuple[float, list[tuple]]], x: list[float]) -> float:
@@ -275,21 +346,20 @@ def score(trees: list[tuple[float, list[tuple]]], x: list[float]) -> float:
     return total
 
 
-def main_text(page: str | None, trees: list[tuple[float, list[tuple]]]) -> str:
+def main_text(page: str | None, model: Model) -> str:
     tree = parse(page)
-    keep = decode(tree, [score(trees, x) for x in features(tree)])
-    return " ".join(text for _, text in sorted(t for e, k in zip(tree, keep) if k for t in e.texts))
+    return joined(tree, decode(tree, [score(model.trees, x) for x in features(tree, model.leaning)]))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page."""
     spark = pages.sparkSession
     ship_package(spark)
-    trees = train(spark)
+    model = train(spark)
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            text = [main_text(page, trees) for page in rows["html"]]
+            text = [main_text(page, model) for page in rows["html"]]
             yield pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": text, "n_chars": [len(t) for t in text]})
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
