@@ -24,6 +24,7 @@ import base64
 import os
 import re
 import zlib
+from array import array
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -99,8 +100,8 @@ class Document:
     ids: bytes
     used: int = 0
 
-    def __len__(self) -> int:
-        return len(self.ids) // ID_BYTES
+    def __post_init__(self):
+        self.size = len(self.ids) // ID_BYTES
 
 
 class SourceQueues:
@@ -109,6 +110,7 @@ class SourceQueues:
     def __init__(self):
         self.waiting: dict[str | None, deque[Document]] = {}
         self.left: Counter[str | None] = Counter()  # tokens waiting
+        self.tokens = 0
         self.share: dict[str | None, float] = {}
         self.owed: dict[str | None, float] = {}
 
@@ -117,7 +119,8 @@ class SourceQueues:
         if source not in self.share:
             self.share[source], self.owed[source], self.waiting[source] = max(share, LEAST_SHARE), owed, deque()
         self.waiting[source].append(document)
-        self.left[source] += len(document)
+        self.left[source] += document.size
+        self.tokens += document.size
 
     def _run(self, source: str | None, tokens: int) -> Iterator[tuple[Document, int, int]]:
         """The source's next ``tokens`` tokens as (document, start, length)."""
@@ -125,11 +128,11 @@ class SourceQueues:
         queue = self.waiting[source]
         while tokens:
             document = queue[0]
-            length = min(tokens, len(document) - document.used)
+            length = min(tokens, document.size - document.used)
             yield document, document.used, length
             document.used += length
             tokens -= length
-            if document.used == len(document):
+            if document.used == document.size:
                 queue.popleft()
 
     def window(self, size: int) -> Iterator[tuple[Document, int, int]]:
@@ -138,6 +141,7 @@ class SourceQueues:
             self.owed[source] += share * size
         taken = dict.fromkeys(self.share, 0)
         room = size
+        self.tokens -= size
         while room:
             open_ = [s for s, n in self.left.items() if n > taken[s]]
             parts = [self.share[s] * min(2.0, max(0.5, self.owed[s] / (self.share[s] * size * MADE_UP_OVER) + LEVEL)) for s in open_]
@@ -153,8 +157,30 @@ class SourceQueues:
             yield from self._run(s, tokens)
 
 
-def _pieces(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE_SCHEMA.split(", ")]).astype({"doc_id": "Int64"})
+class Pieces:
+    """Rows of PIECE_SCHEMA, held by column: there are many, and each is small."""
+
+    NUMBERS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+    def __init__(self):
+        self.numbers, self.sources, self.no_id = array("q"), [], []
+
+    def add(self, d: Document, start: int, length: int, sequence: int, offset: int) -> None:
+        part = memoryview(d.ids)[start * ID_BYTES : (start + length) * ID_BYTES]
+        if d.doc_id is None:
+            self.no_id.append(len(self.sources))
+        self.sources.append(d.source)
+        self.numbers.extend((d.doc_id or 0, start, length, zlib.crc32(part), d.size, sequence, offset))
+
+    def take(self) -> pd.DataFrame:
+        table = np.array(self.numbers, dtype=np.int64).reshape(-1, len(self.NUMBERS))
+        out = pd.DataFrame(table, columns=self.NUMBERS)
+        if self.no_id:
+            out["doc_id"] = out["doc_id"].astype("Int64")
+            out.loc[self.no_id, "doc_id"] = pd.NA
+        out.insert(1, "source", pd.Series(self.sources, dtype=object))
+        self.__init__()
+        return out
 
 
 def _dealt(docs: DataFrame, parts: int) -> DataFrame:
@@ -189,14 +215,13 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDO
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = ChunkIds(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-        queues, sequence, rows = SourceQueues(), TaskContext.get().partitionId() << 32, []
+        queues, sequence, pieces = SourceQueues(), TaskContext.get().partitionId() << 32, Pieces()
 
         def pack_window(size: int) -> None:
             nonlocal sequence
             offset = 0
             for d, start, length in queues.window(size):
-                part = memoryview(d.ids)[start * ID_BYTES : (start + length) * ID_BYTES]
-                rows.append((d.doc_id, d.source, start, length, zlib.crc32(part), len(d), sequence, offset))
+                pieces.add(d, start, length, sequence, offset)
                 offset += length
             sequence += 1
 
@@ -206,14 +231,13 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDO
                 batch["doc_id"], none, batch["source"], batch["text"], batch["share"], batch["owed"]
             ):
                 queues.put(Document(None if missing else int(doc_id), source, ids.of(text) + end), share, owed)
-                while queues.left.total() > QUEUED_TOKENS:
+                while queues.tokens > QUEUED_TOKENS:
                     pack_window(window)
-            if rows:
-                yield _pieces(rows)
-                rows = []
-        while left := queues.left.total():
+            if pieces.sources:
+                yield pieces.take()
+        while left := queues.tokens:
             pack_window(window if left >= window else 1 << (left.bit_length() - 1))
-        yield _pieces(rows)
+        yield pieces.take()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.coalesce("text", F.lit("")).alias("text"))
     parts = max(1, texts.rdd.getNumPartitions())
