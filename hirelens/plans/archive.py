@@ -9,6 +9,7 @@ from hirelens.functions.rules import ROLE, rule_sets
 from hirelens.operators import archive as ar
 from hirelens.operators.ids import assign_ids
 from hirelens.operators.merge import max_id
+from hirelens.operators.near_texts import misspelt_postings as misspelt
 from hirelens.plans.models import rounded_mean_sql, title_labels_sql
 from hirelens.sources import tables
 
@@ -117,6 +118,11 @@ def link_posting_keys(spark, root):
     return ar.link_posting_keys(_s(spark, root))
 
 
+def misspelt_postings(spark, root):
+    """Pairs of postings that differ by a character or two in title and company, to review as misspellings."""
+    return misspelt(_s(spark, root))
+
+
 def late_overwrites(spark, root):
     """Postings whose salary or skills are out of date because an older snapshot landed after a newer one."""
     return ar.late_overwrites(_s(spark, root))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.functions.rules import rule_rows, rule_sets
 from hirelens.operators import estimates as est
 from hirelens.operators import reports as rep
+from hirelens.operators.named_skills import skills_named_in_titles
 from hirelens.operators.staging import categorize_jobs, stage_jobs, with_labels
 from hirelens.sources import tables
 from hirelens.workspace import run_folder, written
@@ -43,6 +44,11 @@ def explode_skills_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.explode_skills(staged(spark, root))
 
 
+def skills_named_in_titles_report(spark: SparkSession, root: str) -> DataFrame:
+    """Skills that a job's title names but its skill list lacks, so that the skills report misses them."""
+    return skills_named_in_titles(staged(spark, root))
+
+
 def skill_demand_report(spark: SparkSession, root: str) -> DataFrame:
     """fct_skills: distinct jobs per skill."""
     return rep.skill_demand(staged(spark, root))
