@@ -10,22 +10,24 @@ part whole, moved by at most two places.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.archive import normal_texts
+from hirelens.operators.spread import spread
+from hirelens.shipping import ship_package
 from hirelens.workspace import written
 
 MAX_EDITS = 2
 SHORT_TEXT = 100
+TEXTS_AT_ONCE = 256
 
-# Hashes of what is left of a text without two, one or none of its characters.
-_REMAINDERS = """
-array_append(flatten(transform(sequence(1, greatest(length(text), 1)), i ->
-    transform(sequence(i + 1, greatest(length(text), i) + 1), j ->
-        xxhash64(concat(substring(text, 1, i - 1), substring(text, i + 1, j - i - 1), substring(text, j + 1)))))),
-xxhash64(text))
-"""
+# The weight of a character's place in a remainder's hash: powers of a large odd number.
+WEIGHTS = np.cumprod(np.full(SHORT_TEXT + MAX_EDITS, 0x9E3779B97F4A7C15, dtype=np.uint64))
 
 # A part of a long text is named by the text's length, the part's number and its characters.
 _PARTS = """
@@ -41,18 +43,53 @@ flatten(transform(sequence(length(text), length(text) + 2), n -> flatten(transfo
 """
 
 
+def remainders(text: str) -> np.ndarray:
+    """Hashes of what is left of ``text`` without none, one or two of its characters.
+
+    A hash is a sum over characters, weighted by place, so that of a remainder is put together from the sums of the
+    characters before, between and after the deleted ones, which have moved by no, one and two places.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.uint64) + np.uint64(1)
+    n = len(codes)
+    kept, moved, moved_twice = (
+        np.concatenate(([np.uint64(0)], np.cumsum(codes * WEIGHTS[2 - places : n + 2 - places], dtype=np.uint64))) for places in range(3)
+    )
+    i, j = np.triu_indices(n, 1)
+    two = kept[i] + (moved[j] - moved[i + 1]) + (moved_twice[n] - moved_twice[j + 1])
+    one = kept[:n] + (moved[n] - moved[1:])
+    return np.unique(np.concatenate((kept[n:], one, two))).view(np.int64)
+
+
+def _remainder_keys(texts: DataFrame) -> DataFrame:
+    """(id, key) for every remainder of the short texts."""
+    ship_package(texts.sparkSession)
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for at in range(0, len(rows), TEXTS_AT_ONCE):
+                some = rows.iloc[at : at + TEXTS_AT_ONCE]
+                keys = [remainders(t) for t in some["text"]]
+                yield pd.DataFrame({"id": np.repeat(some["id"].to_numpy(), [len(k) for k in keys]), "key": np.concatenate(keys)})
+
+    return spread(texts).mapInPandas(run, "id long, key long")
+
+
 def near_texts(texts: DataFrame) -> DataFrame:
     """(a, b, distance) for all pairs a < b of the distinct values of ``text`` that are one or two edits apart."""
-    def keyed(rows: DataFrame, keys: str, name: str) -> DataFrame:
-        return rows.select(F.col("text").alias(name), F.explode(F.array_distinct(F.expr(keys))).alias("key"))
-
-    short = texts.where(F.length("text") <= SHORT_TEXT)
+    texts = written(texts.select(F.xxhash64("text").alias("id"), "text"), "texts")
+    short = written(_remainder_keys(texts.where(F.length("text") <= SHORT_TEXT)), "remainders")
     long = texts.where(F.length("text") > SHORT_TEXT - MAX_EDITS)
-    edits = F.levenshtein("a", "b", MAX_EDITS)
-    met = keyed(short, _REMAINDERS, "a").join(keyed(short, _REMAINDERS, "b"), "key").where((F.col("a") < F.col("b")) & (edits > 0))
-    parts = keyed(long, _SHARED_PARTS, "a").join(keyed(long, _PARTS, "b"), "key").where(edits > 0)
-    both = met.select("a", "b").union(parts.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
-    return both.withColumn("distance", edits)
+
+    def parts(keys: str, name: str) -> DataFrame:
+        return long.select(F.col("id").alias(name), F.explode(F.array_distinct(F.expr(keys))).alias("key"))
+
+    met = short.withColumnRenamed("id", "x").join(short.withColumnRenamed("id", "y"), "key").where("x < y").select("x", "y")
+    shared = parts(_SHARED_PARTS, "x").join(parts(_PARTS, "y"), "key").where("x <> y").select(F.least("x", "y"), F.greatest("x", "y"))
+    pairs = met.union(shared).distinct()
+    pairs = pairs.join(texts.select(F.col("id").alias("x"), F.col("text").alias("s")), "x")
+    pairs = pairs.join(texts.select(F.col("id").alias("y"), F.col("text").alias("t")), "y")
+    near = pairs.select(F.least("s", "t").alias("a"), F.greatest("s", "t").alias("b"), F.levenshtein("s", "t", MAX_EDITS).alias("distance"))
+    return near.where("distance > 0")
 
 
 def misspelt_postings(sightings: DataFrame) -> DataFrame:
