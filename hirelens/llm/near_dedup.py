@@ -4,13 +4,17 @@ A text's 64-bit fingerprint has a bit set where over half of its shingles'
 XXH64 hashes have it set. Fingerprints are linked when they differ in at most
 ``max_bits`` bits, and linked documents form a component.
 
-Links are found by looking up small Hamming balls. A fingerprint is cut into
-segments; each segment in turn is varied within a ball of half the allowed
-distance, and the varied segment with the other segments is looked up in one
-table. Two fingerprints within the distance meet at a key half-way, and all that
-meet at a key are within the distance of each other, so linking them to the
-smallest is complete. Keying by the varied segment alone would gather every
-near copy of a popular text at one key and compare all pairs of them.
+Links are found by multi-index hashing. A fingerprint is cut into so many
+segments that two within ``max_bits`` differ in at most one bit of some segment.
+A table holds every fingerprint under each of its segments; each segment is
+varied in up to one bit, the matches are fetched from the table, and their whole
+distance is verified.
+
+Near copies of a popular text all share segments, and comparing all pairs of
+them would take quadratic time. Where more than ``CROWDED`` fingerprints share a
+segment, those that look it up are linked by keys of all 64 bits instead: two
+within the distance meet at a key half-way, and all that meet at one are within
+the distance of each other, so linking them to the smallest is complete.
 
 A text with fewer words than a shingle is one shingle; a text without words, or
 null, has fingerprint zero and is linked like any other. Rows with equal ids are
@@ -35,7 +39,7 @@ from hirelens.shipping import ship_package
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-SEGMENT_BITS = 16
+CROWDED = 64
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
 
@@ -69,18 +73,44 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return written(texts.mapInPandas(run, "doc_id long, text_key long, fp long"), "fingerprints")
 
 
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
 def _ball(radius: int) -> list[int]:
-    """Masks that vary up to ``radius`` bits of 64, segment by segment."""
+    """Masks that vary up to ``radius`` bits of 64."""
     masks = {0}
     for _ in range(radius):
-        masks |= {
-            m ^ (1 << (segment + bit)) for m in masks for segment in range(0, 64, SEGMENT_BITS) for bit in range(SEGMENT_BITS)
-        }
-    return [m - (1 << 64) if m >> 63 else m for m in sorted(masks)]
-
-
-def links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Edges (a, b) that connect all distinct fingerprints ``fp`` within ``max_bits`` bits, and no others.
+        masks |= {m ^ (1 << bit) for m in masks for bit in range(64)}
+    return [_signed(m) for m in sorted(masks)]
+
+
+def _segment_keys(fps: DataFrame, max_bits: int, vary: bool) -> DataFrame:
+    """(fp, segment, bits): the bits of every segment of each fingerprint, and with ``vary`` those one bit away."""
+    n = max_bits // 2 + 1
+    keys = []
+    for k in range(n):
+        low, high = 64 * k // n, 64 * (k + 1) // n
+        bits = F.col("fp").bitwiseAND(F.lit(_signed((1 << high) - (1 << low))))
+        flips = [0] + [1 << b for b in range(low, high) if vary]
+        keys += [F.struct(F.lit(k).alias("segment"), bits.bitwiseXOR(F.lit(_signed(f))).alias("bits")) for f in flips]
+    return fps.select("fp", F.inline(F.array(*keys)))
+
+
+def links(fps: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
+    """Edges (a, b) that connect all distinct fingerprints ``fp`` within ``max_bits`` bits, and no others."""
+    key = ["segment", "bits"]
+    table, lookups = _segment_keys(fps, max_bits, vary=False), _segment_keys(fps, max_bits, vary=True)
+    full = written(table.groupBy(key).count().where(F.col("count") > crowded).select(key), "crowded_segments")
+    found = lookups.join(table.join(full, key, "left_anti").withColumnRenamed("fp", "match"), key)
+    near = F.bit_count(F.col("fp").bitwiseXOR(F.col("match"))) <= max_bits
+    found = found.where((F.col("match") < F.col("fp")) & near).select(F.col("fp").alias("a"), F.col("match").alias("b"))
+    popular = written(lookups.join(full, key, "left_semi").select("fp").distinct(), "popular_fingerprints")
+    return found.union(_links_half_way(popular, max_bits))
+
+
+def _links_half_way(fps: DataFrame, max_bits: int) -> DataFrame:
+    """The edges of ``links``, found by varying whole fingerprints in up to half of the bits.
 
     For an odd distance one side of a pair varies a bit more than the other;
     only the less varied side may be the one that others are linked to.

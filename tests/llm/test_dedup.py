@@ -121,8 +121,8 @@ def test_links_for_every_distance(spark):
                 f ^= 1 << r.randrange(64)
     fps = sorted(f - 2**64 if f >> 63 else f for f in fps)
     table_ = spark.createDataFrame([(f,) for f in fps], "fp long")
-    for bits in (1, 2):
-        edges = near_dedup.links(table_, bits)
+    for bits, crowded in ((1, 64), (2, 64), (2, 3), (4, 64)):
+        edges = near_dedup.links(table_, bits, crowded)
         roots = {x.node: x.root for x in components(edges).collect()}
         want = brute_components([f % 2**64 for f in fps], bits)
         groups = {}
