@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.shared import WORD, read_table
+from hirelens.llm.shared import WORD, read_table, written
 from hirelens.shipping import ship_package
 
 WINDOW_WORDS = 8
@@ -111,3 +112,13 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every document's measurements, failed rules, and whether the current policy keeps it."""
     rows = ledger(read_table(spark, root, "documents"))
     return rows.withColumns({"base_failed": fails("base"), "kept": ~(fails("base") | fails(CURRENT_POLICY))})
+
+
+def rule_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Per policy and rule: documents that fail the rule, and those that the policy would keep without it.
+
+    The ledger is written once, and every policy is counted from it.
+    """
+    rows = written(ledger(read_table(spark, root, "documents")), "quality_ledger")
+    counts = [ablations(rows, policy).select(F.lit(policy).alias("policy"), "rule", "n_failed", "n_only_this") for policy in POLICIES]
+    return reduce(DataFrame.unionByName, counts)
