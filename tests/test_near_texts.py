@@ -7,11 +7,11 @@ import unicodedata
 
 import pytest
 
-from hirelens.operators.near_texts import near_texts
+from hirelens.operators.near_texts import misspelt_postings, near_texts
 from hirelens.operators.staging import stage_jobs
 from hirelens.operators.named_skills import skills_named_in_titles
 from hirelens.plans import archive, models
-from hirelens.schemas import RAW_JOBS
+from hirelens.schemas import JOB_SIGHTINGS, RAW_JOBS
 from tests.compare import data_dir, duck
 
 
@@ -70,6 +70,17 @@ def test_misspelt_postings(spark, sf):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_edits_in_title_and_company(spark):
+    # Made-up postings: edits in the title, in the company, in both, and too many.
+    forms = [("engineer", "acme"), ("enginer", "acme"), ("engineer", "acmee"), ("enginer", "acne"), ("engineerss", "acme"), ("engineerss", "acne"), ("n/a", "acme")]
+    rows = [("raw/jobs_20260101_000000.csv", k, None, t.upper(), c, None, None, None) for k, (t, c) in enumerate(forms)]
+    got = misspelt_postings(spark.createDataFrame(rows, JOB_SIGHTINGS)).collect()
+    pairs = itertools.combinations(sorted(forms[:-1]), 2)
+    want = {(*a, *b, d) for a, b in pairs if (d := edits(a[0], b[0]) + edits(a[1], b[1])) <= 2}
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    assert {r.title_a == r.title_b for r in got} == {r.company_a == r.company_b for r in got} == {True, False}
+
+
 def named(jobs):
     """jobs: (job_id, title, skills); every known skill is searched for in every title."""
     lists = {i: {fold(p) for p in (s or "").split(",") if p.strip(" ")} if s and s.strip(" ") != "N/A" else set() for i, _, s in jobs}
