@@ -1,6 +1,6 @@
 """From stored listing pages to posting batches.
 
-``page_cards`` runs the card parser over each page inside ``mapInPandas``
+``page_cards`` runs the card parser over each page inside ``mapInArrow``
 (Arrow batches of pages, parsed in the tasks that read them; an input in
 fewer partitions than task slots is first spread round-robin). It
 emits one row per card, and one row with ``card_pos`` NULL for a page with no
@@ -20,14 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.functions.cards import extract
 from hirelens.functions.keys import job_key
-from hirelens.operators.spread import spread
+from hirelens.operators.spread import ROWS_AT_ONCE, arrow_rows, spread
 from hirelens.shipping import ship_package
 
 PAGE_CARDS = T.StructType(
@@ -44,20 +44,25 @@ PAGE_CARDS = T.StructType(
         T.StructField("skills", T.StringType()),
     ]
 )
-NAMES = [f.name for f in PAGE_CARDS.fields]
 
 
-def _parse_pages(batches: Iterator[pd.DataFrame], lenient: bool = False) -> Iterator[pd.DataFrame]:
+def _parse_pages(batches: Iterator[pa.RecordBatch], lenient: bool = False) -> Iterator[pa.RecordBatch]:
+    """Parse page by page and hand on the cards of a few pages at a time, however many pages a batch holds."""
+    out: list[tuple] = []
     for pages in batches:
-        out: list[tuple] = []
-        for page_id, crawl_id, page_no, failed, html in pages.itertuples(index=False, name=None):
+        for page in zip(*pages.columns):
+            page_id, crawl_id, page_no, failed, html = (value.as_py() for value in page)
             cards = [] if failed or html is None else extract(html, lenient)
-            head = (int(page_id), crawl_id, None if pd.isna(page_no) else int(page_no), bool(failed), len(cards))
+            head = (page_id, crawl_id, page_no, failed, len(cards))
             if not cards:
                 out.append(head + (None, None, None, None, None))
             for i, c in enumerate(cards):
                 out.append(head + (i,) + c)
-        yield pd.DataFrame.from_records(out, columns=NAMES).astype({"card_pos": "Int32", "page_no": "Int32"})
+            if len(out) >= ROWS_AT_ONCE:
+                yield arrow_rows(out, PAGE_CARDS)
+                out = []
+    if out:
+        yield arrow_rows(out, PAGE_CARDS)
 
 
 def fetch_failed() -> F.Column:
@@ -65,7 +70,7 @@ def fetch_failed() -> F.Column:
     return F.col("html").isNull() | status.isNull() | (status < 200) | (status > 299)
 
 
-def _parse_pages_leniently(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_pages_leniently(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _parse_pages(batches, lenient=True)
 
 
@@ -79,7 +84,7 @@ def page_cards(pages: DataFrame, lenient: bool = False) -> DataFrame:
         (fetch_failed() if "http_status" in pages.columns else F.col("html").isNull()).alias("failed"),
         "html",
     )
-    return spread(src).mapInPandas(_parse_pages_leniently if lenient else _parse_pages, PAGE_CARDS)
+    return spread(src).mapInArrow(_parse_pages_leniently if lenient else _parse_pages, PAGE_CARDS)
 
 
 def extract_cards(pages: DataFrame, lenient: bool = False) -> DataFrame:

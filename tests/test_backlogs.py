@@ -1,5 +1,8 @@
-"""Many small files at once take few micro-batches."""
+"""Many small files and pages at once: few micro-batches, and parsers that hand on their rows in parts."""
 
+import pyarrow as pa
+
+from hirelens.operators.extract import _parse_pages
 from hirelens.schemas import JOB_SIGHTINGS
 from hirelens.sources.warehouse import VersionedTable
 from hirelens.streaming.counts import distinct_postings_daily
@@ -18,3 +21,14 @@ def test_small_files_share_a_micro_batch(spark, folder):
     got = distinct_postings_daily(spark, f"{folder}/in", table, f"{folder}/checkpoint").collect()
     assert [r.n_keys for r in got] == [7]
     assert len(table.versions()) == 1
+
+
+def test_cards_are_handed_on_in_parts():
+    n, cards = 1000, 10
+    html = "<div><h3 class='imt-3'>Data Engineer</h3></div>" * cards
+    pages = pa.RecordBatch.from_pydict(
+        {"page_id": list(range(n)), "crawl_id": ["c"] * n, "page_no": [1] * n, "failed": [False] * n, "html": [html] * n}
+    )
+    parts = [part.num_rows for part in _parse_pages(iter([pages]))]
+    assert sum(parts) == n * cards
+    assert max(parts) < n * cards / 2
