@@ -3,7 +3,7 @@
 Files are read whole by Spark's text source (``wholetext``), one row per file,
 so a file is the unit of parallelism: a quoted field may span lines, which
 makes a CSV file unsplittable anyway. Each file is parsed inside
-``mapInPandas`` with the stdlib CSV reader, which binds columns by each
+``mapInArrow`` with the stdlib CSV reader, which binds columns by each
 file's own header. Spark's CSV source binds by position and would silently
 swap reordered columns; grouping files by header would need a pass per header
 variant.
@@ -20,14 +20,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.functions.csv_records import NULL_TOKENS, POSTING_FIELDS, parse_csv
 from hirelens.functions.keys import backfilled_key
-from hirelens.operators.spread import spread
+from hirelens.operators.spread import ROWS_AT_ONCE, arrow_rows, spread
 from hirelens.shipping import ship_package
 from hirelens.sources.large_csv import parse_large
 
@@ -41,26 +41,29 @@ PARSED = T.StructType(
         T.StructField("bad_records", T.IntegerType()),
     ]
 )
-NAMES = [f.name for f in PARSED.fields]
 
 
 def parse_files(files: DataFrame, null_tokens: frozenset = NULL_TOKENS) -> LakeRead:
     """Parse CSV files given as (file_name, body) rows; fields equal to a null token become NULL."""
     ship_package(files.sparkSession)
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple] = []
         for rows in batches:
-            out: list[tuple] = []
-            for name, body in rows.itertuples(index=False, name=None):
-                records, bad = parse_csv(body or "", null_tokens)
+            for name, body in zip(*rows.columns):
+                name = name.as_py()
+                records, bad = parse_csv(body.as_py() or "", null_tokens)
                 if bad or not records:
                     out.append((name, None, None, None, None, None, None, bad))
-                    continue
-                for pos, rec in enumerate(records):
-                    out.append((name, pos, *rec, 0))
-            yield pd.DataFrame.from_records(out, columns=NAMES).astype({"row_pos": "Int32", "bad_records": "int32"})
-
-    return LakeRead(spread(files.select("file_name", "body")).mapInPandas(parse, PARSED))
+                else:
+                    out.extend((name, pos, *rec, 0) for pos, rec in enumerate(records))
+                if len(out) >= ROWS_AT_ONCE:
+                    yield arrow_rows(out, PARSED)
+                    out = []
+        if out:
+            yield arrow_rows(out, PARSED)
+
+    return LakeRead(spread(files.select("file_name", "body")).mapInArrow(parse, PARSED))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
