@@ -17,10 +17,10 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
     return counts.where(F.col("n_records") > 1)
 
 
-def check_not_null(df: DataFrame, col: str, name: str, id_col: str | None = "job_id") -> DataFrame:
-    """(check, job_id) for every row whose ``col`` is NULL; empty text passes."""
+def check_not_null(df: DataFrame, col: str, name: str, id_col: str | None = "job_id", carry: tuple[str, ...] = ()) -> DataFrame:
+    """(check, job_id, *carry) for every row whose ``col`` is NULL; empty text passes."""
     ident = F.col(id_col).cast("bigint") if id_col else F.lit(None).cast("bigint")
-    return df.where(F.col(col).isNull()).select(F.lit(name).alias("check"), ident.alias("job_id"))
+    return df.where(F.col(col).isNull()).select(F.lit(name).alias("check"), ident.alias("job_id"), *carry)
 
 
 def long_values(state: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> DataFrame:

@@ -18,16 +18,19 @@ from hirelens.functions.skills import distinct_skill_pieces, skill_pieces
 from hirelens.functions.text import trim_spaces
 
 
-def rounded_mean(x: str) -> Column:
+def rounded_mean(x: str, times: str | None = None) -> Column:
     """Exact mean of non-negative integers rounded half away from zero; NULL when empty.
 
+    ``times`` names a column that says how often each value counts.
+
     ``round(avg(x), 0)`` on decimals rounds twice (to four places, then to an
     integer), which turns 10000/20001 into 1. Summing as decimal and taking
     ``(2 * sum + n) div (2 * n)`` rounds once and cannot overflow.
     """
-    return F.expr(
-        f"(2 * sum(cast(`{x}` as decimal(38,0))) + count(`{x}`)) div (2 * nullif(count(`{x}`), 0))"
-    ).cast("bigint")
+    total, n = f"sum(cast(`{x}` as decimal(38,0)))", f"count(`{x}`)"
+    if times:
+        total, n = f"sum(cast(`{x}` as decimal(18,0)) * cast(`{times}` as decimal(18,0)))", f"sum(if(`{x}` is null, 0, `{times}`))"
+    return F.expr(f"(2 * {total} + {n}) div (2 * nullif({n}, 0))").cast("bigint")
 
 
 def explode_skills(stg_jobs: DataFrame) -> DataFrame:
@@ -56,23 +59,27 @@ def top_skills(fct_skills: DataFrame, k: int = 20) -> DataFrame:
     return out.select("rank", "skill_name", "job_count")
 
 
-def salary_stats(categorized: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group of jobs with a parsed minimum: count, rounded means, highest maximum."""
+def salary_stats(categorized: DataFrame, keys: list[str], times: str | None = None) -> DataFrame:
+    """Per group of jobs with a parsed minimum: count, rounded means, highest maximum.
+
+    ``times`` names a column that says how many jobs a row stands for.
+    """
     return (
         categorized.where(F.col("min_salary_estimate").isNotNull())
         .groupBy(*keys)
         .agg(
-            F.count("min_salary_estimate").alias("total_jobs"),
-            rounded_mean("min_salary_estimate").alias("avg_min"),
-            rounded_mean("max_salary_estimate").alias("avg_max"),
+            (F.sum(times) if times else F.count("min_salary_estimate")).alias("total_jobs"),
+            rounded_mean("min_salary_estimate", times).alias("avg_min"),
+            rounded_mean("max_salary_estimate", times).alias("avg_max"),
             F.max("max_salary_estimate").alias("highest"),
         )
     )
 
 
-def salary_by_role_level(categorized: DataFrame) -> DataFrame:
-    """``fct_salary_by_role_level``; currencies are mixed, as the source reports them."""
-    return salary_stats(categorized, ["job_role", "job_level"]).select(
+def salary_by_role_level(categorized: DataFrame, *keys: str, times: str | None = None) -> DataFrame:
+    """``fct_salary_by_role_level``, per value of ``keys``; currencies are mixed, as the source reports them."""
+    return salary_stats(categorized, [*keys, "job_role", "job_level"], times).select(
+        *keys,
         "job_role",
         "job_level",
         "total_jobs",

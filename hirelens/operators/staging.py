@@ -38,8 +38,8 @@ CATEGORIZED_COLUMNS = [
 ]
 
 
-def stage_jobs(raw_jobs: DataFrame) -> DataFrame:
-    """One staged row per warehouse row (``stg_jobs``)."""
+def stage_jobs(raw_jobs: DataFrame, *carry: str) -> DataFrame:
+    """One staged row per warehouse row (``stg_jobs``), with the columns ``carry`` as they are."""
     return raw_jobs.select(
         F.col("id").cast("bigint").alias("job_id"),
         "job_hash",
@@ -51,6 +51,7 @@ def stage_jobs(raw_jobs: DataFrame) -> DataFrame:
         max_salary("salary").alias("max_salary_estimate"),
         trim_spaces("skills").alias("raw_skills"),
         "scraped_at",
+        *carry,
     )
 
 

@@ -56,3 +56,31 @@ def test_daily_runs_equal_one_load(spark, folder):
         assert (n_crawls, inserted, updated) == (len({r.crawl_id for r in rows}), len(keys - known), len(keys & known))
         known |= keys
         assert n_jobs == len(known)
+
+
+def test_runs_that_are_due_share_their_work(spark, folder):
+    root = data_dir("sf0.01")
+    sets = rule_sets(tables.title_rules(spark, root))
+
+    def jobs_for(n_days, name):
+        """The number of Spark jobs that runs over the first ``n_days`` days take."""
+        path = f"{folder}/{name}"
+        for table in ("raw_jobs", "title_rules"):
+            getattr(tables, table)(spark, root).write.parquet(f"{path}/in/{table}.parquet")
+        pages = tables.listing_pages(spark, root)
+        days = [r[0] for r in pages.select("crawl_id").distinct().orderBy("crawl_id").limit(n_days).collect()]
+        pages.where(F.col("crawl_id").isin(days)).write.parquet(f"{path}/in/listing_pages.parquet")
+        spark.sparkContext.setJobGroup(path, name)
+        log = transform.lasting_warehouse_runs(spark, f"{path}/in", path).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(log) == n_days
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+
+    assert jobs_for(4, "four") - jobs_for(2, "two") < 10
+
+    state, facts = state_table(spark, f"{folder}/four/raw_jobs"), TableSet(spark, f"{folder}/four/facts")
+    crawls = [r[0] for r in tables.listing_pages(spark, root).select("crawl_id").distinct().orderBy("crawl_id").collect()]
+    for n, crawl_id in zip(facts.versions(), crawls, strict=True):
+        want = transform.nightly_transform(spark, state.as_of("crawls", crawl_id), sets, f"{folder}/alone_{n}")
+        for name in ("fct_skills", "fct_salary_by_role_level"):
+            assert sorted(map(str, facts.table(name, n).collect())) == sorted(map(str, getattr(want, name.replace("_by_role_level", "")).collect()))
