@@ -1,5 +1,8 @@
 """Pay estimates ignore a job's own salary; daily runs add up to one load of all crawls."""
 
+import math
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from hirelens.functions.rules import rule_sets
@@ -84,3 +87,31 @@ def test_runs_that_are_due_share_their_work(spark, folder):
         want = transform.nightly_transform(spark, state.as_of("crawls", crawl_id), sets, f"{folder}/alone_{n}")
         for name in ("fct_skills", "fct_salary_by_role_level"):
             assert sorted(map(str, facts.table(name, n).collect())) == sorted(map(str, getattr(want, name.replace("_by_role_level", "")).collect()))
+
+
+def test_median_of_many_bands(spark):
+    """Against a plain weighted median; no job is handed the list of all bands of its groups."""
+    jobs = [(i, None if i % 5 == 0 else i * i * i, kind, value) for i in range(1, 600) for kind, value in (("any", ""), ("title", str(i % 7)))]
+    rows = [(i, pay, None if pay is None else round(math.log1p(pay) * est.BANDS), kind, value) for i, pay, kind, value in jobs]
+    features = spark.createDataFrame(rows, "job_id long, stated_min int, band int, kind string, value string")
+    found = est.estimate(features, est.train(features))
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    got = {r.job_id: r.estimated_min for r in found.collect()}
+
+    groups = {}
+    for i, _, band, *group in rows:
+        if band is not None:
+            groups.setdefault(tuple(group), []).append((i, band))
+    assert len({band for _, band in groups["any", ""]}) > 100
+    for job in range(1, 600):
+        weights = Counter()
+        for group in ("any", ""), ("title", str(job % 7)):
+            others = [band for i, band in groups[group] if i != job]
+            for band, n in Counter(others).items():
+                weights[band] += round(n * est.UNIT / (len(others) + est.HALF_WEIGHT))
+        below, half = 0, sum(weights.values()) / 2
+        for band in sorted(weights):
+            below += weights[band]
+            if below >= half:
+                break
+        assert math.isclose(got[job], math.expm1(band / est.BANDS)), job
