@@ -24,14 +24,16 @@ bucketed version, needs no shuffle), and inserts number the new keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.operators.ids import assign_ids
 from hirelens.schemas import STATE_COLUMNS
-from hirelens.workspace import shared_root
+from hirelens.workspace import shared_root, written
 
 LOAD = "load_seq"
+# How many tasks share the rows of one key, when many loads are applied at once.
+TASKS_PER_KEY = 8
 
 
 def summarize_loads(batch: DataFrame, order: list[str], multi_load: bool = True) -> DataFrame:
@@ -127,6 +129,20 @@ def apply_loads(state: DataFrame, batch: DataFrame, order: list[str], multi_load
     return merge_summary(state, summarize_loads(batch, order, multi_load))
 
 
+def first_rows(batch: DataFrame, order: list[str]) -> DataFrame:
+    """Per key and load of ``batch``, the values of the key's first row in that load.
+
+    Rows are dealt out before they are sorted by key, so a task's memory does not
+    depend on how many rows it reads. A key's loads mostly stay together, which
+    keeps the rows small when they are moved again, yet a key that fills every
+    load is shared by ``TASKS_PER_KEY`` tasks.
+    """
+    columns = ["job_title", "company", "salary", "skills", "run_ts"]
+    rows = batch.select("job_hash", LOAD, F.pmod(F.xxhash64(LOAD), F.lit(TASKS_PER_KEY)).alias("_share"), *order, *columns)
+    rows = rows.repartition("job_hash", "_share").groupBy("job_hash", "_share", LOAD).agg(F.min(F.struct(*order, *columns)).alias("f"))
+    return rows.select("job_hash", LOAD, *(f"f.{c}" for c in columns)).withColumnRenamed("run_ts", "scraped_at")
+
+
 def load_changes(state: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
     """The state rows that each load of ``batch`` inserts or updates, as they stand after it.
 
@@ -135,24 +151,19 @@ def load_changes(state: DataFrame, batch: DataFrame, order: list[str]) -> DataFr
     those not superseded, put in place of the state's rows with the same keys,
     give what ``apply_loads`` returns.
     """
-    first = F.min(F.struct(*order, "job_title", "company", "salary", "skills", "run_ts")).alias("f")
-    values = [F.col(f"f.{c}").alias(c) for c in ("job_title", "company", "salary", "skills")]
-    rows = cut(
-        batch.groupBy("job_hash", LOAD).agg(first).select("job_hash", LOAD, *values, F.col("f.run_ts").alias("scraped_at"))
-    )
-    per_key = rows.groupBy("job_hash").agg(
-        F.min(F.struct(LOAD, "job_title", "company")).alias("f"), F.max(LOAD).alias("_last")
-    )
-    known = state.select("id", "job_hash", "job_title", "company").join(per_key.select("job_hash", "_last"), "job_hash")
-    fresh = cut(
-        per_key.join(state.select("job_hash"), "job_hash", "left_anti").select(
-            "job_hash", "_last", F.col(f"f.{LOAD}").alias("first_load"), "f.job_title", "f.company"
-        )
+    rows = written(first_rows(batch, order), "load_rows")
+    seen = rows.groupBy("job_hash").agg(F.min(F.struct(LOAD))[LOAD].alias("first_load"))
+    fresh = written(seen.join(state.select("job_hash"), "job_hash", "left_anti"), "new_keys")
+    inserted = assign_ids(fresh, max_id(state), load="first_load").select("id", "job_hash", F.lit(True).alias("_new"))
+    owners = state.select("id", "job_hash", F.col("job_title").alias("_title"), F.col("company").alias("_company"), F.lit(False).alias("_new"))
+    owners = owners.unionByName(inserted, allowMissingColumns=True)
+
+    loads = Window.partitionBy("job_hash").orderBy(LOAD)
+    names = {c: F.when(F.col("_new"), F.col(c)).otherwise(F.col(kept)) for c, kept in (("job_title", "_title"), ("company", "_company"))}
+    rows = rows.withColumns(
+        {"job_title": F.first("job_title").over(loads), "company": F.first("company").over(loads), "superseded": F.lead(LOAD).over(loads).isNotNull()}
     )
-    inserted = assign_ids(fresh, max_id(state), load="first_load").drop("first_load")
-    owners = known.unionByName(inserted)
-    changed = owners.join(rows.drop("job_title", "company"), "job_hash")
-    return changed.select(*STATE_COLUMNS, LOAD, (F.col(LOAD) < F.col("_last")).alias("superseded"))
+    return written(rows.join(owners, "job_hash").withColumns(names).select(*STATE_COLUMNS, LOAD, "superseded"), "changes")
 
 
 def upsert(state: DataFrame, batch: DataFrame, run_ts, order: list[str]) -> DataFrame:
