@@ -247,7 +247,9 @@ class StateTable(VersionedTable):
         elif base is None:
             base = self._version_name(last)
         n = self._next_number()
-        changes.write.partitionBy("superseded").parquet(f"{self.root}/{CHANGES}/{self._version_name(n)}")
+        for superseded in ("false", "true"):  # one after the other, so that no task has to sort its rows by it
+            part = changes.where(F.col("superseded") == F.lit(superseded == "true")).drop("superseded")
+            part.write.parquet(f"{self.root}/{CHANGES}/{self._version_name(n)}/superseded={superseded}")
         return self._publish_applied(n, {**(meta or {}), field: loads, "base": base, "change_sets": [*sets, n]})
 
     def read(self, n: int | None = None) -> DataFrame | None:

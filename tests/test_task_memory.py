@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 
+from hirelens.operators import merge
 from hirelens.plans import replay
 from hirelens.schemas import TABLES
 from hirelens.sources.warehouse import state_table
@@ -15,6 +16,20 @@ def sightings(spark):
     return spark.createDataFrame(rows, TABLES["job_sightings"])
 
 
+def work_of_reading_tasks(df):
+    """What the tasks that read the input do before their rows are dealt out, from the plan of a query without joins."""
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_loads_hold_no_task_input_in_memory(spark):
+    rows = merge.first_rows(replay.file_loads(sightings(spark)), ["row_pos"])
+    assert sorted((r[merge.LOAD][5:13], r.job_title, r.skills) for r in rows.collect()) == [
+        ("20260101", "Cook", "C"), ("20260101", "Tester", "A"), ("20260102", "Tester", None)
+    ]
+    work = work_of_reading_tasks(rows)
+    assert "Aggregate" not in work and "Sort" not in work
+
+
 def test_loads_leave_no_uncompressed_copies(spark, folder):
     def copies():
         return set(glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/rdd-*"))
