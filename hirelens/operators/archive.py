@@ -96,11 +96,13 @@ def new_postings_per_day(sightings: DataFrame) -> DataFrame:
 
 
 def key_file_values(sightings: DataFrame, cols: list[str]) -> DataFrame:
-    """Per (key, snapshot_file): the ``cols`` of the key's smallest row_pos in that file."""
-    rows = with_keys(sightings)
-    best = F.min(F.struct("row_pos", *cols)).alias("r")
-    agg = rows.groupBy("key", "snapshot_file").agg(best, F.first("snap_ts").alias("snap_ts"))
-    return agg.select("key", "snapshot_file", "snap_ts", *[F.col("r." + c).alias(c) for c in cols])
+    """Per (key, snapshot_file): the ``cols`` of the key's smallest row_pos in that file.
+
+    Few keys are in a file twice, so rows are dealt out before they are sorted by key and file.
+    """
+    rows = with_keys(sightings).select("key", *SIGHTING, *cols).repartition("key", "snapshot_file")
+    agg = rows.groupBy("key", "snapshot_file").agg(F.min(F.struct("row_pos", *cols)).alias("r"))
+    return agg.select("key", "snapshot_file", snapshot_time("snapshot_file").alias("snap_ts"), *[F.col("r." + c).alias(c) for c in cols])
 
 
 def salary_change_log(sightings: DataFrame) -> DataFrame:

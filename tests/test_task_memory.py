@@ -3,7 +3,9 @@
 import datetime as dt
 import glob
 
-from hirelens.operators import merge
+import pytest
+
+from hirelens.operators import archive, merge
 from hirelens.plans import replay
 from hirelens.schemas import TABLES
 from hirelens.sources.warehouse import state_table
@@ -39,3 +41,9 @@ def test_loads_leave_no_uncompressed_copies(spark, folder):
     state = replay.fold_files(spark, state_table(spark, f"{folder}/raw_jobs"), base, sightings(spark))
     assert sorted((r.job_title, r.skills) for r in state.collect()) == [("Baker", "D"), ("Cook", "C"), ("Tester", None)]
     assert copies() == earlier
+
+
+@pytest.mark.parametrize("report", [archive.posting_versions])
+def test_reports_hold_no_task_input_in_memory(spark, report):
+    work = work_of_reading_tasks(report(sightings(spark)))
+    assert "Aggregate" not in work and "Sort" not in work
