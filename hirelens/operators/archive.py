@@ -42,9 +42,11 @@ def with_keys(sightings: DataFrame) -> DataFrame:
 def distinct_sightings(sightings: DataFrame, *cols: str) -> DataFrame:
     """``cols`` once per (snapshot_file, row_pos); redelivered copies are identical.
 
-    Only these columns are shuffled. They may be columns of ``with_keys``.
+    Only these columns are shuffled. They may be columns of ``with_keys``. Almost
+    all rows are distinct, so they are dealt out before copies are looked for:
+    a task then holds a small part of them, however many it has read.
     """
-    return with_keys(sightings).select(*SIGHTING, *cols).distinct()
+    return with_keys(sightings).select(*SIGHTING, *cols).repartition(*SIGHTING).distinct()
 
 
 def backfill_keys(sightings: DataFrame) -> DataFrame:

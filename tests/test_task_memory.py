@@ -43,7 +43,7 @@ def test_loads_leave_no_uncompressed_copies(spark, folder):
     assert copies() == earlier
 
 
-@pytest.mark.parametrize("report", [archive.posting_versions])
+@pytest.mark.parametrize("report", [archive.posting_versions, archive.key_collisions])
 def test_reports_hold_no_task_input_in_memory(spark, report):
     work = work_of_reading_tasks(report(sightings(spark)))
     assert "Aggregate" not in work and "Sort" not in work
