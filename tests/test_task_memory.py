@@ -12,7 +12,7 @@ from hirelens.sources.warehouse import state_table
 
 
 def sightings(spark):
-    """Two made-up postings in two files, one of them twice in the first."""
+    """Two postings in two files, one of them twice in the first; made up for these tests."""
     seen = [(1, 0, "Tester", "A"), (1, 1, "Tester", "B"), (1, 2, "Cook", "C"), (2, 0, "Tester", None)]
     rows = [(f"jobs_2026010{day}_000000.csv", pos, None, title, "Acme", "1 USD", skills, dt.datetime(2026, 1, 5)) for day, pos, title, skills in seen]
     return spark.createDataFrame(rows, TABLES["job_sightings"])
@@ -43,7 +43,7 @@ def test_loads_leave_no_uncompressed_copies(spark, folder):
     assert copies() == earlier
 
 
-@pytest.mark.parametrize("report", [archive.posting_versions, archive.key_collisions])
+@pytest.mark.parametrize("report", [archive.posting_versions, archive.key_collisions, archive.title_key_variants])
 def test_reports_hold_no_task_input_in_memory(spark, report):
     work = work_of_reading_tasks(report(sightings(spark)))
     assert "Aggregate" not in work and "Sort" not in work
