@@ -10,6 +10,8 @@ per file, never one per sighting, in any window that follows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from hirelens.shipping import ship_package
 from hirelens.workspace import written
 
 SIGHTING = ["snapshot_file", "row_pos"]
+SIGHTINGS_PER_TASK = 250_000
 
 
 def with_keys(sightings: DataFrame) -> DataFrame:
@@ -43,10 +46,12 @@ def distinct_sightings(sightings: DataFrame, *cols: str) -> DataFrame:
     """``cols`` once per (snapshot_file, row_pos); redelivered copies are identical.
 
     Only these columns are shuffled. They may be columns of ``with_keys``. Almost
-    all rows are distinct, so they are dealt out before copies are looked for:
-    a task then holds a small part of them, however many it has read.
+    all rows are distinct, so they are dealt out before copies are looked for.
+    The rows are counted first: more rows make more tasks, not larger ones.
     """
-    return with_keys(sightings).select(*SIGHTING, *cols).repartition(*SIGHTING).distinct()
+    slots = sightings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(slots, math.ceil(sightings.count() / SIGHTINGS_PER_TASK))
+    return with_keys(sightings).select(*SIGHTING, *cols).repartition(tasks, *SIGHTING).distinct()
 
 
 def backfill_keys(sightings: DataFrame) -> DataFrame:

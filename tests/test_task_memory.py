@@ -2,8 +2,10 @@
 
 import datetime as dt
 import glob
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelens.operators import archive, merge
 from hirelens.plans import replay
@@ -47,3 +49,12 @@ def test_loads_leave_no_uncompressed_copies(spark, folder):
 def test_reports_hold_no_task_input_in_memory(spark, report):
     work = work_of_reading_tasks(report(sightings(spark)))
     assert "Aggregate" not in work and "Sort" not in work
+
+
+def test_more_sightings_make_more_tasks_not_larger_ones(spark):
+    n = 250_000 * (spark.sparkContext.defaultParallelism + 8)
+    made = {"snapshot_file": F.lit("jobs_20260101_000000.csv"), "row_pos": F.col("id").cast("int")}
+    rows = spark.range(n).select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TABLES["job_sightings"].fields))
+    plan = archive.title_key_variants(rows)._jdf.queryExecution().executedPlan().toString()
+    tasks = int(re.findall(r"row_pos#\d+, (\d+)\), REPARTITION", plan)[0])
+    assert n / tasks <= 250_000
